@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-from playmart.plans import reports
+from playmart.plans import listening, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
@@ -103,3 +103,85 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.append(schemas.SONGPLAYS, star.songplays(events, catalog, wh.max_id() + 1))
     wh.append(schemas.TIME, star.time_rows(wh.table("songplays")))
     return wh.table("time")
+
+
+# -- listener activity over the event log ---------------------------------
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.daily_active_users(tables.listen_log(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.monthly_active_users(tables.listen_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.session_summary(tables.listen_log(spark, data_dir))
+
+
+def listening_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.listening_time_per_user(tables.listen_log(spark, data_dir))
+
+
+def error_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.error_rate_by_hour(tables.listen_log(spark, data_dir))
+
+
+def platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.platform_mix(tables.listen_log(spark, data_dir))
+
+
+def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.plays_cube(tables.listen_log(spark, data_dir))
+
+
+def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.registration_cohorts(tables.listen_log(spark, data_dir))
+
+
+def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.latest_user_profile(tables.listen_log(spark, data_dir))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.level_changes(tables.listen_log(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.user_level_history(tables.listen_log(spark, data_dir))
+
+
+def session_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.session_flow(tables.listen_log(spark, data_dir))
+
+
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.inactivity_sessions(tables.listen_log(spark, data_dir))
+
+
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.listening_streaks(tables.listen_log(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.weekly_retention(tables.listen_log(spark, data_dir))
+
+
+def new_listener_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.new_listener_first_week(tables.listen_log(spark, data_dir))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.upgrade_funnel(tables.listen_log(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.churned_users(tables.listen_log(spark, data_dir))
+
+
+def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.duplicate_events(tables.listen_log(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.approx_session_length_quantiles(tables.listen_log(spark, data_dir))
