@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-from playmart.plans import listening, reports
+from playmart.plans import fact_reports, listening, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
@@ -185,3 +185,59 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.approx_session_length_quantiles(tables.listen_log(spark, data_dir))
+
+
+# -- reports over the fact table -----------------------------------------
+
+def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.plays_by_hour(from_inputs(spark, data_dir).songplays)
+
+
+def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.plays_by_weekday_hour(from_inputs(spark, data_dir).songplays)
+
+
+def rolling_7day_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.rolling_7day_plays(from_inputs(spark, data_dir).songplays)
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.top_artists(from_inputs(spark, data_dir).songplays)
+
+
+def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.top_songs_per_day(from_inputs(spark, data_dir).songplays)
+
+
+def top_songs_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.top_songs_by_level(from_inputs(spark, data_dir).songplays)
+
+
+def plays_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.plays_by_state(from_inputs(spark, data_dir).songplays)
+
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.approx_listeners_per_song(from_inputs(spark, data_dir).songplays)
+
+
+def release_decade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = from_inputs(spark, data_dir)
+    return fact_reports.release_decade_mix(v.songplays, v.catalog)
+
+
+def demographics_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = from_inputs(spark, data_dir)
+    return fact_reports.demographics_by_location(v.songplays, v.users)
+
+
+def catalog_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.catalog_match_rate(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.unmatched_plays(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reports.near_miss_matches(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
