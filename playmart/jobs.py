@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-from playmart.plans import fact_reports, listening, reports
+from playmart.plans import catalog, fact_reports, listening, quality, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
@@ -241,3 +241,48 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_reports.near_miss_matches(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+# -- catalog clean-up ------------------------------------------------------
+
+def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.dedupe_catalog(tables.song_catalog(spark, data_dir))
+
+
+def canonical_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.canonical_artists(tables.song_catalog(spark, data_dir))
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.artist_name_variants(tables.song_catalog(spark, data_dir))
+
+
+def recording_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.recording_clusters(tables.song_catalog(spark, data_dir))
+
+
+# -- data quality ----------------------------------------------------------
+
+def _stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    wh = new_warehouse(spark)
+    wh.load_staging(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    wh.build_star()
+    return {t.name: wh.table(t.name) for t in schemas.STAR_TABLES}
+
+
+def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_anomalies(
+        tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    )
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_stored_star(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(
+        _stored_star(spark, data_dir),
+        tables.listen_log(spark, data_dir),
+        tables.song_catalog(spark, data_dir),
+    )
