@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-from playmart.plans import catalog, fact_reports, listening, quality, reports
+from playmart.plans import catalog, fact_reports, listening, loading, quality, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
+from playmart.sources import jsonload
 from playmart.sources import tables
 
 
@@ -286,3 +287,68 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.listen_log(spark, data_dir),
         tables.song_catalog(spark, data_dir),
     )
+
+
+# -- raw deliveries ----------------------------------------------------------
+
+def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event-log lines into staging_events; returns the loaded rows with path and line."""
+    wh = new_warehouse(spark)
+    out = loading.load_event_logs(
+        wh, tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
+    )
+    return out.valid
+
+
+def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw song files into staging_songs; returns the loaded rows with their path."""
+    wh = new_warehouse(spark)
+    return loading.load_song_files(wh, tables.song_docs(spark, data_dir)).valid
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    return loading.load_staging(
+        wh,
+        tables.log_lines(spark, data_dir),
+        tables.json_paths(spark, data_dir),
+        tables.song_docs(spark, data_dir),
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files to a reset warehouse, star built, seven tables counted, reports written."""
+    wh = new_warehouse(spark)
+    run = loading.run_etl(
+        wh,
+        tables.log_lines(spark, data_dir),
+        tables.json_paths(spark, data_dir),
+        tables.song_docs(spark, data_dir),
+    )
+    return run.row_counts
+
+
+def validate_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.validate_event_schema(
+        tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
+    )
+
+
+def validate_song_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.validate_song_schema(tables.song_docs(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.quarantine_summary(
+        tables.log_lines(spark, data_dir),
+        tables.json_paths(spark, data_dir),
+        tables.song_docs(spark, data_dir),
+    )
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = jsonload.parse_event_lines(
+        tables.log_lines(spark, data_dir),
+        jsonload.event_paths(tables.json_paths(spark, data_dir)),
+    )
+    return loading.late_arrivals(parsed.valid)
