@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-from playmart.plans import catalog, fact_reports, listening, loading, quality, reports
+import datetime as dt
+
+from playmart.plans import catalog, fact_reports, incremental, listening, loading, quality, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
@@ -352,3 +354,68 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         jsonload.event_paths(tables.json_paths(spark, data_dir)),
     )
     return loading.late_arrivals(parsed.valid)
+
+
+# -- incremental maintenance -------------------------------------------------
+
+BACKFILL_DAY = dt.date(2026, 4, 15)
+
+
+def partitioned_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, cat = tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    facts = star.songplays(events, cat, 0)
+    return incremental.export_partitioned(facts, run_dir(spark, "fact-export"))
+
+
+def backfill_day(spark: SparkSession, data_dir: str, day: dt.date = BACKFILL_DAY) -> DataFrame:
+    """Store the facts by day, then rebuild ``day`` alone, replacing only its partition."""
+    events, cat = tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    folder = run_dir(spark, "fact-days")
+    incremental.write_fact_days(star.songplays(events, cat, 0), folder)
+    return incremental.backfill_day(events, cat, folder, day)
+
+
+def keyed_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    events, cat = tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    return incremental.keyed_star_rebuild(wh, events, cat)
+
+
+def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed users from the event log, merged with the plays of a raw log delivery."""
+    table = incremental.KeyedTable(spark, run_dir(spark, "users-keyed"))
+    table.replace(incremental.keyed_users_table(star.plays(tables.listen_log(spark, data_dir))))
+    delivered = jsonload.parse_event_lines(
+        tables.log_lines(spark, data_dir), jsonload.event_paths(tables.json_paths(spark, data_dir))
+    ).valid
+    return table.replace(incremental.merge_users(table.read(), star.plays(delivered)))
+
+
+def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed songs from the catalog, merged with a delivery of raw song files."""
+    table = incremental.KeyedTable(spark, run_dir(spark, "songs-keyed"))
+    table.replace(incremental.keyed_songs(tables.song_catalog(spark, data_dir)))
+    delivered = jsonload.parse_song_files(tables.song_docs(spark, data_dir)).valid
+    return table.replace(incremental.merge_songs(table.read(), delivered))
+
+
+def append_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build from the typed inputs, then add the raw delivery incrementally."""
+    wh = _loaded_warehouse(spark, data_dir)
+    return incremental.append_delivery(
+        wh,
+        tables.log_lines(spark, data_dir),
+        tables.json_paths(spark, data_dir),
+        tables.song_docs(spark, data_dir),
+    )
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An event-log load stopped twice part-way (once mid-commit), then resumed to the end."""
+    lines = tables.log_lines(spark, data_dir)
+    paths = jsonload.event_paths(tables.json_paths(spark, data_dir))
+    load = incremental.ResumableLoad(spark, run_dir(spark, "resumable-load"), paths)
+    load.run(lines, files_per_commit=4, stop_after=1)
+    load.run(lines, files_per_commit=4, stop_after=2)
+    load.run(lines, files_per_commit=4)
+    return load.per_file()
