@@ -17,8 +17,9 @@ import datetime as dt
 from playmart.plans import catalog, fact_reports, incremental, listening, loading, quality, reports
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
-from playmart.session import run_dir
+from playmart.session import run_dir, ship_package
 from playmart.sources import jsonload
+from playmart.streaming import events as streams
 from playmart.sources import tables
 
 
@@ -243,6 +244,7 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return fact_reports.near_miss_matches(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
 
 
@@ -419,3 +421,58 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run(lines, files_per_commit=4, stop_after=2)
     load.run(lines, files_per_commit=4)
     return load.per_file()
+
+
+# -- streaming -----------------------------------------------------------------
+
+def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = streams.plays_per_minute(
+        streams.event_stream(spark, data_dir), run_dir(spark, "stream-plays-per-minute")
+    )
+    return final(spark)
+
+
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    final = streams.session_windows(
+        streams.event_stream(spark, data_dir), run_dir(spark, "stream-sessions")
+    )
+    return final(spark)
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = streams.dedupe_events(
+        streams.event_stream(spark, data_dir), run_dir(spark, "stream-dedupe")
+    )
+    return final(spark)
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = streams.songplays_stream(
+        streams.event_stream(spark, data_dir),
+        tables.song_catalog(spark, data_dir),
+        run_dir(spark, "stream-songplays"),
+    )
+    return final(spark)
+
+
+def stream_active_users_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = streams.active_users_sliding(
+        streams.event_stream(spark, data_dir), run_dir(spark, "stream-active-users")
+    )
+    return final(spark)
+
+
+def stream_running_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = streams.running_top_songs(
+        streams.event_stream(spark, data_dir), run_dir(spark, "stream-top-songs")
+    )
+    return final(spark)
+
+
+def stream_raw_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = jsonload.event_paths(tables.json_paths(spark, data_dir))
+    final = streams.raw_log_ingest(
+        streams.line_stream(spark, data_dir), paths, run_dir(spark, "stream-raw-ingest")
+    )
+    return final(spark)

@@ -32,3 +32,37 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder, unique to one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, stateful operators).
+
+    On a cluster the package is normally installed on the executors or passed
+    with ``--py-files``; this adds a zip of the package for sessions whose
+    shared folder is on the local file system (local runs and tests).
+    """
+    import os
+    import zipfile
+
+    folder = shared_dir(spark)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if not folder.startswith("/"):
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(folder, f"playmart-{uuid.uuid4().hex[:8]}.zip")
+    os.makedirs(folder, exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
