@@ -17,8 +17,12 @@ from playmart.operators.keys import asc_nulls_last, desc_nulls_last, first_per_k
 from playmart.operators.star import is_play
 from playmart.schemas import EVENT_COLUMNS
 
-DAY_BUCKET = tp.int_divide("ts", tp.MS_PER_DAY)
 SESSION_GAP_MS = 1_800_000
+
+
+def day_bucket():
+    """Calendar day of the event time: the bucket of per-listener ordered operations."""
+    return tp.int_divide("ts", tp.MS_PER_DAY)
 WEEK_MS = 604_800_000
 
 
@@ -150,7 +154,7 @@ _TIER_ORDER = ["ts", "sessionId", "itemInSession", "level"]
 
 def _tier_changes(events: DataFrame) -> DataFrame:
     seq = sequence.with_previous(
-        _tier_rows(events), ["userId"], _TIER_ORDER, ["level"], DAY_BUCKET
+        _tier_rows(events), ["userId"], _TIER_ORDER, ["level"], day_bucket()
     )
     return seq
 
@@ -199,7 +203,7 @@ def session_flow(events: DataFrame) -> DataFrame:
 def inactivity_sessions(events: DataFrame) -> DataFrame:
     """Sessions re-derived from play times (30-minute gaps) next to the app's session ids."""
     p = plays(events).select("userId", "ts", "sessionId")
-    seq = sequence.with_previous(p, ["userId"], ["ts"], ["ts"], DAY_BUCKET)
+    seq = sequence.with_previous(p, ["userId"], ["ts"], ["ts"], day_bucket())
     starts = seq.withColumn(
         "_start",
         F.when(
@@ -207,7 +211,7 @@ def inactivity_sessions(events: DataFrame) -> DataFrame:
         ),
     )
     tagged = sequence.with_carried(
-        starts, ["userId"], ["ts"], "_start", "session_start", DAY_BUCKET
+        starts, ["userId"], ["ts"], "_start", "session_start", day_bucket()
     )
     per_session = tagged.groupBy("userId", "session_start").agg(F.count(F.lit(1)).alias("n"))
     derived = per_session.groupBy("userId").agg(
