@@ -476,3 +476,23 @@ def stream_raw_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         streams.line_stream(spark, data_dir), paths, run_dir(spark, "stream-raw-ingest")
     )
     return final(spark)
+
+
+# -- sketches and graphs -------------------------------------------------------
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return listening.approx_heavy_hitter_songs(tables.listen_log(spark, data_dir))
+
+
+def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_transition_rank(tables.listen_log(spark, data_dir))
+
+
+def reconcile_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw files and build the star, then compare it with a fresh derivation."""
+    wh = new_warehouse(spark)
+    lines, paths = tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir)
+    docs = tables.song_docs(spark, data_dir)
+    loading.run_etl(wh, lines, paths, docs)
+    return loading.reconcile_source(wh, lines, paths, docs)

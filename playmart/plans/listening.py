@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions import text
 from playmart.functions import timeparts as tp
 from playmart.operators import sequence
+from playmart.operators.sketches import heavy_hitters
 from playmart.operators.keys import asc_nulls_last, desc_nulls_last, first_per_key
 from playmart.operators.star import is_play
 from playmart.schemas import EVENT_COLUMNS
@@ -365,6 +366,25 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 100_000)
     )
 
 
+
+def approx_heavy_hitter_songs(events: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """(song, artist) pairs holding at least ``share`` of all plays, with estimated counts.
+
+    Misra-Gries counters underestimate by at most P / (k + 1); pairs whose
+    counter reaches ``share * P - P / (k + 1)`` are reported, which keeps
+    every true heavy hitter.  The estimate adds back half the error bound.
+    """
+    p = plays(events).select("song", "artist")
+    total = p.count()
+    if total == 0:
+        return p.select("song", "artist", F.lit(0).cast("long").alias("plays_estimate")).limit(0)
+    err = total / (k + 1)
+    counters = heavy_hitters(p, ["song", "artist"], k)
+    return counters.where(F.col("counter") >= share * total - err).select(
+        "song", "artist", F.round(F.col("counter") + err / 2).cast("long").alias("plays_estimate")
+    )
+
+
 # -- reference SQL (DuckDB) over the input table ``listen_log`` --------------
 # ``ts_of(x)`` is the timestamp of epoch milliseconds x, ``day_of(x)`` its date.
 

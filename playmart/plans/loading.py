@@ -191,3 +191,45 @@ def late_arrivals(valid_events: DataFrame) -> DataFrame:
             .alias("max_days_late"),
         )
     )
+
+
+def reconcile_source(
+    wh: Warehouse, lines: DataFrame, paths_table: DataFrame, docs: DataFrame
+) -> DataFrame:
+    """Stored tables against rows derived again from the raw files, ids ignored.
+
+    Both sides are multisets: ``missing_rows`` counts derived rows absent from
+    the store, ``extra_rows`` stored rows absent from the derivation.
+    """
+    from playmart.plans.star_view import StarView
+
+    events = jl.parse_event_lines(lines, jl.event_paths(paths_table)).valid
+    songs_in = jl.parse_song_files(docs).valid
+    events = events.select(*schemas.EVENT_COLUMNS)
+    songs_in = songs_in.select(*schemas.SONG_COLUMNS)
+    view = StarView(events, songs_in)
+    expected = {
+        "staging_events": events,
+        "staging_songs": songs_in,
+        "songplays": view.songplays,
+        "users": view.users,
+        "songs": view.songs.where(F.col("song_id").isNotNull()),
+        "artists": view.artists,
+        "time": view.time,
+    }
+    parts = []
+    for name, exp in expected.items():
+        stored = wh.table(name).select(*exp.columns)
+        for kind, diff in (("missing", exp.exceptAll(stored)), ("extra", stored.exceptAll(exp))):
+            parts.append(
+                diff.agg(F.count(F.lit(1)).alias("n")).select(
+                    F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n"
+                )
+            )
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    return long.groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "missing", F.col("n"))).cast("long").alias("missing_rows"),
+        F.sum(F.when(F.col("kind") == "extra", F.col("n"))).cast("long").alias("extra_rows"),
+    )
