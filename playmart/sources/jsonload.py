@@ -189,9 +189,7 @@ def scan_lines(spark: SparkSession, prefix: str) -> DataFrame:
     Returns (path, line, value) with 1-based line numbers.  Each file is read
     whole, so line numbers are exact; event-log files are small daily parts.
     """
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(
-        prefix
-    )
+    files = spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
     parts = files.select(
         F.input_file_name().alias("path"), F.split(F.col("value"), "\n").alias("_parts")
     )
@@ -209,7 +207,5 @@ def scan_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
 def scan_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file below ``prefix`` as one row: (path, body)."""
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(
-        prefix
-    )
+    files = spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
     return files.select(F.input_file_name().alias("path"), F.col("value").alias("body"))

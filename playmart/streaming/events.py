@@ -67,9 +67,8 @@ def landing_line_stream(spark: SparkSession, prefix: str, max_files: int = 100)
     """Raw event-log files landing below ``prefix`` as (path, line, value), oldest first."""
     files = (
         spark.readStream.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
         .option("maxFilesPerTrigger", max_files)
-        .text(prefix)
+        .text(prefix, wholetext=True)
     )
     parts = files.select(
         F.input_file_name().alias("path"), F.split(F.col("value"), "\n").alias("_p")
