@@ -58,64 +58,114 @@ def is_one_object(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}") & F.coalesce(n == 1, F.lit(False))
 
 
-def convert(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, does-not-fit flag) for one raw JSON value rendered as text."""
+def _numeric(raw: Column, dtype: T.DataType) -> Column | None:
+    """The cast a raw value goes through before its range and fraction checks."""
+    if dtype in _INT_RANGE:
+        return raw.try_cast("decimal(38,9)")
+    if isinstance(dtype, T.DoubleType):
+        return raw.try_cast("double")
+    return None
+
+
+def convert(raw: Column, dtype: T.DataType, num: Column | None = None) -> tuple[Column, Column]:
+    """(typed value, does-not-fit flag) for one raw JSON value rendered as text.
+
+    ``num`` is the already computed cast of ``raw`` (see ``_numeric``), if any.
+    """
     empty = raw == ""
     if isinstance(dtype, T.StringType):
         return raw, F.lit(False)
+    if num is None:
+        num = _numeric(raw, dtype)
     if dtype in _INT_RANGE:
         lo, hi = _INT_RANGE[dtype]
-        d = raw.try_cast("decimal(38,9)")
-        ok = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(lo)) & (d <= F.lit(hi))
-        value = F.when(ok, d.cast(dtype))
-        return value, raw.isNotNull() & ~empty & ~ok
+        ok = num.isNotNull() & (num == F.floor(num)) & (num >= F.lit(lo)) & (num <= F.lit(hi))
+        return F.when(ok, num.cast(dtype)), raw.isNotNull() & ~empty & ~ok
     if isinstance(dtype, T.DoubleType):
-        dd = raw.try_cast("double")
-        return F.when(~empty, dd), raw.isNotNull() & ~empty & dd.isNull()
+        return F.when(~empty, num), raw.isNotNull() & ~empty & num.isNull()
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def _extract(text: Column, spec: TableSpec, paths: list[str]) -> list[Column]:
-    """Raw text of each column's JSON value, parsing the item once where possible."""
+def _parsed_struct(text: Column, paths: list[str]) -> Column | None:
+    """One struct of raw values when every path names a distinct top-level key."""
     keys = [top_level_key(p) for p in paths]
-    raw = []
     if all(k is not None for k in keys) and len(set(keys)) == len(keys):
         schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
-        parsed = F.from_json(text, schema)
-        raw = [parsed.getField(k) for k in keys]
-    else:
-        raw = [F.get_json_object(text, p) for p in paths]
-    return raw
+        return F.from_json(text, schema)
+    return None
+
+
+def _extract(text: Column, spec: TableSpec, paths: list[str]) -> list[Column]:
+    """Raw text of each column's JSON value."""
+    parsed = _parsed_struct(text, paths)
+    if parsed is not None:
+        return [parsed.getField(top_level_key(p)) for p in paths]
+    return [F.get_json_object(text, p) for p in paths]
 
 
 def parse_items(
     items: DataFrame, text_col: str, spec: TableSpec, paths: list[str], id_cols: list[str]
 ) -> DataFrame:
-    """Parse every item: ``id_cols``, status, the typed columns and the unfit column names."""
+    """Parse every item: ``id_cols``, status, the typed columns and the unfit column names.
+
+    Three projections: the JSON text is parsed once into raw values, numeric
+    casts are taken once, then types are checked.  (Spark does not reuse an
+    expression across the branches of a conditional, so writing it as one
+    projection would parse each line many times.)
+    """
     if len(paths) != len(spec.columns):
         raise LoadError(
             f"path list has {len(paths)} entries, {spec.name} has {len(spec.columns)} columns"
         )
     text = F.col(text_col)
-    raw = _extract(text, spec, paths)
+    fields = spec.schema.fields
+    raw_names = [f"_r{i}" for i in range(len(fields))]
+    parsed = _parsed_struct(text, paths)
+    if parsed is not None:
+        stage0 = items.select(
+            *id_cols,
+            is_blank(text).alias("_blank"),
+            is_one_object(text).alias("_one"),
+            parsed.alias("_j"),
+        )
+        raws = [F.col("_j").getField(top_level_key(p)) for p in paths]
+    else:
+        stage0 = items.select(
+            *id_cols, is_blank(text).alias("_blank"), is_one_object(text).alias("_one"),
+            *[F.get_json_object(text, p).alias(f"_g{i}") for i, p in enumerate(paths)],
+        )
+        raws = [F.col(f"_g{i}") for i in range(len(paths))]
+    stage1 = stage0.select(
+        *id_cols, "_blank", "_one", *[r.alias(n) for r, n in zip(raws, raw_names)]
+    )
+    nums = {}
+    for i, f in enumerate(fields):
+        n = _numeric(F.col(raw_names[i]), f.dataType)
+        if n is not None:
+            nums[i] = n.alias(f"_n{i}")
+    stage2 = stage1.select("*", *nums.values())
     values, bads = [], []
-    for field, r in zip(spec.schema.fields, raw):
-        v, b = convert(r, field.dataType)
-        values.append(v.alias(field.name))
-        bads.append(F.when(b, F.lit(field.name)))
-    one = is_one_object(text)
-    bad_cols = F.filter(F.array(*bads), lambda x: x.isNotNull())
+    for i, f in enumerate(fields):
+        num = F.col(f"_n{i}") if i in nums else None
+        v, b = convert(F.col(raw_names[i]), f.dataType, num)
+        values.append(v)
+        bads.append(F.when(b, F.lit(f.name)))
+    one = F.col("_one")
+    stage3 = stage2.select(
+        *id_cols,
+        "_blank",
+        "_one",
+        *[F.when(one, v).alias(f.name) for v, f in zip(values, fields)],
+        F.when(one, F.array_compact(F.array(*bads))).alias("bad_columns"),
+    )
     status = (
-        F.when(is_blank(text), BLANK)
+        F.when(F.col("_blank"), BLANK)
         .when(~one, NOT_ONE_OBJECT)
-        .when(F.size(bad_cols) > 0, BAD_VALUE)
+        .when(F.size("bad_columns") > 0, BAD_VALUE)
         .otherwise(LOADED)
     )
-    return items.select(
-        *id_cols,
-        status.alias("load_status"),
-        *[F.when(one, v).alias(f.name) for v, f in zip(values, spec.schema.fields)],
-        F.when(one, bad_cols).alias("bad_columns"),
+    return stage3.select(
+        *id_cols, status.alias("load_status"), *[f.name for f in fields], "bad_columns"
     )
 
 
