@@ -496,3 +496,10 @@ def reconcile_source(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.song_docs(spark, data_dir)
     loading.run_etl(wh, lines, paths, docs)
     return loading.reconcile_source(wh, lines, paths, docs)
+
+
+def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed songs per listener from an implicit-feedback model of all facts."""
+    from playmart.plans.recommend import recommend_songs as recommend
+
+    return recommend(from_inputs(spark, data_dir).songplays)
