@@ -503,3 +503,8 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     from playmart.plans.recommend import recommend_songs as recommend
 
     return recommend(from_inputs(spark, data_dir).songplays)
+
+
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+    return listening.similar_artists(tables.listen_log(spark, data_dir))

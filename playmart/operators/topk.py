@@ -34,3 +34,28 @@ def top_k_with_ties(
         .where(F.col("rank") <= k)
         .drop("_slice", "_lr")
     )
+
+
+def top_k_rows(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence,
+    slice_by: str,
+    k: int,
+    spread: int = 64,
+) -> DataFrame:
+    """The first ``k`` rows of each group under a total ``order`` (column ``rank`` 1..k).
+
+    As in ``top_k_with_ties``, rows are first cut to the top k of their hash
+    slice, which always contains the group's global top k.
+    """
+    group = list(group)
+    sliced = df.withColumn("_slice", F.pmod(F.hash(F.col(slice_by)), F.lit(spread)))
+    w_local = Window.partitionBy(*group, "_slice").orderBy(*order)
+    candidates = sliced.withColumn("_lr", F.row_number().over(w_local)).where(F.col("_lr") <= k)
+    w = Window.partitionBy(*group).orderBy(*order)
+    return (
+        candidates.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .drop("_slice", "_lr")
+    )

@@ -385,6 +385,48 @@ def approx_heavy_hitter_songs(events: DataFrame, share: float = 0.01, k: int = 2
     )
 
 
+
+def similar_artists(events: DataFrame, min_listeners: int = 20, k: int = 5) -> DataFrame:
+    """For each artist with enough listeners, the k artists whose listeners overlap most.
+
+    Overlaps are exact: a blocked sparse product of the artist-by-listener
+    matrix (``operators.cooccurrence``).  jaccard = shared / (|A| + |B| - shared).
+    """
+    from playmart.operators.cooccurrence import shared_members
+    from playmart.operators.topk import top_k_rows
+
+    pairs = (
+        plays(events).where(F.col("artist").isNotNull()).select("artist", "userId").distinct()
+    )
+    sizes = pairs.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
+    big = sizes.where(F.col("n") >= min_listeners)
+    incidence = pairs.join(big.select("artist"), "artist", "left_semi")
+    shared = shared_members(incidence, "artist", "userId")
+    both = shared.select(
+        F.col("item_a").alias("artist"), F.col("item_b").alias("similar_artist"), "shared"
+    ).unionByName(
+        shared.select(
+            F.col("item_b").alias("artist"), F.col("item_a").alias("similar_artist"), "shared"
+        )
+    )
+    na = big.select(F.col("artist"), F.col("n").alias("na"))
+    nb = big.select(F.col("artist").alias("similar_artist"), F.col("n").alias("nb"))
+    scored = (
+        both.join(na, "artist")
+        .join(nb, "similar_artist")
+        .withColumn(
+            "jaccard",
+            F.col("shared").cast("double") / (F.col("na") + F.col("nb") - F.col("shared")),
+        )
+        .where(F.col("jaccard") > 0)
+    )
+    top = top_k_rows(
+        scored, ["artist"], [F.col("jaccard").desc(), F.col("similar_artist").asc()],
+        "similar_artist", k,
+    )
+    return top.select("artist", "similar_artist", "jaccard", "rank")
+
+
 # -- reference SQL (DuckDB) over the input table ``listen_log`` --------------
 # ``ts_of(x)`` is the timestamp of epoch milliseconds x, ``day_of(x)`` its date.
 
@@ -597,3 +639,17 @@ SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level,
 FROM listen_log
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+SIMILAR_ARTISTS_SQL = f"""
+WITH l AS (SELECT DISTINCT artist, userId FROM {_PLAYS} WHERE artist IS NOT NULL),
+n AS (SELECT artist, count(*) AS n FROM l GROUP BY 1 HAVING count(*) >= 20),
+lq AS (SELECT l.* FROM l JOIN n USING (artist)),
+s AS (SELECT a.artist AS artist, b.artist AS similar_artist, count(*) AS shared
+      FROM lq a JOIN lq b ON a.userId = b.userId AND a.artist <> b.artist GROUP BY 1, 2),
+j AS (SELECT s.artist, s.similar_artist, s.shared::DOUBLE / (na.n + nb.n - s.shared) AS jaccard
+      FROM s JOIN n na ON s.artist = na.artist JOIN n nb ON s.similar_artist = nb.artist)
+SELECT artist, similar_artist, jaccard, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist ORDER BY jaccard DESC, similar_artist) AS rank
+  FROM j WHERE jaccard > 0)
+WHERE rank <= 5
+"""
