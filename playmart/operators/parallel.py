@@ -1,0 +1,18 @@
+"""Spreading inputs that arrive in too few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when it has fewer partitions.
+
+    A large input split across many files is returned unchanged (no shuffle);
+    a small input stored as one file (one task) is spread so CPU-heavy per-row
+    work, such as JSON parsing, uses every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

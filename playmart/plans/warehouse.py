@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators import star
 from playmart.operators.keys import require_not_null
+from playmart.operators.parallel import spread
 from playmart.schemas import TableSpec
 
 
@@ -101,8 +102,8 @@ class Warehouse:
     # -- pipelines -------------------------------------------------------
     def load_staging(self, events: DataFrame, catalog: DataFrame) -> None:
         """Append typed event and catalog rows to the two staging tables."""
-        self.append(schemas.STAGING_EVENTS, events)
-        self.append(schemas.STAGING_SONGS, catalog)
+        self.append(schemas.STAGING_EVENTS, spread(events))
+        self.append(schemas.STAGING_SONGS, spread(catalog))
 
     def build_star(self, songs_from: DataFrame | None = None) -> None:
         """Fill songplays, users, songs, artists and then time from staging.

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.operators.parallel import spread
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 BLANK, NOT_ONE_OBJECT, BAD_VALUE, LOADED = "blank", "not_one_object", "bad_value", "loaded"
@@ -117,6 +118,7 @@ def parse_items(
         raise LoadError(
             f"path list has {len(paths)} entries, {spec.name} has {len(spec.columns)} columns"
         )
+    items = spread(items)
     text = F.col(text_col)
     fields = spec.schema.fields
     raw_names = [f"_r{i}" for i in range(len(fields))]
