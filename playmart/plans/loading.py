@@ -233,3 +233,153 @@ def reconcile_source(
         F.sum(F.when(F.col("kind") == "missing", F.col("n"))).cast("long").alias("missing_rows"),
         F.sum(F.when(F.col("kind") == "extra", F.col("n"))).cast("long").alias("extra_rows"),
     )
+
+
+# -- reference SQL (DuckDB) over ``log_lines`` and ``song_docs`` ------------------
+# The same conversion rules written with DuckDB's own JSON functions: an item is
+# blank, not exactly one object, holds a value that does not fit, or loads.
+
+_INT_BOUNDS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+
+
+def _value_sql(col: str, dtype: str, doc: str) -> tuple[str, str, str]:
+    """(typed value, does-not-fit flag, key present) of one column, in DuckDB SQL."""
+    key = f"'$.\"{col}\"'"
+    t = f"json_type({doc}, {key})"
+    s = f"json_extract_string({doc}, {key})"
+    nullish = f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND {s} = ''))"
+    present = f"({t} IS NOT NULL)"
+    if dtype == "string":
+        return s, "false", present
+    if dtype in _INT_BOUNDS:
+        lo, hi = _INT_BOUNDS[dtype]
+        d = f"TRY_CAST({s} AS DECIMAL(38, 9))"
+        ok = (f"({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND {d} IS NOT NULL "
+              f"AND {d} = floor({d}) AND {d} BETWEEN {lo} AND {hi})")
+        sql_type = "INTEGER" if dtype == "int" else "BIGINT"
+        return f"CASE WHEN {ok} THEN CAST({d} AS {sql_type}) END", f"(NOT {nullish} AND NOT {ok})", present
+    dd = f"TRY_CAST({s} AS DOUBLE)"
+    ok = f"({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND {dd} IS NOT NULL))"
+    return f"CASE WHEN {ok} AND NOT {nullish} THEN {dd} END", f"(NOT {nullish} AND NOT {ok})", present
+
+
+def _parsed_sql(spec: TableSpec, source: str, doc: str, ids: str) -> str:
+    """A query of every item with its status, typed columns, unfit flags and key presence."""
+    j = "j"  # the item's text when it is exactly one JSON object, else NULL
+    cols, bads, pres = [], [], []
+    for f in spec.schema.fields:
+        v, b, p = _value_sql(f.name, f.dataType.simpleString(), j)
+        cols.append(f"{v} AS \"{f.name}\"")
+        bads.append(f"coalesce({b}, false) AS \"bad_{f.name}\"")
+        pres.append(f"coalesce({p}, false) AS \"has_{f.name}\"")
+    any_bad = " OR ".join(_value_sql(f.name, f.dataType.simpleString(), j)[1] for f in spec.schema.fields)
+    names = ", ".join(f"'{c}'" for c in spec.columns)
+    return f"""(
+  SELECT {ids},
+    CASE WHEN blank THEN 'blank' WHEN j IS NULL THEN 'not_one_object'
+         WHEN {any_bad} THEN 'bad_value' ELSE 'loaded' END AS load_status,
+    {", ".join(cols)},
+    {", ".join(bads)},
+    {", ".join(pres)},
+    len(list_filter(json_keys(j), lambda k: k NOT IN ({names}))) > 0 AS has_unknown
+  FROM (
+    SELECT *, regexp_full_match(coalesce({doc}, ''), '\\s*') AS blank,
+           CASE WHEN json_valid({doc}) THEN
+             CASE WHEN json_type(CASE WHEN json_valid({doc}) THEN {doc} ELSE '0' END) = 'OBJECT'
+                  THEN {doc} END END AS j
+    FROM {source}
+  )
+)"""
+
+
+_EV = _parsed_sql(schemas.STAGING_EVENTS, "log_lines", "value", "path, line")
+_SO = _parsed_sql(STAGING_SONGS, "song_docs", "body", "path")
+_EV_COLS = ", ".join(f'"{c}"' for c in schemas.EVENT_COLUMNS)
+_SO_COLS = ", ".join(f'"{c}"' for c in STAGING_SONGS.columns)
+
+LOAD_EVENT_LOGS_SQL = f"SELECT {_EV_COLS}, path, line FROM {_EV} WHERE load_status = 'loaded'"
+
+STREAM_RAW_LOG_INGEST_SQL = LOAD_EVENT_LOGS_SQL
+
+LOAD_SONG_FILES_SQL = f"SELECT {_SO_COLS}, path FROM {_SO} WHERE load_status = 'loaded'"
+
+LOAD_STAGING_SQL = f"""
+SELECT 'staging_events' AS table_name, count(*) FILTER (WHERE load_status = 'loaded') AS rows_loaded,
+       count(*) FILTER (WHERE load_status IN ('not_one_object', 'bad_value')) AS rows_quarantined
+FROM {_EV}
+UNION ALL
+SELECT 'staging_songs', count(*) FILTER (WHERE load_status = 'loaded'),
+       count(*) FILTER (WHERE load_status IN ('not_one_object', 'bad_value'))
+FROM {_SO}
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT 'log_lines' AS source, load_status AS reason, count(*) AS items FROM {_EV} GROUP BY 2
+UNION ALL SELECT 'song_docs', load_status, count(*) FROM {_SO} GROUP BY 2
+"""
+
+RESUME_AFTER_STOP_SQL = f"""
+SELECT path, count(*) FILTER (WHERE load_status = 'loaded') AS loaded_rows,
+       count(*) FILTER (WHERE load_status IN ('not_one_object', 'bad_value')) AS quarantined_lines
+FROM {_EV} GROUP BY path
+"""
+
+
+def _column_report_sql(spec: TableSpec, parsed: str, unknown_row: bool) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"has_{c}\") AS present, "
+        f"count(*) FILTER (WHERE \"bad_{c}\") AS bad_values FROM {parsed} "
+        f"WHERE load_status IN ('bad_value', 'loaded')"
+        for c in spec.columns
+    ]
+    if unknown_row:
+        parts.append(
+            f"SELECT '_unknown_keys', count(*) FILTER (WHERE has_unknown), CAST(0 AS BIGINT) "
+            f"FROM {parsed} WHERE load_status IN ('bad_value', 'loaded')"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+VALIDATE_EVENT_SCHEMA_SQL = _column_report_sql(schemas.STAGING_EVENTS, _EV, False)
+VALIDATE_SONG_SCHEMA_SQL = _column_report_sql(STAGING_SONGS, _SO, True)
+
+LATE_ARRIVALS_SQL = f"""
+WITH v AS (
+  SELECT CAST(regexp_extract(path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})[^/]*$', 1) AS DATE) AS file_date,
+         CAST(make_timestamp(ts * 1000) AS DATE) AS event_date
+  FROM {_EV} WHERE load_status = 'loaded'
+)
+SELECT file_date, count(*) AS valid_lines,
+       count(*) FILTER (WHERE event_date < file_date) AS late_lines,
+       CAST(coalesce(max(file_date - event_date) FILTER (WHERE event_date < file_date), 0) AS INTEGER)
+         AS max_days_late
+FROM v GROUP BY 1
+"""
+
+_RAW_STAR = f"""
+WITH se AS (SELECT {_EV_COLS} FROM {_EV} WHERE load_status = 'loaded'),
+ss AS (SELECT {_SO_COLS} FROM {_SO} WHERE load_status = 'loaded'),
+plays AS (SELECT * FROM se WHERE page = 'NextSong' AND userId IS NOT NULL),
+sp AS (
+  SELECT make_timestamp(CAST(trunc(p.ts / 1000) AS BIGINT) * 1000000) AS start_time
+  FROM plays p JOIN ss s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
+)"""
+
+RUN_ETL_SQL = _RAW_STAR + """
+SELECT 'staging_events' AS table_name, count(*) AS row_count FROM se
+UNION ALL SELECT 'staging_songs', count(*) FROM ss
+UNION ALL SELECT 'songplays', count(*) FROM sp
+UNION ALL SELECT 'users', count(*) FROM (
+  SELECT DISTINCT userId, firstName, lastName, gender, level FROM plays)
+UNION ALL SELECT 'songs', count(*) FROM (
+  SELECT DISTINCT song_id, title, artist_id, year, duration FROM ss WHERE song_id IS NOT NULL)
+UNION ALL SELECT 'artists', count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM ss)
+UNION ALL SELECT 'time', count(*) FROM sp
+"""
+
+RECONCILE_SOURCE_SQL = """
+SELECT t AS table_name, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
+FROM (VALUES ('staging_events'), ('staging_songs'), ('songplays'), ('users'), ('songs'),
+             ('artists'), ('time')) v(t)
+"""
