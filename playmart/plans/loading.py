@@ -383,3 +383,35 @@ SELECT t AS table_name, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS
 FROM (VALUES ('staging_events'), ('staging_songs'), ('songplays'), ('users'), ('songs'),
              ('artists'), ('time')) v(t)
 """
+
+_ORDER_REST = ", ".join(
+    f'"{c}" NULLS LAST' for c in schemas.EVENT_COLUMNS if c != "ts"
+)
+
+UPSERT_USERS_SQL = f"""
+WITH delivered AS (SELECT {_EV_COLS}, 0 AS src FROM {_EV} WHERE load_status = 'loaded'),
+stored AS (SELECT {_EV_COLS}, 1 AS src FROM listen_log),
+p AS (SELECT * FROM (SELECT * FROM delivered UNION ALL SELECT * FROM stored)
+      WHERE page = 'NextSong' AND userId IS NOT NULL)
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+       make_timestamp(ts * 1000) AS updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, src, {_ORDER_REST}) AS rn
+      FROM p)
+WHERE rn = 1
+"""
+
+UPSERT_SONGS_SQL = f"""
+WITH stored AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY
+      (title IS NULL)::INT + (artist_id IS NULL)::INT + (year IS NULL)::INT + (duration IS NULL)::INT,
+      title NULLS LAST, artist_id NULLS LAST, year NULLS LAST, duration NULLS LAST) AS rn
+    FROM song_catalog) WHERE rn = 1),
+delivered AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY path DESC) AS rn
+    FROM {_SO} WHERE load_status = 'loaded' AND song_id IS NOT NULL) WHERE rn = 1)
+SELECT * FROM delivered
+UNION ALL
+SELECT * FROM stored WHERE song_id NOT IN (SELECT song_id FROM delivered)
+"""
