@@ -136,3 +136,32 @@ UNION ALL SELECT 'songs', 2 * count(*) FROM songs
 UNION ALL SELECT 'artists', 2 * count(*) FROM artists
 UNION ALL SELECT 'time', 6 * count(*) FROM time
 """
+
+# PageRank by fixed-point iteration (300 rounds; the error shrinks by 0.85 each round).
+ARTIST_TRANSITION_RANK_SQL = """
+WITH RECURSIVE
+seq AS (
+  SELECT artist AS a, lead(artist) OVER (PARTITION BY userId, sessionId ORDER BY itemInSession, ts, artist) AS b
+  FROM listen_log WHERE page = 'NextSong' AND userId IS NOT NULL AND artist IS NOT NULL),
+e AS (SELECT a, b, count(*)::DOUBLE AS w FROM seq WHERE b IS NOT NULL AND a <> b GROUP BY 1, 2),
+nodes AS (SELECT a AS node FROM e UNION SELECT b FROM e),
+nn AS (SELECT count(*)::DOUBLE AS n FROM nodes),
+outw AS (SELECT a, sum(w) AS wsum FROM e GROUP BY 1),
+p AS (SELECT e.a, e.b, e.w / outw.wsum AS p FROM e JOIN outw ON e.a = outw.a),
+nd AS (SELECT node, node IN (SELECT a FROM outw) AS has_out FROM nodes),
+pr(it, node, rank) AS (
+  SELECT 0, node, 1.0 / (SELECT n FROM nn) FROM nodes
+  UNION ALL
+  SELECT s.it + 1, nd.node,
+         0.15 / nn.n + 0.85 * (coalesce(f.flow, 0) + s.dang / nn.n)
+  FROM nd
+  CROSS JOIN nn
+  CROSS JOIN (SELECT max(pr.it) AS it,
+                     coalesce(sum(pr.rank) FILTER (WHERE NOT x.has_out), 0) AS dang
+              FROM pr JOIN nd x ON x.node = pr.node) s
+  LEFT JOIN (SELECT p.b, sum(pr.rank * p.p) AS flow FROM p JOIN pr ON pr.node = p.a GROUP BY p.b) f
+    ON f.b = nd.node
+  WHERE s.it < 300
+)
+SELECT node AS artist, rank FROM pr WHERE it = 300
+"""
