@@ -88,26 +88,29 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
         flow = (
             norm.join(ranks.select(F.col("node").alias("_a"), F.col("rank").alias("_r")), "_a")
             .groupBy("_b")
             .agg(F.sum(F.col("_r") * F.col("_p")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(flow, ranks["node"] == flow["_b"], "left")
-            .select(
-                "node",
-                "_out",
-                (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-            .checkpoint(eager=True)
+        new = ranks.join(flow, ranks["node"] == flow["_b"], "left").select(
+            "node",
+            "_out",
+            (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_old"),
         )
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # Each round reads the previous ranks twice, so its plan would double every
+        # round; checkpointing every round keeps the plan to one round.
+        new = new.checkpoint(eager=True)
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+            F.sum(F.when(~F.col("_out"), F.col("rank"))).alias("dangling"),
+        ).first()
         ranks = new.drop("_old")
-        if delta is not None and delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select("node", "rank")
