@@ -508,3 +508,11 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     return listening.similar_artists(tables.listen_log(spark, data_dir))
+
+
+def listening_by_hour_and_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.listening_by_hour_and_platform(tables.listen_log(spark, data_dir))
+
+
+def paid_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.paid_conversion_by_cohort(tables.listen_log(spark, data_dir))

@@ -427,6 +427,47 @@ def similar_artists(events: DataFrame, min_listeners: int = 20, k: int = 5) -> D
     return top.select("artist", "similar_artist", "jaccard", "rank")
 
 
+
+def listening_by_hour_and_platform(events: DataFrame) -> DataFrame:
+    """Plays, listeners and seconds of music per hour of day and client platform.
+
+    Sizes peak load per client: hour is UTC, platform follows ``platform_mix``.
+    """
+    return (
+        plays(events)
+        .groupBy(
+            F.hour(tp.ms_to_ts("ts")).alias("hour"), text.platform("userAgent").alias("platform")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_distinct("userId").alias("listeners"),
+            F.coalesce(F.sum("length"), F.lit(0.0)).alias("listened_seconds"),
+        )
+    )
+
+
+def paid_conversion_by_cohort(events: DataFrame) -> DataFrame:
+    """Per registration month: listeners, those ever seen on the paid tier, and their share.
+
+    A listener belongs to the month of their smallest registration; any event
+    with level exactly 'paid' counts as paid.
+    """
+    rows = events.where(F.col("userId").isNotNull() & F.col("registration").isNotNull())
+    per_user = rows.groupBy("userId").agg(
+        F.min("registration").alias("reg"),
+        F.max(F.col("level") == "paid").alias("paid"),
+    )
+    d = tp.ms_to_date("reg")
+    return (
+        per_user.groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("listeners"),
+            F.count_if(F.col("paid")).alias("paid_listeners"),
+        )
+        .withColumn("paid_share", F.col("paid_listeners").cast("double") / F.col("listeners"))
+    )
+
+
 # -- reference SQL (DuckDB) over the input table ``listen_log`` --------------
 # ``ts_of(x)`` is the timestamp of epoch milliseconds x, ``day_of(x)`` its date.
 
@@ -653,3 +694,26 @@ SELECT artist, similar_artist, jaccard, CAST(rank AS INTEGER) AS rank FROM (
   FROM j WHERE jaccard > 0)
 WHERE rank <= 5
 """
+
+LISTENING_BY_HOUR_AND_PLATFORM_SQL = f"""
+SELECT CAST(hour({_ts('ts')}) AS INTEGER) AS hour,
+       CASE WHEN userAgent IS NULL THEN NULL
+            WHEN contains(userAgent, 'iPhone') OR contains(userAgent, 'iPad') THEN 'ios'
+            WHEN contains(userAgent, 'Android') THEN 'android'
+            WHEN contains(userAgent, 'Macintosh') THEN 'mac'
+            WHEN contains(userAgent, 'Windows') THEN 'windows'
+            WHEN contains(userAgent, 'Linux') OR contains(userAgent, 'X11') THEN 'linux'
+            ELSE 'other' END AS platform,
+       count(*) AS plays, count(DISTINCT userId) AS listeners,
+       coalesce(sum(length), 0.0) AS listened_seconds
+FROM {_PLAYS} GROUP BY 1, 2
+"""
+
+PAID_CONVERSION_BY_COHORT_SQL = f"""
+WITH u AS (SELECT userId, min(registration) AS reg, bool_or(level = 'paid') AS paid
+           FROM listen_log WHERE userId IS NOT NULL AND registration IS NOT NULL GROUP BY 1)
+SELECT CAST(year({_day('reg')}) AS INTEGER) AS year, CAST(month({_day('reg')}) AS INTEGER) AS month,
+       count(*) AS listeners, count(*) FILTER (WHERE paid) AS paid_listeners,
+       (count(*) FILTER (WHERE paid))::DOUBLE / count(*) AS paid_share
+FROM u GROUP BY 1, 2
+"""
