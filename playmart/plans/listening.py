@@ -172,16 +172,37 @@ def level_changes(events: DataFrame) -> DataFrame:
 
 
 def user_level_history(events: DataFrame) -> DataFrame:
-    """Type-2 history: one row per unbroken stretch of a listener on one tier."""
+    """Type-2 history: one row per unbroken stretch of a listener on one tier.
+
+    A stretch ends where the next one starts.  The next start is found as the
+    "previous" row in reversed order (time and positions negated, 'paid'
+    before 'free'), so it uses the same skew-safe bucketed operator.
+    """
     seq = _tier_changes(events)
-    starts = seq.where(~F.col("has_prev") | (F.col("prev_level") != F.col("level")))
-    w = Window.partitionBy("userId").orderBy(*[F.col(c) for c in _TIER_ORDER])
-    return starts.select(
+    starts = seq.where(~F.col("has_prev") | (F.col("prev_level") != F.col("level"))).select(
+        "userId", "ts", "sessionId", "itemInSession", "level"
+    )
+    reversed_order = starts.select(
+        "*",
+        (-F.col("ts")).alias("_rts"),
+        (-F.col("sessionId")).alias("_rsession"),
+        (-F.col("itemInSession")).alias("_ritem"),
+        F.when(F.col("level") == "paid", 0).otherwise(1).alias("_rlevel"),
+    )
+    nxt = sequence.with_previous(
+        reversed_order,
+        ["userId"],
+        ["_rts", "_rsession", "_ritem", "_rlevel"],
+        ["ts"],
+        -day_bucket(),
+    )
+    return nxt.select(
         F.col("userId").alias("user_id"),
         "level",
         tp.ms_to_ts("ts").alias("valid_from"),
-        tp.ms_to_ts(F.lead("ts").over(w)).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        tp.ms_to_ts("prev_ts").alias("valid_to"),
+        (~F.col("has_prev")).alias("is_current"),
+    )
 
 
 def session_flow(events: DataFrame) -> DataFrame:
