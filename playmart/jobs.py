@@ -14,7 +14,16 @@ from playmart import schemas
 from playmart.operators import star
 import datetime as dt
 
-from playmart.plans import catalog, fact_reports, incremental, listening, loading, quality, reports
+from playmart.plans import (
+    catalog,
+    fact_reports,
+    incremental,
+    listening,
+    loading,
+    quality,
+    recommend,
+    reports,
+)
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir, ship_package
@@ -500,9 +509,7 @@ def reconcile_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unplayed songs per listener from an implicit-feedback model of all facts."""
-    from playmart.plans.recommend import recommend_songs as recommend
-
-    return recommend(from_inputs(spark, data_dir).songplays)
+    return recommend.recommend_songs(from_inputs(spark, data_dir).songplays)
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ do we make a private folder and register it as the checkpoint directory.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,9 +46,6 @@ def ship_package(spark: SparkSession) -> None:
     with ``--py-files``; this adds a zip of the package for sessions whose
     shared folder is on the local file system (local runs and tests).
     """
-    import os
-    import zipfile
-
     folder = shared_dir(spark)
     if folder.startswith("file:"):
         folder = folder[len("file:"):]
