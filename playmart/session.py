@@ -24,8 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
         CHECKPOINT_KEY, None
     )
     if not folder:
+        # No shared folder configured: a local run.  The folder is registered as
+        # the context's checkpoint directory, where later calls find it.
         folder = tempfile.mkdtemp(prefix="playmart-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
