@@ -15,6 +15,7 @@ from playmart.operators import star
 import datetime as dt
 
 from playmart.plans import (
+    blocks,
     catalog,
     fact_reports,
     incremental,
@@ -523,3 +524,161 @@ def listening_by_hour_and_platform(spark: SparkSession, data_dir: str) -> DataFr
 
 def paid_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.paid_conversion_by_cohort(tables.listen_log(spark, data_dir))
+
+
+# -- building blocks, each on its own ------------------------------------------
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_equals(tables.listen_log(spark, data_dir))
+
+
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_not_null(tables.listen_log(spark, data_dir))
+
+
+def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_plays(tables.listen_log(spark, data_dir))
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.project_rename(tables.listen_log(spark, data_dir))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.distinct_rows(tables.listen_log(spark, data_dir))
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.count_rows(tables.listen_log(spark, data_dir))
+
+
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.group_count(tables.listen_log(spark, data_dir))
+
+
+def group_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.group_count_distinct(tables.listen_log(spark, data_dir))
+
+
+def order_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.order_desc(tables.listen_log(spark, data_dir))
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.top_k(tables.listen_log(spark, data_dir))
+
+
+def int_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.int_divide(tables.listen_log(spark, data_dir))
+
+
+def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.epoch_to_timestamp(tables.listen_log(spark, data_dir))
+
+
+def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_hour(tables.listen_log(spark, data_dir))
+
+
+def extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_day(tables.listen_log(spark, data_dir))
+
+
+def extract_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_week(tables.listen_log(spark, data_dir))
+
+
+def extract_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_month(tables.listen_log(spark, data_dir))
+
+
+def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_year(tables.listen_log(spark, data_dir))
+
+
+def extract_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.extract_weekday(tables.listen_log(spark, data_dir))
+
+
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.dedupe_by_key(tables.listen_log(spark, data_dir))
+
+
+def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.join_composite_key(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def identity_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.identity_key(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.enforce_not_null(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = from_inputs(spark, data_dir)
+    return blocks.join_star(v.songplays, v.songs, v.artists)
+
+
+def join_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = from_inputs(spark, data_dir)
+    return blocks.join_timestamp(v.songplays, v.time)
+
+
+def join_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = from_inputs(spark, data_dir)
+    return blocks.join_user(v.songplays, v.users)
+
+
+def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows one build would write, without ids (see identity_key for ids)."""
+    return from_inputs(spark, data_dir).songplays
+
+
+def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_inputs(spark, data_dir).users
+
+
+def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_inputs(spark, data_dir).songs
+
+
+def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_inputs(spark, data_dir).artists
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_inputs(spark, data_dir).time
+
+
+def load_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines through the ordered path list (typed rows, nothing written)."""
+    return jsonload.parse_event_lines(
+        tables.log_lines(spark, data_dir), jsonload.event_paths(tables.json_paths(spark, data_dir))
+    ).valid
+
+
+def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song files by key name (typed rows, nothing written)."""
+    return jsonload.parse_song_files(tables.song_docs(spark, data_dir)).valid
+
+
+def load_coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event line with its load status, converted values and unfit columns."""
+    return jsonload.parse_event_lines(
+        tables.log_lines(spark, data_dir), jsonload.event_paths(tables.json_paths(spark, data_dir))
+    ).rows
+
+
+def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log appended twice to an empty staging table, read back."""
+    wh = new_warehouse(spark)
+    for _ in range(2):
+        wh.append(schemas.STAGING_EVENTS, tables.listen_log(spark, data_dir))
+    return wh.table("staging_events")
+
+
+def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-log lines checked against the staging-event schema."""
+    return validate_event_schema(spark, data_dir)

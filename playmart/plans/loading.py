@@ -413,3 +413,7 @@ SELECT * FROM delivered
 UNION ALL
 SELECT * FROM stored WHERE song_id NOT IN (SELECT song_id FROM delivered)
 """
+
+LOAD_JSON_PATHS_SQL = LOAD_EVENT_LOGS_SQL
+LOAD_JSON_AUTO_SQL = LOAD_SONG_FILES_SQL
+VALIDATE_SCHEMA_SQL = VALIDATE_EVENT_SCHEMA_SQL
