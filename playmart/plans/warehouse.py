@@ -77,8 +77,16 @@ class Warehouse:
         self._conform(spec, rows).write.insertInto(self.qualified(spec.name), overwrite=False)
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace the table's rows; NOT NULL enforced."""
-        self._conform(spec, rows).write.insertInto(self.qualified(spec.name), overwrite=True)
+        """Replace the table's rows; NOT NULL enforced.
+
+        The new rows go to a fresh folder and the table is then pointed at it,
+        so a failed write leaves the table as it was and readers never see a
+        half-written table.  The rows may read the table itself.
+        """
+        folder = f"{self.location}/{spec.name}/{uuid.uuid4().hex[:12]}"
+        self._conform(spec, rows).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
 
     def max_id(self) -> int:
         """Highest stored songplay id, or -1 when the fact table is empty."""
