@@ -417,3 +417,17 @@ SELECT * FROM stored WHERE song_id NOT IN (SELECT song_id FROM delivered)
 LOAD_JSON_PATHS_SQL = LOAD_EVENT_LOGS_SQL
 LOAD_JSON_AUTO_SQL = LOAD_SONG_FILES_SQL
 VALIDATE_SCHEMA_SQL = VALIDATE_EVENT_SCHEMA_SQL
+
+# Fact rows (without ids) that a raw delivery adds to a warehouse built from
+# ``listen_log`` and ``song_catalog``: delivered plays matched to the catalog
+# enlarged by the delivered song files.
+NEW_DELIVERY_FACT_ROWS_SQL = f"""
+WITH se AS (SELECT {_EV_COLS} FROM {_EV} WHERE load_status = 'loaded'),
+cat AS (SELECT {_SO_COLS} FROM song_catalog
+        UNION ALL SELECT {_SO_COLS} FROM {_SO} WHERE load_status = 'loaded'),
+plays AS (SELECT * FROM se WHERE page = 'NextSong' AND userId IS NOT NULL)
+SELECT make_timestamp(CAST(trunc(p.ts / 1000) AS BIGINT) * 1000000) AS start_time,
+       p.userId AS user_id, p.level, s.song_id, s.artist_id, p.sessionId AS session_id,
+       p.location, p.userAgent AS user_agent
+FROM plays p JOIN cat s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
+"""
