@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.operators import sequence, star
+from playmart.operators.cooccurrence import shared_members
 from playmart.operators.graph import connected_components, pagerank
 from playmart.operators.keys import with_dense_ids
 from playmart.operators.sketches import heavy_hitters
@@ -133,3 +134,25 @@ def test_fact_plan_has_no_python_or_cartesian(spark, sf001):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong), IsNotNull(userId)" in text
+
+
+def test_shared_members_across_many_blocks(spark):
+    # Made-up incidence: 40 items over 60 members, cut into blocks of 4 items and 8 members.
+    rng = np.random.default_rng(7)
+    pairs = {(f"i{rng.integers(40)}", f"m{rng.integers(60)}") for _ in range(400)}
+    df = spark.createDataFrame(sorted(pairs), "item string, member string")
+    got = {
+        (min(r.item_a, r.item_b), max(r.item_a, r.item_b)): r.shared
+        for r in shared_members(df, "item", "member", item_block=4, member_block=8).collect()
+    }
+    members = {}
+    for item, member in pairs:
+        members.setdefault(item, set()).add(member)
+    exp = {}
+    items = sorted(members)
+    for i, a in enumerate(items):
+        for b in items[i + 1:]:
+            n = len(members[a] & members[b])
+            if n:
+                exp[(a, b)] = n
+    assert got == exp
