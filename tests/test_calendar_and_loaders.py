@@ -1,4 +1,4 @@
-"""Calendar parts and the JSON loaders' contract on hand-made inputs."""
+"""Calendar parts and the JSON loaders' conversion rules on hand-made inputs."""
 
 import pytest
 from pyspark.sql import functions as F
