@@ -8,12 +8,12 @@ Each job returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators import star
-import datetime as dt
-
 from playmart.plans import (
     blocks,
     catalog,
@@ -28,9 +28,8 @@ from playmart.plans import (
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir, ship_package
-from playmart.sources import jsonload
+from playmart.sources import jsonload, tables
 from playmart.streaming import events as streams
-from playmart.sources import tables
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
