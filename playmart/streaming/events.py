@@ -183,22 +183,43 @@ def running_top_songs(events: DataFrame, folder: str, k: int = 10):
 # -- row-level streams ----------------------------------------------------------------
 
 def dedupe_events(events: DataFrame, folder: str) -> Callable[[SparkSession], DataFrame]:
-    """Each distinct event once, even when a copy arrives up to three days later."""
-    first = (
-        events.withColumn("et", event_time())
-        .withWatermark("et", LATENESS)
-        .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
-        .select(*EVENT_COLUMNS)
-    )
-    query = (
-        first.writeStream.format("parquet")
-        .option("path", f"{folder}/rows")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return lambda spark: spark.read.parquet(f"{folder}/rows").select(*EVENT_COLUMNS)
+    """Each distinct event once, however late its copies arrive.
+
+    Per micro-batch: copies inside the batch are dropped with an ordinary
+    de-duplication, which reduces them map-side, so a hot group of copies never
+    reaches one task whole; then the batch's events are anti-joined (NULLs
+    equal) with the events already emitted for the same event days.  Copies
+    share their event time, so only those days' partitions of the output are
+    read.  Output is stored per (event day, batch id) and a replayed batch
+    overwrites only its own partitions.
+    """
+    spark = events.sparkSession
+    rows_path = f"{folder}/rows"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.select(*EVENT_COLUMNS).dropDuplicates().withColumn(
+            "day", tp.ms_to_date("ts")
+        )
+        try:
+            earlier = (
+                spark.read.parquet(rows_path)
+                .where(F.col("batch_id") < batch_id)
+                .join(firsts.select("day").distinct(), "day", "left_semi")
+            )
+            cond = [firsts[c].eqNullSafe(earlier[c]) for c in EVENT_COLUMNS + ["day"]]
+            new = firsts.join(earlier, cond, "left_anti")
+        except AnalysisException:
+            new = firsts  # nothing emitted yet
+        (
+            new.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(rows_path)
+        )
+
+    run_until_caught_up(events, "append", on_batch, f"{folder}/checkpoint")
+    return lambda s: s.read.parquet(rows_path).select(*EVENT_COLUMNS)
 
 
 def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str):
