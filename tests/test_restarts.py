@@ -116,3 +116,18 @@ def test_new_delivery_ids_continue(spark, sf001):
     base = star.songplay_rows(tables.listen_log(spark, sf001), tables.song_catalog(spark, sf001)).count()
     ids = sorted(r.songplay_id for r in new.select("songplay_id").collect())
     assert ids == list(range(base, base + len(ids)))
+
+
+def test_dedupe_resumes_without_repeats(spark, sf001):
+    landing = _split_log(spark, sf001, 2)
+    now = run_dir(spark, "test-landing-dedupe")
+    spark.read.parquet(f"{landing}/p0").write.parquet(f"{now}/p0")
+    # A copy of every row of the first part lands again later, with the second part.
+    spark.read.parquet(f"{landing}/p0").write.parquet(f"{now}/p0-again")
+    state = run_dir(spark, "test-resume-dedupe")
+    streams.dedupe_events(_stream(spark, f"{now}"), state)
+    spark.read.parquet(f"{landing}/p1").write.parquet(f"{now}/p1")
+    out = streams.dedupe_events(_stream(spark, now), state)(spark)
+    expected = tables.listen_log(spark, sf001).distinct()
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected).count() == 0
