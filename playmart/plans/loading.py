@@ -431,3 +431,18 @@ SELECT make_timestamp(CAST(trunc(p.ts / 1000) AS BIGINT) * 1000000) AS start_tim
        p.location, p.userAgent AS user_agent
 FROM plays p JOIN cat s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
 """
+
+_BAD_LIST = ", ".join(
+    f"CASE WHEN \"bad_{c}\" THEN '{c}' END" for c in schemas.EVENT_COLUMNS
+)
+_ONE_OBJECT = "load_status IN ('bad_value', 'loaded')"
+_COERCED = ", ".join(
+    f'CASE WHEN {_ONE_OBJECT} THEN "{c}" END AS "{c}"' for c in schemas.EVENT_COLUMNS
+)
+
+LOAD_COERCE_TYPES_SQL = f"""
+SELECT path, line, load_status, {_COERCED},
+       CASE WHEN {_ONE_OBJECT}
+            THEN list_filter([{_BAD_LIST}], lambda x: x IS NOT NULL) END AS bad_columns
+FROM {_EV}
+"""
