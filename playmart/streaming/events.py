@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -275,15 +274,19 @@ SESSION_OUT = "user_id int, start_ms long, last_ms long, plays long, deleted boo
 SESSION_STATE = "starts array<long>, lasts array<long>, plays array<long>"
 
 
-def _merge_sessions(intervals: list[tuple[int, int, int]]) -> list[list[int]]:
-    """Merge (start, last play, plays) sessions whose 30-minute coverage overlaps."""
-    merged: list[list[int]] = []
-    for s, last, n in sorted(intervals):
+def _merge_sessions(intervals: list[tuple[int, int, int, bool]]) -> list[list]:
+    """Merge (start, last play, plays, touched) sessions whose 30-minute coverage overlaps.
+
+    A merged session is touched when any of its parts is.
+    """
+    merged: list[list] = []
+    for s, last, n, touched in sorted(intervals):
         if merged and s < merged[-1][1] + SESSION_GAP_MS:
             merged[-1][1] = max(merged[-1][1], last)
             merged[-1][2] += n
+            merged[-1][3] = merged[-1][3] or touched
         else:
-            merged.append([s, last, n])
+            merged.append([s, last, n, touched])
     return merged
 
 
@@ -294,21 +297,20 @@ def _sessionize(
     if state.hasTimedOut:
         state.remove()
         return
-    old: list[tuple[int, int, int]] = []
+    old: list[tuple[int, int, int, bool]] = []
     if state.exists:
         starts, lasts, plays = state.get
-        old = list(zip(starts, lasts, plays))
-    ts = pd.concat([b["ts"] for b in batches]).astype("int64")
-    counts = ts.value_counts()
-    new = [(int(t), int(t), int(c)) for t, c in counts.items()]
-    merged = _merge_sessions(old + new)
-    times = np.sort(counts.index.to_numpy())
-    at = np.searchsorted(times, [m[0] for m in merged])
-    touched = [m for m, i in zip(merged, at) if i < len(times) and times[i] <= m[1]]
+        old = [(s, last, n, False) for s, last, n in zip(starts, lasts, plays)]
+    # Plays arrive in Arrow-sized chunks; each chunk is merged into the sessions
+    # right away, so memory follows the number of sessions, not of plays.
+    merged = _merge_sessions(old)
+    for chunk in batches:
+        counts = chunk["ts"].astype("int64").value_counts()
+        new = [(int(t), int(t), int(c), True) for t, c in counts.items()]
+        merged = _merge_sessions([tuple(m) for m in merged] + new)
     live_starts = {m[0] for m in merged}
-    gone = [o for o in old if o[0] not in live_starts]
-    rows = [(user, s, last, n, False) for s, last, n in touched]
-    rows += [(user, s, last, n, True) for s, last, n in gone]
+    rows = [(user, s, last, n, False) for s, last, n, touched in merged if touched]
+    rows += [(user, s, last, n, True) for s, last, n, _ in old if s not in live_starts]
     state.update((
         [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]
     ))

@@ -98,3 +98,14 @@ def test_running_top_and_sliding_users(spark):
             w[1] += r.page == "NextSong"
     exp = sorted((_wall(s), len(u), n) for s, (u, n) in windows.items())
     assert got == exp
+
+
+def test_sessions_merge_across_small_arrow_chunks(spark):
+    # Two-row Arrow batches make the operator merge each user's plays chunk by chunk.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        test_sessions_merge_across_batches(spark)
+    finally:
+        spark.conf.set(key, old)
