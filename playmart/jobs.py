@@ -521,6 +521,10 @@ def listening_by_hour_and_platform(spark: SparkSession, data_dir: str) -> DataFr
     return listening.listening_by_hour_and_platform(tables.listen_log(spark, data_dir))
 
 
+def session_length_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.session_length_by_tier(tables.listen_log(spark, data_dir))
+
+
 def paid_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.paid_conversion_by_cohort(tables.listen_log(spark, data_dir))
 

@@ -488,6 +488,29 @@ def paid_conversion_by_cohort(events: DataFrame) -> DataFrame:
     )
 
 
+
+def session_length_by_tier(events: DataFrame) -> DataFrame:
+    """How many sessions have each number of plays, by the tier of their first play.
+
+    Sessions are (listener, session id) pairs with at least one play; the
+    first play is the one with the smallest position, then time, then level.
+    Compares engagement between free and paid listening.
+    """
+    p = plays(events).select("userId", "sessionId", "itemInSession", "ts", "level")
+    first = first_per_key(
+        p,
+        ["userId", "sessionId"],
+        asc_nulls_last("itemInSession") + asc_nulls_last("ts") + asc_nulls_last("level"),
+        ["level"],
+    )
+    sizes = p.groupBy("userId", "sessionId").agg(F.count(F.lit(1)).alias("plays"))
+    return (
+        sizes.join(first, ["userId", "sessionId"])
+        .groupBy("level", "plays")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+
+
 # -- reference SQL (DuckDB) over the input table ``listen_log`` --------------
 # ``ts_of(x)`` is the timestamp of epoch milliseconds x, ``day_of(x)`` its date.
 
@@ -737,3 +760,15 @@ SELECT CAST(year({_day('reg')}) AS INTEGER) AS year, CAST(month({_day('reg')}) A
        (count(*) FILTER (WHERE paid))::DOUBLE / count(*) AS paid_share
 FROM u GROUP BY 1, 2
 """
+
+SESSION_LENGTH_BY_TIER_SQL = f"""
+WITH p AS {_PLAYS},
+first AS (SELECT userId, sessionId, level FROM (
+  SELECT userId, sessionId, level, row_number() OVER (PARTITION BY userId, sessionId
+           ORDER BY itemInSession NULLS LAST, ts NULLS LAST, level NULLS LAST) AS rn FROM p)
+  WHERE rn = 1),
+sizes AS (SELECT userId, sessionId, count(*) AS plays FROM p GROUP BY 1, 2)
+SELECT f.level, s.plays, count(*) AS sessions
+FROM sizes s JOIN first f ON s.userId = f.userId AND s.sessionId = f.sessionId
+GROUP BY 1, 2
+"""

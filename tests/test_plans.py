@@ -15,7 +15,7 @@ READ_ONLY = [
     "demographics_by_location", "catalog_match_rate", "unmatched_plays", "dedupe_catalog",
     "canonical_artists", "artist_name_variants", "profile_anomalies", "validate_event_schema",
     "validate_song_schema", "quarantine_summary", "late_arrivals",
-    "listening_by_hour_and_platform", "paid_conversion_by_cohort",
+    "listening_by_hour_and_platform", "paid_conversion_by_cohort", "session_length_by_tier",
 ]
 
 
