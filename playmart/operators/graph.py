@@ -13,43 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str, via: Sequence[str], max_iter: int = 100
-) -> DataFrame:
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the undirected ``links`` (a, b).
+
+    ``component`` is the smallest node reachable.  Each round moves every
+    node's larger neighbours to its smallest one, then does the same among the
+    smaller neighbours, which about halves the length of every chain.  Rounds
+    go on until the links no longer change: each node then points at its
+    component's smallest node.  Links with a null end are ignored.  A node with
+    very many links only ever meets them in joins that Spark can split.
+    """
+
+    def settled(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+        kept = pairs.where(F.col("u") != F.col("v")).distinct().checkpoint()
+        mark = kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        return kept, tuple(mark)
+
+    pairs, mark = settled(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")))
+    before = None
+    while mark != before:
+        before = mark
+        ends = F.array(F.struct(F.col("u").alias("n"), F.col("v").alias("m")), F.struct(F.col("v").alias("n"), F.col("u").alias("m")))
+        both = pairs.select(F.inline(ends))
+        lowest = both.groupBy("n").agg(F.min("m").alias("r")).select("n", F.least("n", "r").alias("r"))
+        larger = both.where(F.col("m") > F.col("n")).join(lowest, "n").select(F.col("m").alias("u"), F.col("r").alias("v"))
+        root = larger.groupBy("u").agg(F.min("v").alias("r"))
+        smaller = larger.join(root, "u").select(F.col("v").alias("u"), F.col("r").alias("v"))
+        pairs, mark = settled(smaller.union(root))
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        pairs.select("v", "v").distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``links`` holds (node, via...) rows: nodes sharing a ``via`` value are
-    connected.  This is min-label propagation over the bipartite node/via
-    graph, so no pairs of nodes are ever generated: each round takes the
-    minimum label per via value and then per node, both aggregated map-side.
-    Returns (node, component).
+    connected.  Each node is linked to the smallest node with the same via
+    value, so no pairs of nodes are generated.  Returns (node, component).
     """
     via = list(via)
-    edges = links.select(node, *via).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("component", F.col(node)).checkpoint(
-        eager=True
+    edges = links.select(node, *via).distinct()
+    first = edges.groupBy(*via).agg(F.min(node).alias("_first"))
+    found = linked_components(edges.join(first, via).select(node, "_first"), node, "_first")
+    return nodes.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("component")
     )
-    for _ in range(max_iter):
-        via_min = (
-            edges.join(labels, node).groupBy(*via).agg(F.min("component").alias("_vmin"))
-        )
-        pushed = edges.join(via_min, via).groupBy(node).agg(F.min("_vmin").alias("_new"))
-        updated = (
-            labels.join(pushed, node, "left")
-            .select(
-                node,
-                F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias(
-                    "component"
-                ),
-                (F.col("_new") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
 
 
 def pagerank(
