@@ -31,6 +31,7 @@ SAMPLE = 64
 #: A k-mer is one number: its hash in the high bits, its position in the low ones.
 _POSITION_BITS = 24
 _POSITION = (1 << _POSITION_BITS) - 1
+_HASH = (1 << (63 - _POSITION_BITS)) - 1
 _DIGITS = 4
 
 
@@ -43,21 +44,23 @@ def _with_position(hashed: Column, position: Column) -> Column:
 
 
 def _numbered(kmers: Column) -> Column:
-    """Hashes each k-mer of a sorted array together with its occurrence number."""
-    first = lambda j: (j == 0) | (_hash(F.get(kmers, j)) != _hash(F.get(kmers, j - 1)))
-    starts = F.filter(F.sequence(F.lit(0), F.size(kmers) - 1), first)
-    renumber = lambda x, nth: _with_position(F.xxhash64(_hash(x), nth), x.bitwiseAND(F.lit(_POSITION)))
+    """Numbers equal k-mers of a sorted array: each but the first gets a hash of its own."""
+    same = lambda x, other: F.coalesce(_hash(x) == _hash(other), F.lit(False))
+    repeated = lambda x, j: same(x, F.get(kmers, j - 1)) | same(x, F.get(kmers, j + 1))
+    renumber = lambda x, nth: F.when(nth == 0, x).otherwise(_with_position(F.xxhash64(_hash(x), nth), x.bitwiseAND(F.lit(_POSITION))))
 
-    def runs(at: Column) -> Column:
-        end = lambda g: F.coalesce(F.get(at, g + 1), F.size(kmers))
-        return F.flatten(F.transform(at, lambda s, g: F.transform(F.slice(kmers, s + 1, end(g) - s), renumber)))
+    def runs(found: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda j: ~same(F.get(found, j), F.get(found, j - 1)))
+        end = lambda at, g: F.coalesce(F.get(at, g + 1), F.size(found))
+        numbered = let(starts, lambda at: F.flatten(F.transform(at, lambda s, g: F.transform(F.slice(found, s + 1, end(at, g) - s), renumber))))
+        return F.when(F.size(found) > 0, numbered).otherwise(found)
 
-    return F.when(F.size(kmers) > 0, let(starts, runs)).otherwise(kmers)
+    return F.concat(F.filter(kmers, lambda x, j: ~repeated(x, j)), let(F.filter(kmers, repeated), runs))
 
 
 def signature(text: Column) -> Column:
     """Array of ``PERMUTATIONS`` whole numbers."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), F.lit(0))
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
 
     def kmers(w: Column) -> Column:
         run = lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(WORDS)])
@@ -65,13 +68,12 @@ def signature(text: Column) -> Column:
 
     def pick(sample: Column) -> Column:
         def value(n: Column) -> Column:
-            ordered = F.sort_array(
-                F.transform(sample, lambda x: _with_position(F.xxhash64(_hash(x), n), x.bitwiseAND(F.lit(_POSITION))))
-            )
-            in_text_order = lambda picked: F.array_sort(
-                F.transform(picked, lambda x: F.struct(x.bitwiseAND(F.lit(_POSITION)).alias("at"), _hash(x).alias("hash")))
-            )["hash"]
-            return F.xxhash64(in_text_order(F.slice(ordered, 1, PICKED))).bitwiseAND(F.lit(16**_DIGITS - 1)).cast("int")
+            # A hash order of its own: all hashes XORed with one random number.
+            ordered = let(_with_position(F.xxhash64(n), F.lit(0)), lambda r: F.sort_array(F.transform(sample, lambda x: x.bitwiseXOR(r))))
+            # Position first, then hash: sorting puts the picked k-mers back in text order.
+            turned = lambda x: F.shiftleft(x.bitwiseAND(F.lit(_POSITION)), 63 - _POSITION_BITS).bitwiseOR(_hash(x).bitwiseAND(F.lit(_HASH)))
+            in_order = F.sort_array(F.transform(F.slice(ordered, 1, PICKED), turned))
+            return F.xxhash64(F.transform(in_order, lambda x: x.bitwiseAND(F.lit(_HASH)))).bitwiseAND(F.lit(16**_DIGITS - 1)).cast("int")
 
         return F.transform(F.sequence(F.lit(1), F.lit(PERMUTATIONS)), value)
 

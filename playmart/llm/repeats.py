@@ -256,11 +256,12 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.mapInArrow(_phrases, "phrase long, id long, row long, at int").write.parquet(folder)
     phrases = docs.sparkSession.read.parquet(folder)
     earliest = F.min(F.struct("id", "row", "at")).alias("earliest")
-    often = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), earliest).where("n > 1")
+    # The key comes back as an aggregate, so the join deals both sides anew and Spark can split a frequent phrase.
+    often = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), earliest, F.min("phrase").alias("key")).where("n > 1").drop("phrase")
     place = F.struct(
         "at", "phrase", "n", ((F.col("row") == F.col("earliest.row")) & (F.col("at") == F.col("earliest.at"))).alias("first")
     )
-    wanted = phrases.join(often, "phrase").groupBy("row").agg(F.collect_set(place).alias("places"))
+    wanted = phrases.join(often, F.col("phrase") == F.col("key")).groupBy("row").agg(F.collect_set(place).alias("places"))
     suffixes = texts.join(wanted, "row").select("id", "row", "text", "places").mapInArrow(_suffixes, "phrase long, part int, id long, row long, at int, before binary, after binary")
     dealt = suffixes.repartition("phrase", "part").sortWithinPartitions("phrase", "part", "after", "id", "row", "at")
     found = dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long")
