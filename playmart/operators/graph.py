@@ -35,10 +35,11 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
         before = mark
         ends = F.array(F.struct(F.col("u").alias("n"), F.col("v").alias("m")), F.struct(F.col("v").alias("n"), F.col("u").alias("m")))
         both = pairs.select(F.inline(ends))
-        lowest = both.groupBy("n").agg(F.min("m").alias("r")).select("n", F.least("n", "r").alias("r"))
-        larger = both.where(F.col("m") > F.col("n")).join(lowest, "n").select(F.col("m").alias("u"), F.col("r").alias("v"))
-        root = larger.groupBy("u").agg(F.min("v").alias("r"))
-        smaller = larger.join(root, "u").select(F.col("v").alias("u"), F.col("r").alias("v"))
+        # Keys come back as aggregates ("k"): each join then deals both sides anew, and Spark can split a node with many links.
+        lowest = both.groupBy("n").agg(F.min("n").alias("k"), F.min("m").alias("r")).select("k", F.least("k", "r").alias("r"))
+        larger = both.where("m > n").join(lowest, F.col("n") == F.col("k")).select(F.col("m").alias("u"), F.col("r").alias("v"))
+        root = larger.groupBy("u").agg(F.min("u").alias("k"), F.min("v").alias("r")).select("k", "r")
+        smaller = larger.join(root, F.col("u") == F.col("k")).select(F.col("v").alias("u"), F.col("r").alias("v"))
         pairs, mark = settled(smaller.union(root))
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         pairs.select("v", "v").distinct()
