@@ -45,6 +45,8 @@ PRICED_LENGTHS = 256
 BEST_FIT_SHARES = (0.1, 0.3, 0.6, 0.8)
 #: Words remembered by each worker; when full, it starts anew.
 REMEMBERED = 800_000
+_TEXTS_AT_ONCE = 500
+_BEYOND_LATIN = regex.compile("[^\\x00-\\xff]").search
 _NUMBERED_APART = 64
 
 
@@ -90,34 +92,33 @@ class WordTokenizer:
                 out += self._encode(some)
         return out
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        if len(self.words) > REMEMBERED // 2:
-            self.words.clear()
+    def _learn(self, words: set[str]) -> None:
         if len(self.parts) > REMEMBERED:
             self.parts.clear()
         # Latin words are cut by the file's own pattern: "word" and "Word," share a part.
-        cut = {w: self.pattern.findall(w.lower()) if w < "Ā" and max(w) < "Ā" else [w] for w in words}
-        new = list(dict.fromkeys(p for parts in cut.values() for p in parts if p not in self.parts))
-        self.parts.update(zip(new, self._encode_parts(new)))
-        learned = {"": b""} | {w: b"".join([self.parts[p] for p in parts]) for w, parts in cut.items()}
-        self.words |= learned
-        return learned
+        find = self.pattern.findall
+        cut = {w: [w] if _BEYOND_LATIN(w) else find(w.lower()) for w in words}
+        new = list({p for parts in cut.values() for p in parts}.difference(self.parts))
+        known = self.parts
+        known.update(zip(new, self._encode_parts(new)))
+        self.words.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items())
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
         out = []
-        for text in texts:
-            if self.pattern is None or any(s in text for s in self.special):
-                out += self._encode([text])
-                continue
-            words = text.replace("\n", " ").split(" ")
-            try:
-                out.append(b"".join([self.words[w] for w in words]))
-            except KeyError:
-                known = {w: self.words[w] for w in set(words) if w in self.words}
-                known[""] = b""
-                known |= self._learn([w for w in set(words) if w not in known])
-                out.append(b"".join([known[w] for w in words]))
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[at : at + _TEXTS_AT_ONCE]
+            whole = [self.pattern is None or any(s in t for s in self.special) for t in some]
+            split = [[] if w else t.replace("\n", " ").split(" ") for t, w in zip(some, whole)]
+            words = set().union(*split)
+            new = words.difference(self.words)
+            if len(self.words) + len(new) > REMEMBERED:
+                self.words.clear()
+                new = words
+            if new:
+                self._learn(new)
+            ids = self.words.__getitem__
+            out += [self._encode([t])[0] if w else b"".join(map(ids, own)) for t, w, own in zip(some, whole, split)]
         return out
 
 
