@@ -122,5 +122,5 @@ def pagerank(
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank did not converge to {tol} in {max_iter} rounds")

@@ -9,44 +9,28 @@ from pyspark.sql import functions as F
 
 from playmart.session import run_dir
 
-_POS_BITS = 33  # monotonically_increasing_id() = (partition index << 33) + row position
-
 
 def with_dense_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start .. start + N - 1``, each once.
 
     The rows are first written as Parquet below the shared checkpoint folder.
-    Reading them back gives partitions (file splits) that are the same in
-    every job, so a recomputed task (for example after a lost executor)
-    numbers its rows exactly as before.  Each row's id is its partition's
-    offset plus its position in the partition; the per-partition counts come
-    from a scan that reads no column data, and the offsets table has one row
-    per partition, small enough to broadcast at any data size.  Nothing runs
-    in a single task over the rows themselves.
+    A row's id is its file's offset plus its position in the file, both of which
+    stay the same however Spark splits the files or recomputes tasks.  The
+    offsets come from one count per file; nothing runs in a single task over the
+    rows themselves.
     """
     spark = df.sparkSession
     folder = run_dir(spark, "dense-ids")
     df.write.parquet(folder)
     stable = spark.read.parquet(folder)
-    counts = (
-        stable.select(F.spark_partition_id().alias("_pid"))
-        .groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
-    tagged = stable.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS)
+    counts = stable.groupBy(F.col("_metadata.file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    placed = stable.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(id_col, F.lit(start).cast("long") + F.col("_off") + pos)
-        .drop("_pid", "_mid", "_off")
+        placed.join(offsets, "_file")
+        .withColumn(id_col, F.lit(start).cast("long") + F.col("_off") + F.col("_at"))
+        .drop("_file", "_at", "_off")
     )
 
 

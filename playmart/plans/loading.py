@@ -113,7 +113,9 @@ def run_etl(wh: Warehouse, lines: DataFrame, paths_table: DataFrame, docs: DataF
     }
     for name, df in out.items():
         df.write.mode("overwrite").parquet(f"{wh.location}/reports/{name}")
-    return EtlRun(wh.row_counts(), staged.where(F.col("song_id").isNull()), out)
+    left_out = f"{wh.location}/reports/songs_without_id"
+    staged.where(F.col("song_id").isNull()).write.mode("overwrite").parquet(left_out)
+    return EtlRun(wh.row_counts(), wh.spark.read.parquet(left_out), out)
 
 
 # -- load-side checks --------------------------------------------------------

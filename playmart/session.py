@@ -24,14 +24,22 @@ def shared_dir(spark: SparkSession) -> str:
         CHECKPOINT_KEY, None
     )
     if not folder:
-        # No shared folder configured: a local run.  The folder is registered as
-        # the context's checkpoint directory, where later calls find it.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        # A local run.  The folder is registered as the context's checkpoint
+        # directory, where later calls find it.
         folder = tempfile.mkdtemp(prefix="playmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder, unique to one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

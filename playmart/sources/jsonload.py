@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.operators.parallel import spread
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 BLANK, NOT_ONE_OBJECT, BAD_VALUE, LOADED = "blank", "not_one_object", "bad_value", "loaded"
@@ -40,6 +39,14 @@ class LoadError(RuntimeError):
     """A strict load met an item that cannot load, or the path list is unusable."""
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: Without an exponent, the text itself shows that a number is whole.
+_WHOLE_OR_EXPONENT = r"^\s*[+-]?([0-9]+([.]0*)?|([0-9]+([.][0-9]*)?|[.][0-9]+)[eE][+-]?[0-9]+)\s*$"
+#: Where the parser puts text that is not valid JSON.
+_INVALID, _ANY_KEY = "_invalid", "_any"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _INVALID, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def top_level_key(path: str) -> str | None:
     """The key of a JSON path naming one top-level key (``$['k']`` or ``$.k``), else None."""
     m = _TOP_KEY.match(path.strip())
@@ -53,18 +60,18 @@ def is_blank(text: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """Exactly one JSON object, ignoring surrounding white space."""
+    """Text around exactly one JSON object; whether the object is valid shows when it is parsed."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
     n = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
     return t.startswith("{") & t.endswith("}") & F.coalesce(n == 1, F.lit(False))
 
 
 def _numeric(raw: Column, dtype: T.DataType) -> Column | None:
-    """The cast a raw value goes through before its range and fraction checks."""
+    """The cast a raw value goes through before its range and fraction checks; null unless the text is a plain number."""
     if dtype in _INT_RANGE:
-        return raw.try_cast("decimal(38,9)")
+        return F.when(raw.rlike(_WHOLE_OR_EXPONENT), raw.try_cast("decimal(38,18)"))
     if isinstance(dtype, T.DoubleType):
-        return raw.try_cast("double")
+        return F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
     return None
 
 
@@ -91,8 +98,8 @@ def _parsed_struct(text: Column, paths: list[str]) -> Column | None:
     """One struct of raw values when every path names a distinct top-level key."""
     keys = [top_level_key(p) for p in paths]
     if all(k is not None for k in keys) and len(set(keys)) == len(keys):
-        schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
-        return F.from_json(text, schema)
+        schema = T.StructType([T.StructField(k, T.StringType(), True) for k in [*keys, _INVALID]])
+        return F.from_json(text, schema, _STRICT)
     return None
 
 
@@ -118,7 +125,6 @@ def parse_items(
         raise LoadError(
             f"path list has {len(paths)} entries, {spec.name} has {len(spec.columns)} columns"
         )
-    items = spread(items)
     text = F.col(text_col)
     fields = spec.schema.fields
     raw_names = [f"_r{i}" for i in range(len(fields))]
@@ -127,15 +133,16 @@ def parse_items(
         stage0 = items.select(
             *id_cols,
             is_blank(text).alias("_blank"),
-            is_one_object(text).alias("_one"),
+            is_one_object(text).alias("_around"),
             parsed.alias("_j"),
-        )
+        ).withColumn("_one", F.col("_around") & F.col(f"_j.{_INVALID}").isNull())
         raws = [F.col("_j").getField(top_level_key(p)) for p in paths]
     else:
         stage0 = items.select(
-            *id_cols, is_blank(text).alias("_blank"), is_one_object(text).alias("_one"),
+            *id_cols, is_blank(text).alias("_blank"), is_one_object(text).alias("_around"),
+            F.from_json(text, f"{_ANY_KEY} string, {_INVALID} string", _STRICT).alias("_j"),
             *[F.get_json_object(text, p).alias(f"_g{i}") for i, p in enumerate(paths)],
-        )
+        ).withColumn("_one", F.col("_around") & F.col(f"_j.{_INVALID}").isNull())
         raws = [F.col(f"_g{i}") for i in range(len(paths))]
     stage1 = stage0.select(
         *id_cols, "_blank", "_one", *[r.alias(n) for r, n in zip(raws, raw_names)]

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +25,7 @@ from playmart.functions import timeparts as tp
 from playmart.operators import star
 from playmart.operators.keys import first_per_key
 from playmart.schemas import EVENT_COLUMNS, STAGING_EVENTS
+from playmart.session import path_exists
 from playmart.sources import jsonload as jl
 
 LATENESS = "3 days"
@@ -199,16 +199,14 @@ def dedupe_events(events: DataFrame, folder: str) -> Callable[[SparkSession], Da
         firsts = batch.select(*EVENT_COLUMNS).dropDuplicates().withColumn(
             "day", tp.ms_to_date("ts")
         )
-        try:
-            earlier = (
-                spark.read.parquet(rows_path)
-                .where(F.col("batch_id") < batch_id)
-                .join(firsts.select("day").distinct(), "day", "left_semi")
-            )
+        new = firsts
+        if path_exists(spark, rows_path):
+            # The batch's few days as literals: only their partitions are read.
+            days = [r["day"] for r in firsts.select("day").distinct().collect()]
+            stored = spark.read.schema(firsts.schema.add("batch_id", "long")).parquet(rows_path)
+            earlier = stored.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
             cond = [firsts[c].eqNullSafe(earlier[c]) for c in EVENT_COLUMNS + ["day"]]
             new = firsts.join(earlier, cond, "left_anti")
-        except AnalysisException:
-            new = firsts  # nothing emitted yet
         (
             new.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
@@ -232,11 +230,10 @@ def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str):
     ledger_path, facts_path = f"{folder}/ledger", f"{folder}/facts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
+        first = 0
+        if path_exists(spark, ledger_path):
             ledger = spark.read.schema("n long, batch_id long").parquet(ledger_path)
             first = ledger.where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
-        except AnalysisException:
-            first = 0  # no ledger yet: nothing was committed before this batch
         facts = star.songplays(batch, catalog, int(first))
         target = f"{facts_path}/batch_id={batch_id}"
         facts.write.mode("overwrite").parquet(target)
