@@ -44,8 +44,8 @@ PRICED_LENGTHS = 256
 #: Shares of the tokens that rounding may leave to best fit; the one that needs the fewest sequences is taken.
 BEST_FIT_SHARES = (0.1, 0.3, 0.6, 0.8)
 #: Words remembered by each worker; when full, it starts anew.
-REMEMBERED = 800_000
-_TEXTS_AT_ONCE = 500
+REMEMBERED = 600_000
+_TEXTS_AT_ONCE = 250
 _BEYOND_LATIN = regex.compile("[^\\x00-\\xff]").search
 _NUMBERED_APART = 64
 
@@ -72,7 +72,6 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -92,16 +91,11 @@ class WordTokenizer:
                 out += self._encode(some)
         return out
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        # Latin words are cut by the file's own pattern: "word" and "Word," share a part.
-        find = self.pattern.findall
-        cut = {w: [w] if _BEYOND_LATIN(w) else find(w.lower()) for w in words}
-        new = list({p for parts in cut.values() for p in parts}.difference(self.parts))
-        known = self.parts
-        known.update(zip(new, self._encode_parts(new)))
-        self.words.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items())
+    def _parts(self, text: str) -> list[str]:
+        """The words of a text, cut by the file's own pattern; a run with letters beyond Latin-1 stays whole."""
+        if not _BEYOND_LATIN(text):
+            return self.pattern.findall(text.lower())
+        return [p for w in text.replace("\n", " ").split(" ") if w for p in ([w] if _BEYOND_LATIN(w) else self.pattern.findall(w.lower()))]
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
@@ -109,16 +103,16 @@ class WordTokenizer:
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             some = texts[at : at + _TEXTS_AT_ONCE]
             whole = [self.pattern is None or any(s in t for s in self.special) for t in some]
-            split = [[] if w else t.replace("\n", " ").split(" ") for t, w in zip(some, whole)]
-            words = set().union(*split)
-            new = words.difference(self.words)
+            cut = [[] if w else self._parts(t) for t, w in zip(some, whole)]
+            parts = set().union(*cut)
+            new = parts.difference(self.words)
             if len(self.words) + len(new) > REMEMBERED:
                 self.words.clear()
-                new = words
-            if new:
-                self._learn(new)
+                new = parts
+            new = list(new)
+            self.words.update(zip(new, self._encode_parts(new)))
             ids = self.words.__getitem__
-            out += [self._encode([t])[0] if w else b"".join(map(ids, own)) for t, w, own in zip(some, whole, split)]
+            out += [self._encode([t])[0] if w else b"".join(map(ids, own)) for t, w, own in zip(some, whole, cut)]
         return out
 
 

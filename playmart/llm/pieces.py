@@ -35,7 +35,7 @@ SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NEVER = float("inf")
 #: Parts remembered by each worker; when full, it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 
 
 class PieceTransducer:
