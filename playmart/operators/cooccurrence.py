@@ -35,7 +35,6 @@ _PAIR_SCHEMA = T.StructType(
 def _block_products(item_block: int, member_block: int):
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 left = np.zeros((item_block, member_block), dtype=np.float32)
                 left[np.asarray(row.li, dtype=np.int64), np.asarray(row.lm, dtype=np.int64)] = 1.0
@@ -47,17 +46,13 @@ def _block_products(item_block: int, member_block: int):
                     keep = i < j
                     i, j = i[keep], j[keep]
                 if len(i):
-                    out.append(
-                        pd.DataFrame(
-                            {
-                                "i": i.astype(np.int64) + row.lb * item_block,
-                                "j": j.astype(np.int64) + row.rb * item_block,
-                                "shared": prod[i, j].round().astype(np.int64),
-                            }
-                        )
+                    yield pd.DataFrame(
+                        {
+                            "i": i.astype(np.int64) + row.lb * item_block,
+                            "j": j.astype(np.int64) + row.rb * item_block,
+                            "shared": prod[i, j].round().astype(np.int64),
+                        }
                     )
-            if out:
-                yield pd.concat(out, ignore_index=True)
 
     return multiply
 

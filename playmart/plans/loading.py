@@ -201,10 +201,12 @@ def reconcile_source(
     """Stored tables against rows derived again from the raw files, ids ignored.
 
     Both sides are multisets: ``missing_rows`` counts derived rows absent from
-    the store, ``extra_rows`` stored rows absent from the derivation.
+    the store, ``extra_rows`` stored rows absent from the derivation.  The raw
+    files are parsed once, and each table is compared in one aggregation that
+    nets the copies of every distinct row.
     """
-    events = jl.parse_event_lines(lines, jl.event_paths(paths_table)).valid
-    songs_in = jl.parse_song_files(docs).valid
+    events = _materialize(wh, jl.parse_event_lines(lines, jl.event_paths(paths_table)), "reconcile-events").valid
+    songs_in = _materialize(wh, jl.parse_song_files(docs), "reconcile-songs").valid
     events = events.select(*schemas.EVENT_COLUMNS)
     songs_in = songs_in.select(*schemas.SONG_COLUMNS)
     view = StarView(events, songs_in)
@@ -220,19 +222,18 @@ def reconcile_source(
     parts = []
     for name, exp in expected.items():
         stored = wh.table(name).select(*exp.columns)
-        for kind, diff in (("missing", exp.exceptAll(stored)), ("extra", stored.exceptAll(exp))):
-            parts.append(
-                diff.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n"
-                )
+        both = exp.withColumn("_n", F.lit(1)).unionByName(stored.withColumn("_n", F.lit(-1)))
+        net = both.groupBy(*exp.columns).agg(F.sum("_n").alias("_n"))
+        count = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("long")
+        parts.append(
+            net.agg(count(F.col("_n")).alias("missing_rows"), count(-F.col("_n")).alias("extra_rows")).select(
+                F.lit(name).alias("table_name"), "missing_rows", "extra_rows"
             )
-    long = parts[0]
+        )
+    out = parts[0]
     for p in parts[1:]:
-        long = long.unionByName(p)
-    return long.groupBy("table_name").agg(
-        F.sum(F.when(F.col("kind") == "missing", F.col("n"))).cast("long").alias("missing_rows"),
-        F.sum(F.when(F.col("kind") == "extra", F.col("n"))).cast("long").alias("extra_rows"),
-    )
+        out = out.unionByName(p)
+    return out
 
 
 # -- reference SQL (DuckDB) over ``log_lines`` and ``song_docs`` ------------------

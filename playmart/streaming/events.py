@@ -84,17 +84,41 @@ def landing_line_stream(spark: SparkSession, prefix: str, max_files: int = 100)
 # -- sinks ------------------------------------------------------------------------
 
 class Changelog:
-    """Per-micro-batch output folders; the final result is each key's latest row."""
+    """Per-micro-batch output folders; the final result is each key's latest row.
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+    Every ``merge_every`` batches the latest rows so far are written as one
+    merged table.  Reading takes the newest merged table and the batches after
+    it, so its cost follows the number of keys, not the age of the stream.
+    """
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+    def __init__(self, folder: str, key: Sequence[str], values: Sequence[str], merge_every: int = 50):
+        self.folder, self.key, self.values = folder.rstrip("/"), list(key), list(values)
+        self.merge_every = merge_every
 
-    def latest(self, spark: SparkSession, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-        log = spark.read.parquet(self.folder)
-        return first_per_key(log, list(key), [-F.col("batch_id")], list(values))
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.folder}/batches/batch_id={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            merged = self._latest(df.sparkSession, batch_id)
+            merged.write.mode("overwrite").parquet(f"{self.folder}/merged/batch_id={batch_id}")
+
+    def _unmerged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest merged rows (of a batch ahead of ``before``) and all later changes."""
+        changes = spark.read.parquet(f"{self.folder}/batches")
+        if not path_exists(spark, f"{self.folder}/merged"):
+            return changes
+        merged = spark.read.parquet(f"{self.folder}/merged")
+        if before is not None:
+            merged = merged.where(F.col("batch_id") < before)
+        last = merged.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return changes
+        return changes.where(F.col("batch_id") > last).unionByName(merged.where(F.col("batch_id") == last))
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return first_per_key(self._unmerged(spark, before), self.key, [-F.col("batch_id")], self.values)
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        return self._latest(spark)
 
 
 def run_until_caught_up(
@@ -123,9 +147,9 @@ def plays_per_minute(events: DataFrame, folder: str) -> Callable[[SparkSession],
         .agg(F.count(F.lit(1)).alias("events"), F.sum(play.cast("long")).alias("plays"))
         .select(instant_to_wall(F.col("window.start")).alias("window_start"), "events", "plays")
     )
-    log = Changelog(f"{folder}/changelog")
+    log = Changelog(f"{folder}/changelog", ["window_start"], ["events", "plays"])
     run_until_caught_up(counts, "update", log.write, f"{folder}/checkpoint")
-    return lambda spark: log.latest(spark, ["window_start"], ["events", "plays"])
+    return log.latest
 
 
 def active_users_sliding(events: DataFrame, folder: str) -> Callable[[SparkSession], DataFrame]:
@@ -143,11 +167,11 @@ def active_users_sliding(events: DataFrame, folder: str) -> Callable[[SparkSessi
         .agg(F.sum((F.col("page") == "NextSong").cast("long")).alias("plays"))
         .select(instant_to_wall(F.col("window.start")).alias("window_start"), "userId", "plays")
     )
-    log = Changelog(f"{folder}/changelog")
+    log = Changelog(f"{folder}/changelog", ["window_start", "userId"], ["plays"])
     run_until_caught_up(per_user, "update", log.write, f"{folder}/checkpoint")
 
     def final(spark: SparkSession) -> DataFrame:
-        latest = log.latest(spark, ["window_start", "userId"], ["plays"])
+        latest = log.latest(spark)
         return latest.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("active_users"), F.sum("plays").cast("long").alias("plays")
         )
@@ -162,11 +186,11 @@ def running_top_songs(events: DataFrame, folder: str, k: int = 10):
         .groupBy("song", "artist")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    log = Changelog(f"{folder}/changelog")
+    log = Changelog(f"{folder}/changelog", ["song", "artist"], ["plays"])
     run_until_caught_up(counts, "update", log.write, f"{folder}/checkpoint")
 
     def final(spark: SparkSession) -> DataFrame:
-        latest = log.latest(spark, ["song", "artist"], ["plays"])
+        latest = log.latest(spark)
         order = [F.col("plays").desc(), F.col("song").asc_nulls_last(), F.col("artist").asc_nulls_last()]
         top = latest.orderBy(*order).limit(k)
         return top.select(
@@ -250,19 +274,17 @@ def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str):
 
 def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str):
     """Parse and validate landing lines per micro-batch: staging rows and a quarantine."""
-    staging = Changelog(f"{folder}/staging")
-    quarantine = Changelog(f"{folder}/quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = jl.parse_event_lines(batch, paths)
         rows = parsed.rows.checkpoint(eager=True)
         parsed = jl.Parsed(rows, parsed.spec, parsed.id_cols)
-        staging.write(parsed.valid, batch_id)
-        quarantine.write(parsed.quarantine, batch_id)
+        for kind, found in (("staging", parsed.valid), ("quarantine", parsed.quarantine)):
+            found.write.mode("overwrite").parquet(f"{folder}/{kind}/batch_id={batch_id}")
 
     run_until_caught_up(lines, "append", on_batch, f"{folder}/checkpoint")
     cols = EVENT_COLUMNS + ["path", "line"]
-    return lambda spark: spark.read.parquet(staging.folder).select(*cols)
+    return lambda spark: spark.read.parquet(f"{folder}/staging").select(*cols)
 
 
 # -- listening sessions (custom stateful operator) -----------------------------------
@@ -308,11 +330,14 @@ def _sessionize(
     live_starts = {m[0] for m in merged}
     rows = [(user, s, last, n, False) for s, last, n, touched in merged if touched]
     rows += [(user, s, last, n, True) for s, last, n, _ in old if s not in live_starts]
-    state.update((
-        [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]
-    ))
-    ends = max(m[1] for m in merged) + SESSION_GAP_MS
-    state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs() + 1))
+    # No play behind the watermark arrives any more, so sessions that ended there are final.
+    watermark = state.getCurrentWatermarkMs()
+    open_ = [m for m in merged if m[1] + SESSION_GAP_MS > watermark]
+    if open_:
+        state.update(tuple([m[i] for m in open_] for i in range(3)))
+        state.setTimeoutTimestamp(max(m[1] for m in open_) + SESSION_GAP_MS)
+    elif state.exists:
+        state.remove()
     yield pd.DataFrame(rows, columns=["user_id", "start_ms", "last_ms", "plays", "deleted"])
 
 
@@ -322,8 +347,8 @@ def session_windows(events: DataFrame, folder: str):
     Spark's session windows cannot run in update mode, so sessions are kept
     by a grouped stateful operator: it merges each listener's new plays into
     the open sessions, emits every changed session, and emits a retraction
-    for a session absorbed into an earlier-starting one.  State is dropped
-    once the watermark passes a listener's last session end.
+    for a session absorbed into an earlier-starting one.  A session leaves the
+    state once the watermark passes its end.
     """
     plays = (
         events.where(star.is_play())
@@ -334,11 +359,11 @@ def session_windows(events: DataFrame, folder: str):
     out = plays.groupBy("userId").applyInPandasWithState(
         _sessionize, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
-    log = Changelog(f"{folder}/changelog")
+    log = Changelog(f"{folder}/changelog", ["user_id", "start_ms"], ["last_ms", "plays", "deleted"])
     run_until_caught_up(out, "update", log.write, f"{folder}/checkpoint")
 
     def final(spark: SparkSession) -> DataFrame:
-        latest = log.latest(spark, ["user_id", "start_ms"], ["last_ms", "plays", "deleted"])
+        latest = log.latest(spark)
         return latest.where(~F.col("deleted")).select(
             "user_id",
             tp.ms_to_ts("start_ms").alias("session_start"),
