@@ -40,6 +40,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+#: Layout flags such as ``has-sidebar`` say what a page has, not what the element is.
+_LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*", re.I)
 
 #: Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -86,7 +88,7 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
     for found in _ATTRIBUTE.finditer(attributes):
         key, value = found[1].lower(), found[2] or found[3] or found[4] or ""
         if key in ("class", "id", "data-role", "data-component"):
-            if not _FURNITURE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(value)):
+            if not _FURNITURE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(_LAYOUT_FLAG.sub("", value))):
                 return True
         elif key == "role" and value.strip().lower() in _FURNITURE_ROLES:
             return True

@@ -112,3 +112,9 @@ def test_other_piece_models_are_refused(tmp_path):
     (tmp_path / "m").write_bytes(b"")
     with pytest.raises(ValueError):
         pieces.PieceTransducer(str(tmp_path / "m"))
+
+
+def test_layout_flags_do_not_hide_the_article():
+    body = "".join(f"<p>Sentence number {i} of a made-up article with some words.</p>" for i in range(6))
+    page = f'<div class="page has-sidebar no-comments"><div class="text">{body}</div><div class="sidebar">Links</div><div class="comments"><p>Nice!</p></div></div>'
+    assert maintext.main_text(page) == "\n".join(f"Sentence number {i} of a made-up article with some words." for i in range(6))
