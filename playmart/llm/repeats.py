@@ -9,13 +9,16 @@ Phrases that occur once end there.  The other suffixes are sorted by the text
 that follows.  Each is compared with the nearest suffixes of earlier documents
 (by id) on both sides and with the earliest document that has the phrase, and
 the match is extended word by word to the left and right, as far as the next
-selected position can be.  Matches that touch are joined; joined passages of at least
-``MIN_WORDS`` words are reported.  A word passage is thus never reported for the
-first document that has it, and removing reported passages keeps one copy.
+selected position can be.  Neighbours share the most text after the phrase, not
+before it, so where words stay unmatched, each run of ``MIN_WORDS`` words around
+the phrase is also looked up among the phrase's earlier documents.  Matches of at
+least ``MIN_WORDS`` words count, and those that touch are joined.  A passage is
+thus never reported for the first document that has it, and removing reported
+passages keeps one copy.
 
-A phrase with more than ``GROUP`` occurrences is split into groups of about that
-size.  Each group also gets the earliest document, so the phrase's common
-passage is found in all of them.
+A phrase with more than ``GROUP`` occurrences would be one task's work.  Its
+surroundings are compared as whole runs of ``MIN_WORDS`` words instead, in groups
+of about ``GROUP``; each group's earliest document then meets those of the others.
 
 Defined results: words are separated by ASCII white space.  Null, empty and
 short texts have no passages.  Passages that only repeat within one document are
@@ -26,6 +29,7 @@ id come before all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -81,15 +85,21 @@ def word_hashes(text: str | None) -> np.ndarray:
     return _mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
 
 
-def selected_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes) of the phrases that are smallest in some window."""
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash for every run of ``length`` words."""
+    n = len(words) - length + 1
+    runs = np.zeros(n, np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(_MULTIPLIER) + words[i : i + n]
+    return _mixed(runs)
+
+
+def _smallest_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(position of the smallest phrase of every window, hashes of all phrases)."""
     n = len(words) - PHRASE + 1
     if n < WINDOW:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    phrases = np.zeros(n, np.uint64)
-    for i in range(PHRASE):
-        phrases = phrases * np.uint64(_MULTIPLIER) + words[i : i + n]
-    phrases = _mixed(phrases)
+    phrases = _run_hashes(words, PHRASE)
     # Position in the low bits: the smallest number of a window also says where it is.
     low = np.uint64((1 << _POSITION_BITS) - 1)
     placed = np.full(-(-n // WINDOW) * WINDOW, ~np.uint64(0))
@@ -98,7 +108,13 @@ def selected_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     smallest = np.minimum(back[: n - WINDOW + 1], ahead[WINDOW - 1 : n])
-    at = np.unique(smallest & low).astype(np.int64)
+    return (smallest & low).astype(np.int64), phrases
+
+
+def selected_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, hashes) of the phrases that are smallest in some window."""
+    smallest, phrases = _smallest_phrases(words)
+    at = np.unique(smallest)
     return at, phrases[at]
 
 
@@ -118,19 +134,31 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each selected place of a text, the words around it: as far as the next selected place can be."""
+def _suffixes(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each selected place of a text, the words around it: as far as the next selected place can be.
+
+    For a place whose phrase occurs more than ``limit`` times, the runs of words that selected it, as
+    rows without words: their ``phrase`` is the run's hash, their ``part`` negative.
+    """
     for batch in batches:
         out = []
         for id_, row, text, places in zip(*[c.to_pylist() for c in batch.columns]):
-            codes = word_hashes(text).view(np.uint8).reshape(-1, 8)[:, :_CODE].tobytes()
+            words = word_hashes(text)
+            codes = words.view(np.uint8).reshape(-1, 8)[:, :_CODE].tobytes()
+            groups = {}
             for place in places:
                 here = place["at"]
-                left = codes[_CODE * max(0, here - WINDOW) : _CODE * here]
-                right = codes[_CODE * (here + PHRASE) : _CODE * (here + PHRASE + WINDOW)]
-                groups = -(-place["n"] // GROUP)
-                for group in range(groups) if place["first"] else [row % groups]:
-                    out.append((place["phrase"], group, id_, row, here, left, right))
+                if place["n"] > limit:
+                    groups[here] = -(-place["n"] // limit)
+                else:
+                    left = codes[_CODE * max(0, here - WINDOW) : _CODE * here]
+                    right = codes[_CODE * (here + PHRASE) : _CODE * (here + PHRASE + WINDOW)]
+                    out.append((place["phrase"], 0, id_, row, here, left, right))
+            if groups:
+                selects, runs = _smallest_phrases(words)[0], _run_hashes(words, MIN_WORDS).view(np.int64)
+                starts = np.flatnonzero(np.isin(selects, list(groups)))
+                for start, at, run in zip(starts.tolist(), selects[starts].tolist(), runs[starts].tolist()):
+                    out.append((run, -1 - row % groups[at], id_, row, start, None, None))
             if len(out) > 20_000:
                 yield _suffix_batch(out)
                 out = []
@@ -175,12 +203,16 @@ def _common_end(a: bytes, b: bytes) -> int:
     return low
 
 
+def _order(id_: int | None, row: int) -> tuple:
+    return id_ is not None, id_ or 0, row
+
+
 def _matches(group: list[tuple]) -> Iterator[tuple]:
-    """(id, row, start, end, id of the earlier document) for suffixes sorted by the text after them.
+    """(id, row, start, end, id of the earlier document, None) for suffixes sorted by the text after them.
 
     A suffix is (id, row, place, words before, words after).
     """
-    order = [(s[0] is not None, s[0] or 0, s[1]) for s in group]
+    order = [_order(s[0], s[1]) for s in group]
     partners: list[set[int]] = [set() for _ in group]
     first = min(range(len(group)), key=order.__getitem__)
     for way in (range(len(group)), range(len(group) - 1, -1, -1)):
@@ -191,32 +223,71 @@ def _matches(group: list[tuple]) -> Iterator[tuple]:
             if smaller:
                 partners[i].add(smaller[-1])
             smaller.append(i)
+    open_ = set()
     for i, (id_, row, at, before, after) in enumerate(group):
-        if order[first] < order[i]:
+        words = (len(before) + len(after)) // _CODE
+        if order[first] < order[i] and words >= MIN_WORDS - PHRASE:
             partners[i].add(first)
+            open_.add(i)
         for j in partners[i]:
-            yield id_, row, at - _common_end(before, group[j][3]), at + PHRASE + _common(after, group[j][4]), group[j][0]
-
-
-_MATCH = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64())])
+            left, right = _common_end(before, group[j][3]), _common(after, group[j][4])
+            if left + right >= MIN_WORDS - PHRASE:
+                yield id_, row, at - left, at + PHRASE + right, group[j][0], None
+            if left + right == words:
+                open_.discard(i)
+    if open_ and len(group) > 2:
+        yield from _matching_runs(group, order, open_)
+
+
+def _matching_runs(group: list[tuple], order: list[tuple], open_: set[int]) -> Iterator[tuple]:
+    """Matches of ``MIN_WORDS`` words around the phrase, for the suffixes in ``open_``, with the earliest document that has them."""
+    others = _CODE * (MIN_WORDS - PHRASE)
+    seen: dict[tuple[int, bytes], int] = {}
+    for i in sorted(range(len(group)), key=order.__getitem__):
+        id_, row, at, before, after = group[i]
+        around = before + after
+        for start in range(0, min(len(before), len(around) - others) + 1, _CODE):
+            ahead = len(before) - start
+            if ahead <= others:
+                j = seen.setdefault((ahead, around[start : start + others]), i)
+                if i in open_ and order[j] < order[i]:
+                    begin = at - ahead // _CODE
+                    yield id_, row, begin, begin + MIN_WORDS, group[j][0], None
+
+
+def _equal_runs(run: int, group: list[tuple]) -> Iterator[tuple]:
+    """Matches of equal runs with the group's earliest document, whose own row carries the run's hash."""
+    first = min(group, key=lambda s: _order(s[0], s[1]))
+    yield first[0], first[1], first[2], first[2] + MIN_WORDS, None, run
+    for id_, row, start, _, _ in group:
+        if row != first[1]:
+            yield id_, row, start, start + MIN_WORDS, first[0], None
+
+
+_MATCH = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64()), ("run", pa.int64())])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Goes through sorted suffixes and matches those of one phrase and part."""
     key, group, out = None, [], []
+
+    def close() -> None:
+        if group and key[1] < 0:
+            out.extend(_equal_runs(key[0], group))
+        elif len(group) > 1:
+            out.extend(_matches(group))
+
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns]
         for phrase, part, *suffix in zip(*columns):
             if key != (phrase, part):
-                if len(group) > 1:
-                    out.extend(_matches(group))
+                close()
                 key, group = (phrase, part), []
+                if len(out) > 20_000:
+                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCH)], schema=_MATCH)
+                    out = []
             group.append(tuple(suffix))
-        if len(out) > 20_000:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCH)], schema=_MATCH)
-            out = []
-    if len(group) > 1:
-        out.extend(_matches(group))
+    close()
     if out:
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCH)], schema=_MATCH)
 
@@ -226,7 +297,7 @@ _PASSAGES = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("words"
 
 @F.pandas_udf(_PASSAGES)
 def _joined(found: pd.Series) -> pd.Series:
-    """Joins matches that overlap or touch and keeps those that are long enough."""
+    """Joins matches that overlap or touch."""
 
     def join(matches) -> list[dict]:
         whole: list[list] = []
@@ -236,7 +307,7 @@ def _joined(found: pd.Series) -> pd.Series:
                 whole[-1][2] = min(whole[-1][2], first)
             else:
                 whole.append([start, end, first])
-        return [{"start": s, "words": e - s, "first_id": f} for s, e, f in whole if e - s >= MIN_WORDS]
+        return [{"start": s, "words": e - s, "first_id": f} for s, e, f in whole]
 
     return pd.Series([join(m) for m in found], dtype="object")
 
@@ -245,7 +316,7 @@ def _row(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, text_col)
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group: int = GROUP) -> DataFrame:
     """Per document with repeated passages: id, row (a hash of id and text) and ``passages``.
 
     A passage has its first word's number ``start``, its number of ``words`` and
@@ -255,16 +326,19 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     folder = run_dir(docs.sparkSession, "phrases")
     texts.mapInArrow(_phrases, "phrase long, id long, row long, at int").write.parquet(folder)
     phrases = docs.sparkSession.read.parquet(folder)
-    earliest = F.min(F.struct("id", "row", "at")).alias("earliest")
     # The key comes back as an aggregate, so the join deals both sides anew and Spark can split a frequent phrase.
-    often = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), earliest, F.min("phrase").alias("key")).where("n > 1").drop("phrase")
-    place = F.struct(
-        "at", "phrase", "n", ((F.col("row") == F.col("earliest.row")) & (F.col("at") == F.col("earliest.at"))).alias("first")
-    )
-    wanted = phrases.join(often, F.col("phrase") == F.col("key")).groupBy("row").agg(F.collect_set(place).alias("places"))
-    suffixes = texts.join(wanted, "row").select("id", "row", "text", "places").mapInArrow(_suffixes, "phrase long, part int, id long, row long, at int, before binary, after binary")
+    often = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("key")).where("n > 1").drop("phrase")
+    wanted = phrases.join(often, F.col("phrase") == F.col("key")).groupBy("row").agg(F.collect_set(F.struct("at", "phrase", "n")).alias("places"))
+    suffixes = texts.join(wanted, "row").select("id", "row", "text", "places").mapInArrow(partial(_suffixes, group), "phrase long, part int, id long, row long, at int, before binary, after binary")
     dealt = suffixes.repartition("phrase", "part").sortWithinPartitions("phrase", "part", "after", "id", "row", "at")
-    found = dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long")
+    folder = run_dir(docs.sparkSession, "matches")
+    dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long, run long").write.parquet(folder)
+    matches = docs.sparkSession.read.parquet(folder)
+    # Frequent runs: the earliest documents of a run's groups meet here.
+    heads = matches.where("run is not null").drop("first_id")
+    firsts = heads.groupBy("run").agg(F.min(F.struct("id", "row")).alias("first"), F.min("run").alias("key")).drop("run")
+    later = heads.join(firsts, F.col("run") == F.col("key")).where(F.col("row") != F.col("first.row"))
+    found = matches.where("run is null").drop("run").union(later.select("id", "row", "start", "end", "first.id"))
     joined = found.groupBy("row", "id").agg(F.collect_set(F.struct("start", "end", "first_id")).alias("found"))
     return joined.select("id", "row", _joined("found").alias("passages")).where(F.size("passages") > 0)
 

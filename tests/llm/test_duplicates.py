@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from playmart.llm import repeats, simhash
@@ -129,8 +130,7 @@ def test_shared_passages_equal_brute_force(spark):
         for p in r["passages"]:
             assert p["first_id"] < r["id"]
             found[r["id"]] |= set(range(p["start"], p["start"] + p["words"]))
-    # Next to a passage a word can agree by chance; nothing that brute force finds is missing.
-    assert all(e <= f and len(f) <= len(e) + 4 for e, f in zip(expected, found))
+    assert found == expected
 
     cleaned = repeats.without_repeats(docs)
     assert cleaned.columns == docs.columns
@@ -150,3 +150,26 @@ def test_very_frequent_phrases_are_split(spark):
     assert sum(common in r["text"] for r in left) == 1
     # Some neighbours of the passage agree with another text's by chance and go with it.
     assert all(8 <= len(r["text"].split()) <= 12 for r in left if common not in r["text"])
+
+
+def _found_words(docs, n, group):
+    found = [set() for _ in range(n)]
+    for r in repeats.shared_passages(docs, group=group).collect():
+        for p in r["passages"]:
+            found[r["id"]] |= set(range(p["start"], p["start"] + p["words"]))
+    return found
+
+
+@pytest.mark.parametrize("group", [repeats.GROUP, 8])
+def test_passages_around_a_common_phrase_equal_brute_force(spark, group):
+    """A phrase in most texts; few texts share the words before it, after it, or on both sides."""
+    rng = random.Random(12)
+    line = _words(rng, 14)
+    sides = [_words(rng, 60).split() for _ in range(6)]
+    texts = []
+    for _ in range(150):
+        before, after, cut = rng.choice(sides), rng.choice(sides), rng.randint(0, 45)
+        own = [_words(rng, 60) for _ in range(2)]
+        texts.append(" ".join([own[0], *before[60 - cut :], line, *after[: rng.randint(0, 45)], own[1]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert _found_words(docs, len(texts), group) == _repeated_words(texts)
