@@ -461,6 +461,7 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
         streams.event_stream(spark, data_dir),
         tables.song_catalog(spark, data_dir),
         run_dir(spark, "stream-songplays"),
+        new_warehouse(spark),
     )
     return final(spark)
 
@@ -482,7 +483,7 @@ def stream_running_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = jsonload.event_paths(tables.json_paths(spark, data_dir))
     final = streams.raw_log_ingest(
-        streams.line_stream(spark, data_dir), paths, run_dir(spark, "stream-raw-ingest")
+        streams.line_stream(spark, data_dir), paths, run_dir(spark, "stream-raw-ingest"), new_warehouse(spark)
     )
     return final(spark)
 

@@ -24,7 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from playmart.functions import timeparts as tp
 from playmart.operators import star
 from playmart.operators.keys import first_per_key
-from playmart.schemas import EVENT_COLUMNS, STAGING_EVENTS
+from playmart.plans.warehouse import Warehouse
+from playmart.schemas import EVENT_COLUMNS, SONGPLAYS, STAGING_EVENTS
 from playmart.session import path_exists
 from playmart.sources import jsonload as jl
 
@@ -243,37 +244,56 @@ def dedupe_events(events: DataFrame, folder: str) -> Callable[[SparkSession], Da
     return lambda s: s.read.parquet(rows_path).select(*EVENT_COLUMNS)
 
 
-def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str):
-    """Plays matched to the static catalog and appended to the fact table.
+def _append_once(spark: SparkSession, log: str, batch_id: int, size: Callable[[], int], append: Callable[[int], None]) -> None:
+    """Calls ``append`` with a table's size, unless an earlier try of the batch already stored its rows.
 
-    Each micro-batch's facts get dense ids continuing after the facts of all
-    earlier batches, taken from a small per-batch ledger; a replayed batch
-    recomputes the same first id and overwrites its own folder.
+    The size before the append is written down first.  A replayed batch that
+    finds the table larger than that leaves it alone.  The stream must be the
+    table's only writer while it runs.
+    """
+    now, mark = size(), f"{log}/batch_id={batch_id}"
+    if path_exists(spark, f"{mark}/_SUCCESS"):
+        if spark.read.parquet(mark).first()[0] != now:
+            return
+    else:
+        spark.createDataFrame([(now,)], "size long").write.mode("overwrite").parquet(mark)
+    append(now)
+
+
+def _current(wh: Warehouse, name: str) -> DataFrame:
+    """A table with the files that micro-batches, which run in sessions of their own, have added."""
+    wh.spark.catalog.refreshTable(wh.qualified(name))
+    return wh.table(name)
+
+
+def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str, wh: Warehouse):
+    """Plays matched to the static catalog and appended to the warehouse's fact table.
+
+    Each micro-batch's facts get dense ids continuing after the highest stored
+    one.  ``folder`` holds the stream's checkpoint; a restart with the same
+    folder and warehouse neither loses nor repeats facts.
     """
     spark = events.sparkSession
-    ledger_path, facts_path = f"{folder}/ledger", f"{folder}/facts"
+
+    def next_id() -> int:
+        _current(wh, SONGPLAYS.name)
+        return wh.max_id() + 1
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = 0
-        if path_exists(spark, ledger_path):
-            ledger = spark.read.schema("n long, batch_id long").parquet(ledger_path)
-            first = ledger.where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
-        facts = star.songplays(batch, catalog, int(first))
-        target = f"{facts_path}/batch_id={batch_id}"
-        facts.write.mode("overwrite").parquet(target)
-        n = spark.read.parquet(target).count()
-        spark.createDataFrame([(n,)], "n long").write.mode("overwrite").parquet(
-            f"{ledger_path}/batch_id={batch_id}"
-        )
+        append = lambda first: wh.append(SONGPLAYS, star.songplays(batch, catalog, first))
+        _append_once(spark, f"{folder}/first_ids", batch_id, next_id, append)
 
     run_until_caught_up(events.where(star.is_play()), "append", on_batch, f"{folder}/checkpoint")
-    cols = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
-            "session_id", "location", "user_agent"]
-    return lambda s: s.read.parquet(facts_path).select(*cols)
+    facts = _current(wh, SONGPLAYS.name)
+    return lambda _: facts
 
 
-def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str):
-    """Parse and validate landing lines per micro-batch: staging rows and a quarantine."""
+def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str, wh: Warehouse):
+    """Parse and validate landing lines per micro-batch: staging rows and a quarantine.
+
+    Valid rows are appended to the warehouse's ``staging_events``.  ``folder``
+    keeps them with their path and line, next to the quarantine.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = jl.parse_event_lines(batch, paths)
@@ -281,8 +301,11 @@ def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str):
         parsed = jl.Parsed(rows, parsed.spec, parsed.id_cols)
         for kind, found in (("staging", parsed.valid), ("quarantine", parsed.quarantine)):
             found.write.mode("overwrite").parquet(f"{folder}/{kind}/batch_id={batch_id}")
+        stored = lambda: _current(wh, STAGING_EVENTS.name).count()
+        _append_once(wh.spark, f"{folder}/appended", batch_id, stored, lambda _: wh.append(STAGING_EVENTS, parsed.valid))
 
     run_until_caught_up(lines, "append", on_batch, f"{folder}/checkpoint")
+    _current(wh, STAGING_EVENTS.name)
     cols = EVENT_COLUMNS + ["path", "line"]
     return lambda spark: spark.read.parquet(f"{folder}/staging").select(*cols)
 

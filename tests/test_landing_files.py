@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from playmart import jobs
 from playmart.session import run_dir
 from playmart.sources import jsonload as jl
 from playmart.sources import tables
@@ -36,12 +37,17 @@ def test_landed_log_files_load_like_the_table(spark, sf001, tmp_path):
     scanned = relative(jl.scan_lines(spark, root))
     assert scanned.exceptAll(lines).count() == 0 and lines.exceptAll(scanned).count() == 0
 
+    wh = jobs.new_warehouse(spark)
     streamed = streams.raw_log_ingest(
-        streams.landing_line_stream(spark, root, max_files=5), paths, run_dir(spark, "test-landing-stream")
+        streams.landing_line_stream(spark, root, max_files=5), paths, run_dir(spark, "test-landing-stream"), wh
     )(spark)
     expected = jl.parse_event_lines(lines, paths).valid
     got = relative(streamed)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Several micro-batches, each in the warehouse's staging table once.
+    events = expected.drop("path", "line")
+    stored = wh.table("staging_events").select(*events.columns)
+    assert stored.exceptAll(events).count() == 0 and events.exceptAll(stored).count() == 0
 
 
 def test_song_files_scan_like_the_table(spark, sf001, tmp_path):

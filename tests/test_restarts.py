@@ -1,5 +1,6 @@
 """Restarts and reruns: streams resume from their checkpoints, incremental jobs are idempotent."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
@@ -68,9 +69,11 @@ def test_streamed_facts_resume_with_unique_ids(spark, sf001):
     log.where(half == 0).coalesce(1).write.parquet(f"{landing}/a")
     catalog = tables.song_catalog(spark, sf001)
     state = run_dir(spark, "test-resume-facts")
-    streams.songplays_stream(_stream(spark, landing), catalog, state)
+    wh = jobs.new_warehouse(spark)
+    streams.songplays_stream(_stream(spark, landing), catalog, state, wh)
     log.where(half == 1).coalesce(1).write.parquet(f"{landing}/b")
-    facts = streams.songplays_stream(_stream(spark, landing), catalog, state)(spark)
+    streams.songplays_stream(_stream(spark, landing), catalog, state, wh)
+    facts = wh.table("songplays")
     batch = star.songplay_rows(log, catalog)
     assert facts.count() == batch.count()
     assert facts.select(*batch.columns).exceptAll(batch).count() == 0
@@ -131,3 +134,17 @@ def test_dedupe_resumes_without_repeats(spark, sf001):
     expected = tables.listen_log(spark, sf001).distinct()
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0
+
+
+def test_a_replayed_batch_is_appended_once(spark):
+    log, rows = run_dir(spark, "test-append-once"), []
+
+    def lost_after_append(size):
+        rows.extend("ab")
+        raise RuntimeError("stopped before the batch was committed")
+
+    with pytest.raises(RuntimeError):
+        streams._append_once(spark, log, 0, lambda: len(rows), lost_after_append)
+    streams._append_once(spark, log, 0, lambda: len(rows), lambda size: rows.extend("ab"))
+    streams._append_once(spark, log, 1, lambda: len(rows), lambda size: rows.append(size))
+    assert rows == ["a", "b", 2]
