@@ -2,8 +2,10 @@
 
 import os
 import random
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from playmart.llm import chat, maintext, order_minhash, pieces, pseudonyms
@@ -29,6 +31,37 @@ def test_order_minhash_follows_order_and_edits(spark):
     assert signs[8] != signs[5] and signs[9] != signs[8]
 
 
+def _ranks(kmer_hash, order):
+    """A k-mer's rank in an order by the definition: the first round that deals it there, then its hash in that round."""
+    for i in range(2 * order_minhash.PERMUTATIONS):
+        fixed = i - order_minhash.PERMUTATIONS
+        head = i << 51 | max(fixed, 0) << 58
+        head -= (head >> 63) << 64
+        drawn = xxhash.xxh64_intdigest(struct.pack("<q", head), xxhash.xxh64_intdigest(struct.pack("<q", kmer_hash), 42))
+        if (fixed if fixed >= 0 else drawn >> 58) == order:
+            return i, drawn >> 24 & (1 << 27) - 1
+
+
+@pytest.mark.parametrize("n", [1, 2, 9, 70, 900])
+def test_every_hash_order_chooses_among_all_kmers(spark, n):
+    hashes = random.Random(n).sample(range(-(1 << 39), 1 << 39), n)
+    kmers = F.array(*[F.lit(h << 24 | i) for i, h in enumerate(hashes)])
+    found = spark.range(1).select(order_minhash.smallest_kmers(kmers)).first()[0]
+    orders = [*range(32, 64), *range(32)]
+    assert found == [sorted(range(n), key=lambda i: _ranks(hashes[i], order))[:2] for order in orders]
+
+
+def test_likeness_of_long_texts_is_as_steady_as_64_orders_allow(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    pairs = [(" ".join(a), " ".join(a[:1000] + words(500))) for a in (words(1500) for _ in range(150))]
+    like = order_minhash.likeness(order_minhash.signature(F.col("a")), order_minhash.signature(F.col("b")))
+    found = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(like).collect()]
+    # Half of all k-mers are shared, so two picks agree in a quarter of the orders.
+    assert abs(sum(found) / len(found) - 0.25) < 0.025
+    assert sum(x < 0.1 for x in found) <= 1
+
+
 #: Made up: values that look like personal data.
 PRIVATE = ["4111 1111 1111 1111", "4111111111111111", "+1 (017) 555-7713", "10.0.0.1", "1999-12-31", "31/12/1999", "123-45-6789", "jo.doe7@mail7.example.com", "0123456789abcdef0123456789abcdef01234567", "AB" * 20]
 
