@@ -14,6 +14,10 @@ values get equal pseudonyms in every document, and different values never meet.
 - Of an e-mail address the part before the @ and the domain's first label change.
 - A phone number keeps its country code.
 
+Cards often stand next to other numbers, such as an expiry date or an item number.
+In a longer run of digits, every sequence of whole groups that has a card's layout is
+tested, so its neighbours do not hide a card.
+
 Numbers that fail their check stay as they are.  Everything is one column
 expression; no row leaves the JVM.  Defined results: a null text stays null, a
 text without personal data stays as it is.
@@ -36,9 +40,14 @@ _DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[0
 _DATE_DMY = r"(?<![0-9./])(?:0[1-9]|[12][0-9]|3[01])[./](?:0[1-9]|1[0-2])[./](?:19|20)[0-9]{2}(?![0-9/]|\.[0-9])"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Sizes of a card number's groups, the most common first; one separator throughout.
+_CARD_GROUPS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 4, 4, 4, 2), (4, 4, 4, 4, 1), (6, 13), (4, 3, 3, 3)]
+_CARD_LAYOUTS = ["[0-9]{13,19}", *(sep.join(f"[0-9]{{{n}}}" for n in sizes) for sizes in _CARD_GROUPS for sep in " -")]
+#: A run of digits that is a card number as a whole may be grouped in any way.
+_WHOLE_RUN = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
-#: In order of preference where two could match at one place.
-PATTERN = "|".join([_EMAIL, _SECRET, _IP, _DATE, _DATE_DMY, _SSN, _CARD, _PHONE])
+#: In order of preference where two could match at one place; a text's card numbers stand between the two.
+_BEFORE_CARDS, _AFTER_CARDS = "|".join([_EMAIL, _SECRET, _IP, _DATE, _DATE_DMY, _SSN]), _PHONE
 
 #: 270 x 271 days from this date on reach 2100-05-02.
 _FIRST_DAY = "1900-01-01"
@@ -112,10 +121,29 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _is_card(value: Column) -> Column:
+    return _luhn_sum(_digits(value), 2) % 10 == 0
+
+
+def card_numbers(text: Column) -> Column:
+    """The different card numbers of a text; of those that start at one place, the most common layout comes first."""
+    # At the start of every group of digits, the longest run of whole groups that a card can have.
+    runs = F.regexp_extract_all(text, F.lit(f"(?=({_CARD}))"), F.lit(1))
+    layouts = lambda run: F.array(*[F.regexp_extract(run, f"^{layout}(?![0-9])", 0) for layout in _CARD_LAYOUTS])
+    found = F.concat(F.flatten(F.transform(runs, layouts)), F.regexp_extract_all(text, F.lit(_WHOLE_RUN), F.lit(0)))
+    return F.filter(F.array_distinct(F.filter(found, lambda v: v != "")), _is_card)
+
+
+def _pattern(text: Column) -> Column:
+    """The pattern of all personal values in a text, with its own card numbers spelt out."""
+    spelt = lambda cards: F.when(F.size(cards) > 0, F.concat(F.lit(f"{_BEFORE_CARDS}|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(f")(?![0-9])|{_AFTER_CARDS}")))
+    return F.coalesce(F.when(text.rlike(_CARD), let(card_numbers(text), spelt)), F.lit(f"{_BEFORE_CARDS}|{_AFTER_CARDS}"))
+
+
 def _card(value: Column, key: str) -> Column:
     body = permute_text(F.left(value, F.length(value) - 1), key)
     checked = let(body, lambda b: F.concat(b, ((10 - _luhn_sum(_digits(b), 1) % 10) % 10).cast("string")))
-    return F.when(_luhn_sum(_digits(value), 2) % 10 == 0, checked).otherwise(value)
+    return F.when(_is_card(value), checked).otherwise(value)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -134,7 +162,7 @@ def _date(value: Column, form: str, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``PATTERN`` matches."""
+    """The pseudonym of one value found in a text."""
     domain = F.substring_index(value, "@", -1)
     kept = F.regexp_extract(value, r"^\+[0-9]{1,2}", 0)
     tail = F.substring(domain, F.instr(domain, "."), F.length(domain))
@@ -156,13 +184,13 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with every personal value replaced."""
 
-    def put_back(found: Column) -> Column:
-        between = F.split(text, PATTERN, -1)
+    def put_back(found: Column, pattern: Column) -> Column:
+        between = F.split(text, pattern, -1)
         parts = F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)), lambda s, p: F.concat(s, F.coalesce(p, F.lit(""))))
         return F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
 
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    return F.when(text.rlike("[0-9@]|[a-f]{32}|[A-F]{32}"), let(found, put_back)).otherwise(text)
+    replaced = let(_pattern(text), lambda p: let(F.regexp_extract_all(text, p, F.lit(0)), lambda found: put_back(found, p)))
+    return F.when(text.rlike("[0-9@]|[a-f]{32}|[A-F]{32}"), replaced).otherwise(text)
 
 
 def pseudonymised_documents(spark, data_dir: str, key: str = "corpus") -> DataFrame:

@@ -83,6 +83,20 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert _luhn(found[0][2:21]) and _luhn(found[1][2:18])
 
 
+def test_numbers_beside_a_card_do_not_hide_it(spark):
+    # Made-up card numbers between other made-up numbers.
+    spaced, whole, dashed, amex = "4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"
+    around = [("", spaced, " 12/27"), ("no 7 ", whole, ""), ("1234 ", spaced, " 123"), ("7-", dashed, " 99 5"), ("3 ", amex, " 1 2 3"), ("id 12 ", whole, " 10.x 5")]
+    found = _column(spark, [a + card + b for a, card, b in around], lambda t: pseudonyms.pseudonymise(t, "key"))
+    alone = _column(spark, [card for _, card, _ in around], lambda t: pseudonyms.pseudonymise(t, "key"))
+    assert found == [a + new + b for (a, _, b), new in zip(around, alone)]
+    assert all(new != card and _luhn(new) for (_, card, _), new in zip(around, alone))
+    # The neighbours are personal data themselves.
+    texts = [f"{whole} 10.0.0.1", f"{spaced} 31/12/1999", f"{whole} 5jo@mail.example.com", f"{spaced} 123-45-6789"]
+    for text, new in zip(texts, _column(spark, texts, lambda t: pseudonyms.pseudonymise(t, "key"))):
+        assert new.rpartition(" ")[0] in alone and new.rpartition(" ")[2] != text.rpartition(" ")[2]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     numbers = [f"{n:03d}" for n in range(1000)]
     assert sorted(_column(spark, numbers, lambda t: pseudonyms.permute_text(t, "key"))) == numbers
