@@ -256,11 +256,12 @@ def _matching_runs(group: list[tuple], order: list[tuple], open_: set[int]) -> I
 
 
 def _equal_runs(run: int, group: list[tuple]) -> Iterator[tuple]:
-    """Matches of equal runs with the group's earliest document, whose own row carries the run's hash."""
+    """Matches of equal runs with the group's earliest document, whose own rows carry the run's hash."""
     first = min(group, key=lambda s: _order(s[0], s[1]))
-    yield first[0], first[1], first[2], first[2] + MIN_WORDS, None, run
     for id_, row, start, _, _ in group:
-        if row != first[1]:
+        if row == first[1]:
+            yield id_, row, start, start + MIN_WORDS, None, run
+        else:
             yield id_, row, start, start + MIN_WORDS, first[0], None
 
 

@@ -173,3 +173,11 @@ def test_passages_around_a_common_phrase_equal_brute_force(spark, group):
         texts.append(" ".join([own[0], *before[60 - cut :], line, *after[: rng.randint(0, 45)], own[1]]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert _found_words(docs, len(texts), group) == _repeated_words(texts)
+
+
+def test_frequent_passages_repeated_inside_documents_equal_brute_force(spark):
+    rng = random.Random(21)
+    common = _words(rng, 70)
+    texts = [" ".join([_words(rng, 60), common, _words(rng, 60), common, _words(rng, 60)]) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert _found_words(docs, len(texts), 8) == _repeated_words(texts)
