@@ -78,7 +78,14 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Encodes many short parts as one text and cuts the ids where words end."""
+        """Encodes parts: many words cut by the pattern as one text, whose ids are cut where words end; all others on their own.
+
+        Only words cut by the pattern have exactly one end each.
+        """
+        uncut = [bool(_BEYOND_LATIN(p)) for p in parts]
+        if any(uncut):
+            alone, joined = (iter(f([p for p, u in zip(parts, uncut) if u == k])) for k, f in ((True, self._encode), (False, self._encode_parts)))
+            return [next(alone if u else joined) for u in uncut]
         out = []
         for at in range(0, len(parts), 256):
             some = parts[at : at + 256]

@@ -35,6 +35,13 @@ def test_packing_places_every_token_once(spark):
     assert len(places) <= -(-sum(r["length"] for r in rows) // 4096) + 1
 
 
+def test_words_without_an_end_or_with_two_keep_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["\u3000", "one", "two", "word\u201d", "three"]
+    own = [np.array(Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert packing.WordTokenizer(path)._encode_parts(words) == own
+
+
 def test_plans_hold_every_count():
     rng = np.random.default_rng(0)
     for counts in ({}, {4096: 3}, {1: 1}, {3000: 10}, {2049: 5, 2047: 5}, {int(k): int(n) for k, n in zip(rng.integers(1, 4097, 500), rng.integers(1, 50, 500))}):
