@@ -203,7 +203,7 @@ def _common_end(a: bytes, b: bytes) -> int:
     return low
 
 
-def _order(id_: int | None, row: int) -> tuple:
+def _order(id_: int | None, row: int = 0) -> tuple:
     return id_ is not None, id_ or 0, row
 
 
@@ -302,10 +302,10 @@ def _joined(found: pd.Series) -> pd.Series:
 
     def join(matches) -> list[dict]:
         whole: list[list] = []
-        for start, end, first in sorted((m["start"], m["end"], m["first_id"]) for m in matches):
+        for start, end, first in sorted(((m["start"], m["end"], m["first_id"]) for m in matches), key=lambda m: (m[0], m[1], _order(m[2]))):
             if whole and start <= whole[-1][1]:
                 whole[-1][1] = max(whole[-1][1], end)
-                whole[-1][2] = min(whole[-1][2], first)
+                whole[-1][2] = min(whole[-1][2], first, key=_order)
             else:
                 whole.append([start, end, first])
         return [{"start": s, "words": e - s, "first_id": f} for s, e, f in whole]

@@ -181,3 +181,12 @@ def test_frequent_passages_repeated_inside_documents_equal_brute_force(spark):
     texts = [" ".join([_words(rng, 60), common, _words(rng, 60), common, _words(rng, 60)]) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert _found_words(docs, len(texts), 8) == _repeated_words(texts)
+
+
+@pytest.mark.parametrize("group", [repeats.GROUP, 2])
+def test_a_document_without_an_id_comes_first(spark, group):
+    rng = random.Random(22)
+    passage = _words(rng, 100)
+    rows = [(i, f"{_words(rng, 60)} {passage} {_words(rng, 60)}") for i in (3, None, 1, 2)]
+    found = repeats.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), group=group).collect()
+    assert sorted((r["id"], [tuple(p) for p in r["passages"]]) for r in found) == [(i, [(60, 100, None)]) for i in (1, 2, 3)]
