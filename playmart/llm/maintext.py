@@ -10,9 +10,11 @@ density reaches the threshold without taking in the page's furniture is the
 article.
 
 Elements that never belong to an article (menus, page headers and footers,
-sidebars, forms, scripts, styles, hidden parts, and blocks whose class, id or role
-names them as adverts, notices, shares or comments) are left out beforehand, so they neither
-count nor appear.
+sidebars, forms, scripts, styles, hidden parts, blocks with such a role, and blocks whose
+class or id names them as adverts or comments) are left out beforehand, so they neither
+count nor appear.  Other names, such as widget, social or notice, also stand on blocks
+that hold the article.  They count only where the text agrees: it is mostly links, or
+a small part of the page's text.
 
 The text has one line per block.  Character references are decoded and white
 space inside a block becomes one space.
@@ -43,6 +45,8 @@ _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Layout flags such as ``has-sidebar`` say what a page has, not what the element is.
 _LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*", re.I)
 
+#: Attributes that name an element.
+_NAMING = frozenset(["class", "id", "data-role", "data-component"])
 #: Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are part of the line they stand in.
@@ -53,13 +57,20 @@ _INLINE = frozenset(
 #: Elements that are never part of an article.
 _FURNITURE = frozenset("nav footer aside form button menu dialog head input fieldset audio video canvas map".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
-#: Words in a class or id that name furniture.
+#: Classes and ids that only adverts and comments have, alone or with a word for their box.
+_FURNITURE_NAMES = frozenset("ad ads adv advert adverts advertisement advertising sponsored comments disqus outbrain taboola".split())
+_BOX_WORDS = frozenset("area block box container content inner list outer section slot thread unit wrap wrapper".split())
+#: Words in a class or id that may name furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
     "notice notices popup modal overlay newsletter subscribe subscription signup login nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar sidebars rail footer masthead topbar comment comments disqus replies respond share sharing social related recommended "
     "recommendations pagination pager widget widgets toolbar copyright disclaimer skip outbrain taboola".split()
 )
+#: Of these, words that page builders give to blocks of any size; only links tell furniture.
+_BLOCK_WORDS = frozenset(["widget", "widgets"])
+#: Furniture with one of the other words has less than this share of the page's text outside links.
+_SMALL_SHARE = 0.25
 #: An opening tag that ends an open element of these names.
 _CLOSES = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -72,10 +83,11 @@ _SCOPE = frozenset("ul ol dl table body html article section div td th blockquot
 
 
 class _Node:
-    __slots__ = ("name", "children", "parent", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "children", "parent", "skip", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: _Node | None, skip: bool = False) -> None:
         self.name, self.parent, self.skip, self.children = name, parent, skip, []
+        self.named: set[str] = set()
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -87,9 +99,11 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
         return False
     for found in _ATTRIBUTE.finditer(attributes):
         key, value = found[1].lower(), found[2] or found[3] or found[4] or ""
-        if key in ("class", "id", "data-role", "data-component"):
-            if not _FURNITURE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(_LAYOUT_FLAG.sub("", value))):
-                return True
+        if key in _NAMING:
+            for one in value.split():
+                words = {w.lower() for w in _WORDS.findall(one)}
+                if words - _BOX_WORDS and words - _BOX_WORDS <= _FURNITURE_NAMES:
+                    return True
         elif key == "role" and value.strip().lower() in _FURNITURE_ROLES:
             return True
         elif key == "hidden" or key == "aria-hidden" and value.lower() == "true":
@@ -99,6 +113,14 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
+def _furniture_words(name: str, attributes: str) -> set[str]:
+    """Words in an element's class or id that may name furniture."""
+    if not attributes or name in ("body", "html", "article", "main"):
+        return set()
+    values = [f[2] or f[3] or f[4] or "" for f in _ATTRIBUTE.finditer(attributes) if f[1].lower() in _NAMING]
+    return {w.lower() for v in values for w in _WORDS.findall(_LAYOUT_FLAG.sub("", v))} & _FURNITURE_WORDS
+
+
 def _parse(html: str) -> _Node:
     root = _Node("body", None)
     at, position = root, 0
@@ -135,6 +157,8 @@ def _parse(html: str) -> _Node:
         while name == "header" and node is not None and not inside:
             inside, node = node.name in ("article", "main"), node.parent
         new = _Node(name, at, at.skip or _is_furniture(name, token[4], inside))
+        if not new.skip:
+            new.named = _furniture_words(name, token[4])
         at.children.append(new)
         if name not in _VOID and not token[4].endswith("/") or name not in _VOID and name in _SCOPE:
             at = new
@@ -143,14 +167,15 @@ def _parse(html: str) -> _Node:
     return root
 
 
-def _measure(root: _Node) -> None:
-    """Counts from the leaves up, then the densities of every node."""
+def _count(root: _Node) -> list[_Node]:
+    """Counts characters, tags and links from the leaves up; all nodes, each before its children."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
         order.append(node)
         stack.extend(c for c in node.children if isinstance(c, _Node) and not c.skip)
     for node in reversed(order):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child) - child.count(" ")
@@ -161,6 +186,32 @@ def _measure(root: _Node) -> None:
                 node.link_tags += child.link_tags
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+    return order
+
+
+def _drop_named(root: _Node) -> None:
+    """Leaves out elements with a furniture word where their text agrees."""
+    text = root.chars - root.link_chars
+    stack: list[tuple[_Node, frozenset[str]]] = [(root, _BLOCK_WORDS)]
+    while stack:
+        node, of_article = stack.pop()
+        if node.named:
+            links = 2 * node.link_chars > node.chars
+            small = node.chars - node.link_chars < _SMALL_SHARE * text
+            if links or small and node.named - of_article:
+                node.skip = True
+                continue
+            # Parts of a block that holds the article often repeat its name.
+            of_article = of_article | node.named if not small else of_article
+        stack.extend((c, of_article) for c in node.children if isinstance(c, _Node) and not c.skip)
+
+
+def _measure(root: _Node) -> None:
+    """Leaves out the furniture that names and text agree on, then finds the densities of every node."""
+    order = _count(root)
+    if any(node.named for node in order):
+        _drop_named(root)
+        order = _count(root)
     whole = root.link_chars / max(root.chars, 1)
     for node in reversed(order):
         if node.chars:

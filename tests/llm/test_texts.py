@@ -140,6 +140,22 @@ def test_main_text_leaves_furniture_out(spark):
     assert found[1:7] == ["", "", "plain text", "a\nb", "", "deep"]
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "social-policy", "market-share", "notice", "skip-target", "promo"])
+def test_a_furniture_word_does_not_hide_the_article(name):
+    lines = [f"Sentence number {i} of a made-up article with some words." for i in range(6)]
+    body = "".join(f'<p class="{name}__line">{line}</p>' for line in lines)
+    links = "".join(f'<li><a href="/{i}">Another page {i}</a></li>' for i in range(5))
+    page = f'<div class="page"><div class="{name}">{body}<div class="related-widget"><ul>{links}</ul></div><div class="cookie-notice">We use cookies.</div></div></div>'
+    assert maintext.main_text(page) == "\n".join(lines)
+
+
+def test_an_article_in_several_widgets_stays_whole():
+    lines = [f"Sentence number {i} of a made-up article with some words." for i in range(6)]
+    body = "".join(f'<div class="elementor-widget-container"><p>{line}</p></div>' for line in lines)
+    page = f'<div>{body}<div class="ad-slot"><p>Buy this now, it is a made-up advert with many words.</p></div></div>'
+    assert maintext.main_text(page) == "\n".join(lines)
+
+
 def test_pieces_equal_the_library(spark):
     import sentencepiece
 
