@@ -10,11 +10,14 @@ density reaches the threshold without taking in the page's furniture is the
 article.
 
 Elements that never belong to an article (menus, page headers and footers,
-sidebars, forms, scripts, styles, hidden parts, blocks with such a role, and blocks whose
-class or id names them as adverts or comments) are left out beforehand, so they neither
-count nor appear.  Other names, such as widget, social or notice, also stand on blocks
-that hold the article.  They count only where the text agrees: it is mostly links, or
-a small part of the page's text.
+sidebars, forms, scripts, styles, hidden parts and blocks with such a role) are left out
+beforehand, so they neither count nor appear.  So are blocks whose class or id names them
+as furniture, such as ``reader-comments``, ``cookie-consent`` or ``ad-banner``, however long
+they are; only a block that holds all of the page's ``main`` or ``article`` elements stays.
+
+Other names, such as widget, social or promo, also stand on blocks that hold the article.
+They count only where the page's structure agrees: the block is mostly links, or the
+article's centre lies outside of it.
 
 The text has one line per block.  Character references are decoded and white
 space inside a block becomes one space.
@@ -57,20 +60,20 @@ _INLINE = frozenset(
 #: Elements that are never part of an article.
 _FURNITURE = frozenset("nav footer aside form button menu dialog head input fieldset audio video canvas map".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
-#: Classes and ids that only adverts and comments have, alone or with a word for their box.
-_FURNITURE_NAMES = frozenset("ad ads adv advert adverts advertisement advertising sponsored comments disqus outbrain taboola".split())
-_BOX_WORDS = frozenset("area block box container content inner list outer section slot thread unit wrap wrapper".split())
-#: Words in a class or id that may name furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
-    "notice notices popup modal overlay newsletter subscribe subscription signup login nav navbar navigation menu breadcrumb breadcrumbs "
-    "sidebar sidebars rail footer masthead topbar comment comments disqus replies respond share sharing social related recommended "
-    "recommendations pagination pager widget widgets toolbar copyright disclaimer skip outbrain taboola".split()
+#: Words for the box that something stands in.
+_BOX_WORDS = frozenset("area block body box container content inner item list outer section slot thread unit wrap wrapper".split())
+#: Words that name furniture when a class or id ends with them, boxes aside.
+_FURNITURE_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsored cookie cookies consent gdpr newsletter subscribe signup login nav navbar "
+    "navigation menu breadcrumb breadcrumbs sidebar sidebars footer masthead topbar comment comments disqus replies respond pagination pager "
+    "toolbar popup modal overlay copyright disclaimer outbrain taboola".split()
+)
+#: Words that name furniture together with one of those, and may name it alone.
+_FURNITURE_WORDS = _FURNITURE_NAMES | frozenset(
+    "sponsor promo promotion banner notice notices subscription rail share sharing social related recommended recommendations widget widgets skip".split()
 )
-#: Of these, words that page builders give to blocks of any size; only links tell furniture.
+#: Of these, words that page builders give to every block; only links tell furniture.
 _BLOCK_WORDS = frozenset(["widget", "widgets"])
-#: Furniture with one of the other words has less than this share of the page's text outside links.
-_SMALL_SHARE = 0.25
 #: An opening tag that ends an open element of these names.
 _CLOSES = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -83,11 +86,12 @@ _SCOPE = frozenset("ul ol dl table body html article section div td th blockquot
 
 
 class _Node:
-    __slots__ = ("name", "children", "parent", "skip", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "children", "parent", "skip", "named", "outright", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: _Node | None, skip: bool = False) -> None:
         self.name, self.parent, self.skip, self.children = name, parent, skip, []
         self.named: set[str] = set()
+        self.outright = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -99,12 +103,7 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
         return False
     for found in _ATTRIBUTE.finditer(attributes):
         key, value = found[1].lower(), found[2] or found[3] or found[4] or ""
-        if key in _NAMING:
-            for one in value.split():
-                words = {w.lower() for w in _WORDS.findall(one)}
-                if words - _BOX_WORDS and words - _BOX_WORDS <= _FURNITURE_NAMES:
-                    return True
-        elif key == "role" and value.strip().lower() in _FURNITURE_ROLES:
+        if key == "role" and value.strip().lower() in _FURNITURE_ROLES:
             return True
         elif key == "hidden" or key == "aria-hidden" and value.lower() == "true":
             return True
@@ -113,12 +112,18 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
-def _furniture_words(name: str, attributes: str) -> set[str]:
-    """Words in an element's class or id that may name furniture."""
+def _furniture_words(name: str, attributes: str) -> tuple[set[str], bool]:
+    """Words in an element's class or id that may name furniture, and whether one of its names does outright."""
     if not attributes or name in ("body", "html", "article", "main"):
-        return set()
-    values = [f[2] or f[3] or f[4] or "" for f in _ATTRIBUTE.finditer(attributes) if f[1].lower() in _NAMING]
-    return {w.lower() for v in values for w in _WORDS.findall(_LAYOUT_FLAG.sub("", v))} & _FURNITURE_WORDS
+        return set(), False
+    named, outright = set(), False
+    for value in [f[2] or f[3] or f[4] or "" for f in _ATTRIBUTE.finditer(attributes) if f[1].lower() in _NAMING]:
+        for one in _LAYOUT_FLAG.sub("", value).split():
+            words = [w for w in (w.lower() for w in _WORDS.findall(one)) if w not in _BOX_WORDS]
+            found = _FURNITURE_WORDS.intersection(words)
+            named |= found
+            outright |= bool(found) and (words[-1] in _FURNITURE_NAMES or len(found) == len(set(words)) and not found.isdisjoint(_FURNITURE_NAMES))
+    return named, outright
 
 
 def _parse(html: str) -> _Node:
@@ -158,7 +163,7 @@ def _parse(html: str) -> _Node:
             inside, node = node.name in ("article", "main"), node.parent
         new = _Node(name, at, at.skip or _is_furniture(name, token[4], inside))
         if not new.skip:
-            new.named = _furniture_words(name, token[4])
+            new.named, new.outright = _furniture_words(name, token[4])
         at.children.append(new)
         if name not in _VOID and not token[4].endswith("/") or name not in _VOID and name in _SCOPE:
             at = new
@@ -189,31 +194,66 @@ def _count(root: _Node) -> list[_Node]:
     return order
 
 
+def _drop_outright(root: _Node, order: list[_Node]) -> None:
+    """Leaves out elements that their name calls furniture, but for those that hold all of the page's articles."""
+    articles = {id(n): int(n.name in ("main", "article")) for n in order}
+    for node in reversed(order[1:]):
+        articles[id(node.parent)] += articles[id(node)]
+    for node in order:
+        node.skip = node.skip or node.outright and not 0 < articles[id(node)] == articles[id(root)]
+
+
 def _drop_named(root: _Node) -> None:
-    """Leaves out elements with a furniture word where their text agrees."""
-    text = root.chars - root.link_chars
+    """Leaves out elements with a furniture word that are mostly links or do not hold the article's centre."""
+    path, node = set(), _centre(root)
+    while node is not None:
+        path.add(id(node))
+        node = node.parent
     stack: list[tuple[_Node, frozenset[str]]] = [(root, _BLOCK_WORDS)]
     while stack:
         node, of_article = stack.pop()
         if node.named:
-            links = 2 * node.link_chars > node.chars
-            small = node.chars - node.link_chars < _SMALL_SHARE * text
-            if links or small and node.named - of_article:
+            central = id(node) in path
+            if 2 * node.link_chars > node.chars or not central and node.named - of_article:
                 node.skip = True
                 continue
             # Parts of a block that holds the article often repeat its name.
-            of_article = of_article | node.named if not small else of_article
+            of_article = of_article | node.named if central else of_article
         stack.extend((c, of_article) for c in node.children if isinstance(c, _Node) and not c.skip)
 
 
 def _measure(root: _Node) -> None:
-    """Leaves out the furniture that names and text agree on, then finds the densities of every node."""
+    """Leaves out the furniture that names and structure agree on, then finds the densities of every node."""
     order = _count(root)
+    if any(node.outright for node in order):
+        _drop_outright(root, order)
+        order = _count(root)
+        if not root.chars:
+            # The names cannot be right: nothing else is on the page.
+            for node in _outright(root):
+                node.skip, node.named = False, set()
+            order = _count(root)
+    _weigh(root, order)
     if any(node.named for node in order):
         _drop_named(root)
-        order = _count(root)
+        _weigh(root, _count(root))
+
+
+def _outright(root: _Node) -> list[_Node]:
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.outright:
+            found.append(node)
+        stack.extend(c for c in node.children if isinstance(c, _Node))
+    return found
+
+
+def _weigh(root: _Node, order: list[_Node]) -> None:
+    """Densities and their sums from the leaves up."""
     whole = root.link_chars / max(root.chars, 1)
     for node in reversed(order):
+        node.density = 0.0
         if node.chars:
             plain = max(node.chars - node.link_chars, 1)
             links, link_tags = max(node.link_chars, 1), max(node.link_tags, 1)
@@ -225,13 +265,19 @@ def _measure(root: _Node) -> None:
         node.total += sum(len(c) for c in node.children if isinstance(c, str) and not c.isspace()) / max(node.tags, 1)
 
 
-def _article(root: _Node) -> _Node:
+def _centre(root: _Node) -> _Node:
+    """The node with the largest density sum."""
     best, stack = root, [root]
     while stack:
         node = stack.pop()
         if node.total > best.total:
             best = node
         stack.extend(c for c in reversed(node.children) if isinstance(c, _Node) and not c.skip)
+    return best
+
+
+def _article(root: _Node) -> _Node:
+    best = _centre(root)
     path, node = [], best
     while node is not None:
         path.append(node)

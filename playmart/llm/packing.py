@@ -6,12 +6,16 @@ decided on the histogram of lengths alone, which has at most as many entries as
 the capacity, however many documents there are:
 
 1. The configuration linear program asks for the fewest sequences whose contents
-   cover the histogram.  Multiplicative weights solve it: each length has a
-   price, a knapsack dynamic program finds the contents worth most at these
-   prices, and the prices of what they cover fall.
-2. The solution is rounded to whole sequences, as far as documents are left.
-3. What rounding leaves over is packed by best fit, longest first, again on
-   counts: equal sequences are handled as one group.
+   cover the histogram.  Multiplicative weights solve it: each length has a price
+   that grows with the share of it that is not covered yet, and a knapsack dynamic
+   program finds the contents worth most at these prices.
+2. Each solution is rounded at once: its contents fill as many whole sequences as
+   half of what is left of the scarcest length allows.
+3. What is left over is packed by best fit, longest first, again on counts: equal
+   sequences are handled as one group.
+
+Rounds go on until the plan is within ``GAP`` of the tokens' lower bound, or until
+they bring nothing more.
 
 Each piece then takes a place by its number among the pieces of its length.  The
 numbers are dealt in parallel, so a very frequent length is no single task's work.
@@ -38,11 +42,18 @@ from tokenizers import Tokenizer
 
 CAPACITY = 4096
 END_TOKEN = 1
-PRICE_ROUNDS = 600
-#: Lengths that one pricing round chooses from: those worth most a token.
-PRICED_LENGTHS = 256
-#: Shares of the tokens that rounding may leave to best fit; the one that needs the fewest sequences is taken.
-BEST_FIT_SHARES = (0.1, 0.3, 0.6, 0.8)
+#: Pricing rounds before the first look at the plan, and from one look to the next.
+PRICE_ROUNDS = 200
+#: Sequences a plan may have beyond the tokens' lower bound, as a share of it.
+GAP = 0.008
+#: Looks without a better plan after which the rounds end.
+PATIENCE = 3
+#: Lengths that a pricing round chooses from; twice as many where these leave room in a sequence.
+PRICED_LENGTHS = 96
+#: Share of the capacity that a sequence's contents may leave free before more lengths are priced.
+FREE_SHARE = 0.001
+#: How fast a length's price grows with its uncovered share.
+PRICE_GROWTH = 0.3
 #: Words remembered by each worker; when full, it starts anew.
 REMEMBERED = 600_000
 _TEXTS_AT_ONCE = 250
@@ -157,48 +168,65 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     return chosen.mapInArrow(run, f"{id_col} {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
-def _most_valuable(lengths: np.ndarray, copies: np.ndarray, prices: np.ndarray, capacity: int, turn: int) -> dict[int, int]:
+def _most_valuable(lengths: np.ndarray, copies: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
     """Knapsack: how many of which lengths are worth most within the capacity (by position in ``lengths``)."""
-    # Among equal prices a token, lengths of all sizes are drawn, and long ones are placed first.
-    drawn = np.random.default_rng(turn).random(len(lengths))
-    best = np.lexsort((drawn, -np.round(prices / lengths, 6)))[:PRICED_LENGTHS]
     items = []
-    for i in sorted(best, reverse=True):
-        most, times = min(copies[i], capacity // lengths[i]), 1
+    for i in range(len(lengths)):
+        most, times = min(int(copies[i]), capacity // int(lengths[i])), 1
         while most > 0:
             items.append((i, min(times, most)))
             most, times = most - times, times * 2
-    value = np.zeros(capacity + 1)
+    value, with_item = np.zeros(capacity + 1), np.empty(capacity + 1)
     taken = np.zeros((len(items), capacity + 1), bool)
     for n, (i, times) in enumerate(items):
-        size = int(lengths[i] * times)
-        if size <= capacity:
-            with_item = value[:-size] + prices[i] * times
-            taken[n, size:] = with_item > value[size:]
-            value[size:] = np.maximum(value[size:], with_item)
+        size = int(lengths[i]) * times
+        new, old = with_item[: capacity + 1 - size], value[size:]
+        np.add(value[: capacity + 1 - size], prices[i] * times, out=new)
+        np.greater(new, old, out=taken[n, size:])
+        np.maximum(new, old, out=old)
     contents: dict[int, int] = {}
     room = capacity
     for n in range(len(items) - 1, -1, -1):
         if taken[n, room]:
             i, times = items[n]
-            contents[int(i)] = contents.get(int(i), 0) + int(times)
-            room -= int(lengths[i] * times)
+            contents[i] = contents.get(i, 0) + times
+            room -= int(lengths[i]) * times
     return contents
 
 
-def _linear_program(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int) -> dict[tuple, float]:
-    """Fractional numbers of sequences by their contents, using no more than ``counts``."""
-    covered = np.zeros(len(lengths))
-    amounts: dict[tuple, float] = {}
-    for turn in range(rounds):
-        prices = np.exp(-4 * (covered - covered.min())) * lengths
-        contents = _most_valuable(lengths, counts, prices, capacity, turn)
-        at, times = np.fromiter(contents, int), np.fromiter(contents.values(), int)
-        step = 0.5 * (counts[at] / times).min()
-        covered[at] += step * times / counts[at]
-        key = tuple(sorted(contents.items()))
-        amounts[key] = amounts.get(key, 0.0) + step
-    return {k: x / max(covered.max(), 1.0) for k, x in amounts.items()}
+def _solve(counted: dict[int, int], capacity: int, rounds: int) -> list[tuple[tuple, int]]:
+    """Whole sequences that hold every counted length: those of the linear program, then best fit for the rest."""
+    lengths = np.array(sorted(counted))
+    counts = np.array([counted[k] for k in lengths.tolist()])
+    enough = (1 + GAP) * -(-int((lengths * counts).sum()) // capacity)
+    left, plan, priced = counts.copy(), [], PRICED_LENGTHS
+    best, best_size, looks = [], None, 0
+    draw = np.random.default_rng(0)
+    turn = 0
+    while True:
+        turn += 1
+        if turn % rounds == 0 or not left.any():
+            whole = plan + _best_fit({int(k): int(n) for k, n in zip(lengths, left) if n}, capacity)
+            size, looks = sum(n for _, n in whole), looks + 1
+            if best_size is None or size < best_size:
+                best, best_size, looks = whole, size, 0
+            if best_size <= enough or looks >= PATIENCE or not left.any():
+                return best
+        open_ = np.flatnonzero(left)
+        worth = np.exp(PRICE_GROWTH * left[open_] / counts[open_])
+        # Among lengths of about equal worth a token, all sizes are drawn.
+        drawn = np.lexsort((draw.random(len(open_)), -np.round(worth, 2)))[:priced][::-1]
+        at = open_[drawn]
+        contents = _most_valuable(lengths[at], left[at], lengths[at] * worth[drawn], capacity)
+        at, times = at[np.fromiter(contents, int)], np.fromiter(contents.values(), int)
+        size = int((lengths[at] * times).sum())
+        if size < (1 - FREE_SHARE) * capacity and priced < len(open_):
+            priced *= 2
+            continue
+        priced = max(PRICED_LENGTHS, priced // 2)
+        n = max(1, int((left[at] // times).min()) // 2)
+        left[at] -= n * times
+        plan.append((tuple(zip(lengths[at].tolist(), times.tolist())), n))
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> list[tuple[tuple, int]]:
@@ -243,28 +271,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, rounds:
     whole = [(((capacity, 1),), counted.pop(capacity))] if capacity in counted else []
     if not counted:
         return whole
-    lengths = np.array(sorted(counted))
-    solved = _linear_program(lengths, np.array([counted[k] for k in lengths.tolist()]), capacity, rounds)
-    plans = [_rounded(solved, lengths.tolist(), dict(counted), capacity, share) for share in BEST_FIT_SHARES]
-    return whole + min(plans, key=lambda plan: sum(n for _, n in plan))
-
-
-def _rounded(solved: dict[tuple, float], lengths: list[int], left: dict[int, int], capacity: int, share: float) -> list[tuple[tuple, int]]:
-    """Whole sequences of the solution's contents, most used first, until ``share`` of the tokens is left to best fit."""
-    tokens = sum(k * n for k, n in left.items())
-    plan, stop = [], share * tokens
-    for contents, amount in sorted(solved.items(), key=lambda c: (-c[1], c[0])):
-        if tokens <= stop:
-            break
-        named = tuple((lengths[i], times) for i, times in contents)
-        size = sum(k * times for k, times in named)
-        n = min(int(np.ceil(amount)) if size == capacity else int(amount), *[left[k] // times for k, times in named])
-        if n > 0:
-            plan.append((named, n))
-            tokens -= n * size
-            for k, times in named:
-                left[k] -= n * times
-    return plan + _best_fit({k: n for k, n in left.items() if n}, capacity)
+    return whole + _solve(counted, capacity, rounds)
 
 
 def pack(pieces: DataFrame, by: list[str], capacity: int = CAPACITY) -> DataFrame:

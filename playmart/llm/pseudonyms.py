@@ -8,11 +8,16 @@ comes from a Feistel network keyed by a secret, which is a permutation: equal
 values get equal pseudonyms in every document, and different values never meet.
 
 - Digits stay digits and letters stay letters of their case, at their places.
+- Of card and phone numbers only the digits are permuted, then put back between the
+  separators, so one number has one pseudonym however it is written.
 - A card number's last digit is computed anew, so it passes the Luhn test.
 - An IP address moves among all IP addresses, a date among all dates from 1900
   to 2100.
 - Of an e-mail address the part before the @ and the domain's first label change.
-- A phone number keeps its country code.
+- A phone number keeps its country code; with and without one, the rest changes alike.
+
+Who knows the key can reverse the pseudonyms.  Without a key of your own, each call
+draws one and forgets it: values are then linked within the call's result only.
 
 Cards often stand next to other numbers, such as an expiry date or an item number.
 In a longer run of digits, every sequence of whole groups that has a card's layout is
@@ -25,6 +30,7 @@ text without personal data stays as it is.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +52,8 @@ _CARD_LAYOUTS = ["[0-9]{13,19}", *(sep.join(f"[0-9]{{{n}}}" for n in sizes) for
 #: A run of digits that is a card number as a whole may be grouped in any way.
 _WHOLE_RUN = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
+#: Country codes with a plus: one digit, two digits, else three.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: In order of preference where two could match at one place; a text's card numbers stand between the two.
 _BEFORE_CARDS, _AFTER_CARDS = "|".join([_EMAIL, _SECRET, _IP, _DATE, _DATE_DMY, _SSN]), _PHONE
 
@@ -140,10 +148,23 @@ def _pattern(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(_CARD), let(card_numbers(text), spelt)), F.lit(f"{_BEFORE_CARDS}|{_AFTER_CARDS}"))
 
 
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced, one by one, by ``digits``."""
+    parts = F.zip_with(F.split(value, "[0-9]", -1), F.split(digits, ""), lambda s, d: F.concat(F.coalesce(s, F.lit("")), F.coalesce(d, F.lit(""))))
+    return F.array_join(parts, "")
+
+
 def _card(value: Column, key: str) -> Column:
-    body = permute_text(F.left(value, F.length(value) - 1), key)
-    checked = let(body, lambda b: F.concat(b, ((10 - _luhn_sum(_digits(b), 1) % 10) % 10).cast("string")))
-    return F.when(_is_card(value), checked).otherwise(value)
+    body = let(_digits(value), lambda d: permute_text(F.left(d, F.length(d) - 1), key, (_DIGITS,)))
+    checked = let(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))
+    return F.when(_is_card(value), _with_digits(value, checked)).otherwise(value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    def changed(code: Column) -> Column:
+        return let(F.substring(value, F.length(code) + 1, F.length(value)), lambda rest: F.concat(code, _with_digits(rest, permute_text(_digits(rest), key, (_DIGITS,)))))
+
+    return let(F.regexp_extract(value, _COUNTRY, 0), changed)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -164,7 +185,6 @@ def _date(value: Column, form: str, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found in a text."""
     domain = F.substring_index(value, "@", -1)
-    kept = F.regexp_extract(value, r"^\+[0-9]{1,2}", 0)
     tail = F.substring(domain, F.instr(domain, "."), F.length(domain))
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
@@ -177,12 +197,13 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a(_DATE_DMY), _date(value, "dd.MM.yyyy", key))
         .when(is_a(_SSN), permute_text(value, key))
         .when(is_a(_CARD), _card(value, key))
-        .otherwise(F.concat(kept, permute_text(F.substring(value, F.length(kept) + 1, F.length(value)), key)))
+        .otherwise(_phone(value, key))
     )
 
 
-def pseudonymise(text: Column, key: str) -> Column:
+def pseudonymise(text: Column, key: str | None = None) -> Column:
     """``text`` with every personal value replaced."""
+    key = key or secrets.token_hex(32)
 
     def put_back(found: Column, pattern: Column) -> Column:
         between = F.split(text, pattern, -1)
@@ -193,7 +214,7 @@ def pseudonymise(text: Column, key: str) -> Column:
     return F.when(text.rlike("[0-9@]|[a-f]{32}|[A-F]{32}"), replaced).otherwise(text)
 
 
-def pseudonymised_documents(spark, data_dir: str, key: str = "corpus") -> DataFrame:
+def pseudonymised_documents(spark, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return docs.select("doc_id", pseudonymise(F.col("text"), key).alias("text"))

@@ -12,7 +12,8 @@ of labelled texts (``TRAINING_ROWS``); scoring runs in Arrow batches on the
 executors with a model of a few kilobytes.
 
 Defined results: a null text is an empty one, and all empty texts get one score.
-Rows without a label are never trained on.  Repeated rows get equal scores.
+Rows without a label are never trained on.  Repeated rows get equal scores.  Without
+labels of both kinds there is no model, and every score is 0.5.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ FILTERS = 12
 WIDTH = 4
 TRAINING_ROWS = 4000
 TRAINING_STEPS = 700
+#: Labelled texts with more characters are not among those trained on, which bounds what training holds.
+TRAINING_CHARS = 200_000
 _BATCH = 16
 THRESHOLD = 0.3
 _BYTES_AT_ONCE = 1 << 18
@@ -125,8 +128,10 @@ def train(texts: list[str], labels: list[int], steps: int = TRAINING_STEPS, seed
     return model
 
 
-def quality_score(text: Column, model: Model) -> Column:
-    """The model's score of a text column, 0 to 1."""
+def quality_score(text: Column, model: Model | None) -> Column:
+    """The model's score of a text column, 0 to 1; 0.5 without a model."""
+    if model is None:
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
@@ -140,12 +145,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Trains on ``rows`` labelled documents at most, chosen by a hash of their id; held-out ones never count."""
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
+    """Trains on ``rows`` labelled documents at most, chosen by a hash of their id; held-out ones never count.
+
+    None if they do not have labels of both kinds.
+    """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
-    pairs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").collect()
+    pairs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS).select("text", "quality").collect()
     pairs = sorted((r["text"] or "", int(r["quality"])) for r in pairs)
+    if len({q for _, q in pairs}) < 2:
+        return None
     return train([t for t, _ in pairs], [q for _, q in pairs])
 
 

@@ -10,20 +10,20 @@ that follows.  Each is compared with the nearest suffixes of earlier documents
 (by id) on both sides and with the earliest document that has the phrase, and
 the match is extended word by word to the left and right, as far as the next
 selected position can be.  Neighbours share the most text after the phrase, not
-before it, so where words stay unmatched, each run of ``MIN_WORDS`` words around
-the phrase is also looked up among the phrase's earlier documents.  Matches of at
-least ``MIN_WORDS`` words count, and those that touch are joined.  A passage is
-thus never reported for the first document that has it, and removing reported
-passages keeps one copy.
+before it, so unless the earliest document shares all of it, each run of
+``MIN_WORDS`` words around the phrase is also looked up among the phrase's
+earlier documents.  Matches of at least ``MIN_WORDS`` words count, and those that
+touch are joined.  A passage is thus never reported for the first document that
+has it, and removing reported passages keeps one copy.
 
-A phrase with more than ``GROUP`` occurrences would be one task's work.  Its
-surroundings are compared as whole runs of ``MIN_WORDS`` words instead, in groups
-of about ``GROUP``; each group's earliest document then meets those of the others.
+A phrase with more than ``GROUP`` occurrences would be one task's work.  It is
+made longer first, word by word, until fewer share it (``frequent_phrases``).
 
 Defined results: words are separated by ASCII white space.  Null, empty and
 short texts have no passages.  Passages that only repeat within one document are
 left alone.  Rows equal in id and text count as one document.  Rows without an
-id come before all others.
+id come before all others.  ``first_id`` is the smallest id among the documents
+that share at least ``MIN_WORDS`` words of the passage.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.session import run_dir
+from playmart.llm.columns import free_name, stored
+from playmart.llm.frequent_phrases import split_frequent
 
 MIN_WORDS = 50
 PHRASE = 10
@@ -46,7 +47,8 @@ WINDOW = MIN_WORDS - PHRASE + 1
 GROUP = 2048
 #: Bytes kept of each word's hash where words are compared.
 _CODE = 3
-_POSITION_BITS = 24
+_POSITION_BITS = 20
+_SECTION = (1 << _POSITION_BITS) - MIN_WORDS
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,9 +115,15 @@ def _smallest_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def selected_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(positions, hashes) of the phrases that are smallest in some window."""
-    smallest, phrases = _smallest_phrases(words)
-    at = np.unique(smallest)
-    return at, phrases[at]
+    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    # Sections share MIN_WORDS - 1 words, so every window lies in one of them.
+    for start in range(0, max(1, len(words) - MIN_WORDS + 1), _SECTION):
+        smallest, phrases = _smallest_phrases(words[start : start + _SECTION + MIN_WORDS - 1])
+        at = np.unique(smallest)
+        places.append(at + start)
+        hashes.append(phrases[at])
+    at, first = np.unique(np.concatenate(places), return_index=True)
+    return at, np.concatenate(hashes)[first]
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,31 +142,20 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _suffixes(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each selected place of a text, the words around it: as far as the next selected place can be.
 
-    For a place whose phrase occurs more than ``limit`` times, the runs of words that selected it, as
-    rows without words: their ``phrase`` is the run's hash, their ``part`` negative.
+    The words before the phrase are stored backwards, the nearest first.
     """
     for batch in batches:
         out = []
         for id_, row, text, places in zip(*[c.to_pylist() for c in batch.columns]):
-            words = word_hashes(text)
-            codes = words.view(np.uint8).reshape(-1, 8)[:, :_CODE].tobytes()
-            groups = {}
+            codes = word_hashes(text).view(np.uint8).reshape(-1, 8)[:, :_CODE].tobytes()
             for place in places:
                 here = place["at"]
-                if place["n"] > limit:
-                    groups[here] = -(-place["n"] // limit)
-                else:
-                    left = codes[_CODE * max(0, here - WINDOW) : _CODE * here]
-                    right = codes[_CODE * (here + PHRASE) : _CODE * (here + PHRASE + WINDOW)]
-                    out.append((place["phrase"], 0, id_, row, here, left, right))
-            if groups:
-                selects, runs = _smallest_phrases(words)[0], _run_hashes(words, MIN_WORDS).view(np.int64)
-                starts = np.flatnonzero(np.isin(selects, list(groups)))
-                for start, at, run in zip(starts.tolist(), selects[starts].tolist(), runs[starts].tolist()):
-                    out.append((run, -1 - row % groups[at], id_, row, start, None, None))
+                left = codes[_CODE * max(0, here - WINDOW) : _CODE * here][::-1]
+                right = codes[_CODE * (here + PHRASE) : _CODE * (here + PHRASE + WINDOW)]
+                out.append((place["phrase"], id_, row, here, left, right))
             if len(out) > 20_000:
                 yield _suffix_batch(out)
                 out = []
@@ -166,7 +163,7 @@ def _suffixes(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield _suffix_batch(out)
 
 
-_SUFFIX = pa.schema([("phrase", pa.int64()), ("part", pa.int32()), ("id", pa.int64()), ("row", pa.int64()), ("at", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
+_SUFFIX = pa.schema([("phrase", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("at", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
 
 
 def _suffix_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -188,29 +185,14 @@ def _common(a: bytes, b: bytes) -> int:
     return low
 
 
-def _common_end(a: bytes, b: bytes) -> int:
-    """Number of equal words at the end of two word sequences."""
-    n = min(len(a), len(b))
-    if not n or a[-n:] == b[-n:]:
-        return n // _CODE
-    low, high = 0, n // _CODE
-    while high - low > 1:
-        middle = (low + high) // 2
-        if a[len(a) - _CODE * middle :] == b[len(b) - _CODE * middle :]:
-            low = middle
-        else:
-            high = middle
-    return low
-
-
 def _order(id_: int | None, row: int = 0) -> tuple:
     return id_ is not None, id_ or 0, row
 
 
 def _matches(group: list[tuple]) -> Iterator[tuple]:
-    """(id, row, start, end, id of the earlier document, None) for suffixes sorted by the text after them.
+    """(id, row, start, end, id of the earlier document) for suffixes sorted by the text after them.
 
-    A suffix is (id, row, place, words before, words after).
+    A suffix is (id, row, place, words before it backwards, words after it).
     """
     order = [_order(s[0], s[1]) for s in group]
     partners: list[set[int]] = [set() for _ in group]
@@ -230,10 +212,10 @@ def _matches(group: list[tuple]) -> Iterator[tuple]:
             partners[i].add(first)
             open_.add(i)
         for j in partners[i]:
-            left, right = _common_end(before, group[j][3]), _common(after, group[j][4])
+            left, right = _common(before, group[j][3]), _common(after, group[j][4])
             if left + right >= MIN_WORDS - PHRASE:
-                yield id_, row, at - left, at + PHRASE + right, group[j][0], None
-            if left + right == words:
+                yield id_, row, at - left, at + PHRASE + right, group[j][0]
+            if left + right == words and order[j] == order[first]:
                 open_.discard(i)
     if open_ and len(group) > 2:
         yield from _matching_runs(group, order, open_)
@@ -245,45 +227,32 @@ def _matching_runs(group: list[tuple], order: list[tuple], open_: set[int]) -> I
     seen: dict[tuple[int, bytes], int] = {}
     for i in sorted(range(len(group)), key=order.__getitem__):
         id_, row, at, before, after = group[i]
-        around = before + after
-        for start in range(0, min(len(before), len(around) - others) + 1, _CODE):
+        around = before[::-1] + after
+        for start in range(max(0, len(before) - others), min(len(before), len(around) - others) + 1, _CODE):
             ahead = len(before) - start
-            if ahead <= others:
-                j = seen.setdefault((ahead, around[start : start + others]), i)
-                if i in open_ and order[j] < order[i]:
-                    begin = at - ahead // _CODE
-                    yield id_, row, begin, begin + MIN_WORDS, group[j][0], None
-
-
-def _equal_runs(run: int, group: list[tuple]) -> Iterator[tuple]:
-    """Matches of equal runs with the group's earliest document, whose own rows carry the run's hash."""
-    first = min(group, key=lambda s: _order(s[0], s[1]))
-    for id_, row, start, _, _ in group:
-        if row == first[1]:
-            yield id_, row, start, start + MIN_WORDS, None, run
-        else:
-            yield id_, row, start, start + MIN_WORDS, first[0], None
+            j = seen.setdefault((ahead, around[start : start + others]), i)
+            if i in open_ and order[j] < order[i]:
+                begin = at - ahead // _CODE
+                yield id_, row, begin, begin + MIN_WORDS, group[j][0]
 
 
-_MATCH = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64()), ("run", pa.int64())])
+_MATCH = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64())])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Goes through sorted suffixes and matches those of one phrase and part."""
+    """Goes through sorted suffixes and matches those of one phrase."""
     key, group, out = None, [], []
 
     def close() -> None:
-        if group and key[1] < 0:
-            out.extend(_equal_runs(key[0], group))
-        elif len(group) > 1:
+        if len(group) > 1:
             out.extend(_matches(group))
 
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns]
-        for phrase, part, *suffix in zip(*columns):
-            if key != (phrase, part):
+        for phrase, *suffix in zip(*columns):
+            if key != phrase:
                 close()
-                key, group = (phrase, part), []
+                key, group = phrase, []
                 if len(out) > 20_000:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCH)], schema=_MATCH)
                     out = []
@@ -324,23 +293,23 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``first_id``, an earlier document that shares it.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), _row(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    folder = run_dir(docs.sparkSession, "phrases")
-    texts.mapInArrow(_phrases, "phrase long, id long, row long, at int").write.parquet(folder)
-    phrases = docs.sparkSession.read.parquet(folder)
-    # The key comes back as an aggregate, so the join deals both sides anew and Spark can split a frequent phrase.
-    often = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("key")).where("n > 1").drop("phrase")
-    wanted = phrases.join(often, F.col("phrase") == F.col("key")).groupBy("row").agg(F.collect_set(F.struct("at", "phrase", "n")).alias("places"))
-    suffixes = texts.join(wanted, "row").select("id", "row", "text", "places").mapInArrow(partial(_suffixes, group), "phrase long, part int, id long, row long, at int, before binary, after binary")
-    dealt = suffixes.repartition("phrase", "part").sortWithinPartitions("phrase", "part", "after", "id", "row", "at")
-    folder = run_dir(docs.sparkSession, "matches")
-    dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long, run long").write.parquet(folder)
-    matches = docs.sparkSession.read.parquet(folder)
-    # Frequent runs: the earliest documents of a run's groups meet here.
-    heads = matches.where("run is not null").drop("first_id")
-    firsts = heads.groupBy("run").agg(F.min(F.struct("id", "row")).alias("first"), F.min("run").alias("key")).drop("run")
-    later = heads.join(firsts, F.col("run") == F.col("key")).where(F.col("row") != F.col("first.row"))
-    found = matches.where("run is null").drop("run").union(later.select("id", "row", "start", "end", "first.id"))
-    joined = found.groupBy("row", "id").agg(F.collect_set(F.struct("start", "end", "first_id")).alias("found"))
+    phrases = stored(texts.mapInArrow(_phrases, "phrase long, id long, row long, at int"), "phrases")
+    often = stored(phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "counts")
+
+    def around(chosen: DataFrame) -> DataFrame:
+        wanted = phrases.join(chosen, "phrase").groupBy("row").agg(F.collect_set(F.struct("at", "phrase")).alias("places"))
+        return texts.join(wanted, "row").select("id", "row", "text", "places").mapInArrow(_suffixes, "phrase long, id long, row long, at int, before binary, after binary")
+
+    suffixes, found = around(often.where(F.col("n") <= group)), None
+    frequent = often.where(F.col("n") > group)
+    if not frequent.isEmpty():
+        longer, found = split_frequent(around(frequent), group, MIN_WORDS - PHRASE, PHRASE, _CODE)
+        suffixes = suffixes.unionByName(longer)
+    dealt = suffixes.repartition("phrase").sortWithinPartitions("phrase", "after", "id", "row", "at")
+    matches = dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long")
+    if found is not None:
+        matches = matches.unionByName(found)
+    joined = matches.groupBy("row", "id").agg(F.collect_set(F.struct("start", "end", "first_id")).alias("found"))
     return joined.select("id", "row", _joined("found").alias("passages")).where(F.size("passages") > 0)
 
 
@@ -361,9 +330,10 @@ def _cut(texts: pd.Series, passages: pd.Series) -> pd.Series:
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each repeated passage left only in the first document that has it."""
-    found = shared_passages(docs, id_col, text_col).select(F.col("row").alias("_row"), F.col("passages").alias("_passages"))
-    joined = docs.withColumn("_row", _row(id_col, text_col)).join(found, "_row", "left")
-    changed = F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(_cut(F.col(text_col), F.col("_passages")))
+    row, passages = free_name(docs, "row"), free_name(docs, "passages")
+    found = shared_passages(docs, id_col, text_col).select(F.col("row").alias(row), F.col("passages").alias(passages))
+    joined = docs.withColumn(row, _row(id_col, text_col)).join(found, row, "left")
+    changed = F.when(F.col(passages).isNull(), F.col(text_col)).otherwise(_cut(F.col(text_col), F.col(passages)))
     return joined.withColumn(text_col, changed).select(*docs.columns)
 
 

@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.columns import free_name
 from playmart.operators.graph import linked_components
 
 SHINGLE_WORDS = 3
@@ -268,13 +269,13 @@ def first_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     named = docs.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), row.alias("row")).alias("id"), F.col(text_col).alias("text"))
     found = near_duplicates(named, "id", "text")
-    kept = found.where(F.col("id") == F.col("component_id")).groupBy("id").count().select(F.col("id.row").alias("_row"), F.col("count").alias("_n"))
-    kept = kept.groupBy("_row").agg(F.max("_n").alias("_n")).checkpoint()
-    rows = docs.withColumn("_row", row)
-    once = rows.join(kept.where("_n = 1"), "_row", "left_semi")
-    if kept.where("_n > 1").isEmpty():
+    name = free_name(docs, "row")
+    kept = found.where(F.col("id") == F.col("component_id")).groupBy("id").count().groupBy(F.col("id.row").alias(name)).agg(F.max("count").alias("n")).checkpoint()
+    rows = docs.withColumn(name, row)
+    once = rows.join(kept.where("n = 1").select(name), name, "left_semi")
+    if kept.where("n > 1").isEmpty():
         return once.select(*docs.columns)
-    several = rows.join(kept.where("_n > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    several = rows.join(kept.where("n > 1").select(name), name, "left_semi").dropDuplicates([name])
     return once.unionByName(several).select(*docs.columns)
 
 

@@ -96,6 +96,10 @@ def test_pigeonring_keeps_every_close_pair():
 def test_first_of_each_keeps_one_row_and_all_columns(spark):
     rng = random.Random(9)
     a, b = _words(rng, 50), _words(rng, 50)
+    # A column of the documents may have any name.
+    clashing = spark.createDataFrame([(1, a, "own"), (2, a, "own")], "doc_id long, text string, row string")
+    assert [tuple(r) for r in simhash.first_of_each(clashing).collect()] == [(1, a, "own")]
+    assert sorted(repeats.without_repeats(clashing).collect())[0]["row"] == "own"
     rows = [(5, a, "x", None, 1), (2, a, "y", "s", 1), (2, a, "y", "s", 1), (7, b, None, None, None), (None, b, "z", None, 2), (7, _words(rng, 50), "q", None, 3)]
     kept = simhash.first_of_each(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
@@ -190,3 +194,30 @@ def test_a_document_without_an_id_comes_first(spark, group):
     rows = [(i, f"{_words(rng, 60)} {passage} {_words(rng, 60)}") for i in (3, None, 1, 2)]
     found = repeats.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), group=group).collect()
     assert sorted((r["id"], [tuple(p) for p in r["passages"]]) for r in found) == [(i, [(60, 100, None)]) for i in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("group", [repeats.GROUP, 40, 3, 1])
+def test_the_split_of_frequent_phrases_does_not_change_results(spark, group):
+    """Passages and the earliest document that shares each of them, against a lookup of every run of 50 words."""
+    rng = random.Random(5)
+    short = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 2))) for _ in range(n))
+    passages = [short(n) for n in (50, 51, 60, 90, 300, 49, 30, 120)]
+    texts = [f"{short(rng.randint(0, 80))} {passages[i % 8]} {short(rng.randint(0, 4))} {rng.choice(passages)}\t{short(rng.randint(0, 80))}" for i in range(120)]
+    texts += [None, "", *texts[5:7] * 6]
+    ids = [None if i == 40 else i for i in range(len(texts))]
+    first, expected = {}, {}
+    for i in sorted(range(len(texts)), key=lambda i: (ids[i] is not None, i)):
+        words, found = (texts[i] or "").split(), []
+        runs = [" ".join(words[k : k + 50]) for k in range(len(words) - 49)]
+        for k, run in enumerate(runs):
+            owner = first.setdefault(run, i)
+            if owner != i:
+                if found and k <= found[-1][0] + found[-1][1]:
+                    start, _, earlier = found.pop()
+                else:
+                    start, earlier = k, ids[owner]
+                found.append((start, k + 50 - start, None if None in (earlier, ids[owner]) else min(earlier, ids[owner])))
+        if found:
+            expected[ids[i]] = found
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    assert {r["id"]: [tuple(p) for p in r["passages"]] for r in repeats.shared_passages(docs, group=group).collect()} == expected

@@ -54,6 +54,14 @@ def test_plans_hold_every_count():
     assert sum(n for _, n in packing.plan_sequences({2049: 5, 2047: 5})) == 5
 
 
+def test_plans_of_long_pieces_come_close_to_the_lower_bound():
+    """Two to five pieces fill a sequence here, which best fit alone packs 5% above the bound."""
+    lengths, counts = np.unique(np.random.default_rng(0).integers(700, 1900, 100_000), return_counts=True)
+    plan = packing.plan_sequences(dict(zip(lengths.tolist(), counts.tolist())))
+    least = -(-int((lengths * counts).sum()) // packing.CAPACITY)
+    assert least == 31_715 and sum(n for _, n in plan) <= 32_000
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     docs, labels = spark.read.parquet(f"{sf01}/documents.parquet"), spark.read.parquet(f"{sf01}/labels.parquet")
     model = quality.fit(docs, labels)

@@ -97,6 +97,18 @@ def test_numbers_beside_a_card_do_not_hide_it(spark):
         assert new.rpartition(" ")[0] in alone and new.rpartition(" ")[2] != text.rpartition(" ")[2]
 
 
+def test_one_number_has_one_pseudonym_however_it_is_written(spark):
+    # Made-up card and phone numbers.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"]
+    phones = ["(415) 555-0132", "415-555-0132", "415.555.0132", "+1 415 555 0132", "+1-415-555-0132"]
+    new = _column(spark, cards + phones, lambda t: pseudonyms.pseudonymise(t, "key"))
+    digits = ["".join(c for c in n if c.isdigit()) for n in new]
+    assert len(set(digits[:3])) == 1 and _luhn(digits[0]) and digits[0] != cards[1]
+    assert {d[-10:] for d in digits[3:]} == {digits[3]} != {"4155550132"}
+    assert ["".join("0" if c.isdigit() else c for c in n) for n in new] == ["".join("0" if c.isdigit() else c for c in n) for n in cards + phones]
+    assert new[6].startswith("+1 ") and new[7].startswith("+1-")
+
+
 def test_pseudonyms_are_a_permutation(spark):
     numbers = [f"{n:03d}" for n in range(1000)]
     assert sorted(_column(spark, numbers, lambda t: pseudonyms.permute_text(t, "key"))) == numbers
@@ -149,6 +161,22 @@ def test_a_furniture_word_does_not_hide_the_article(name):
     assert maintext.main_text(page) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 8])
+@pytest.mark.parametrize("name", ["comment", "reader-comments", "sidebar", "cookie-consent", "newsletter", "site-footer", "ad-banner", "comments"])
+def test_long_furniture_stays_out_of_a_short_article(name, blocks):
+    # A made-up page.
+    lines = [f"Sentence number {i} of a short article about nothing in particular." for i in range(6)]
+    other = "".join(f'<div class="{name}"><p>{"Block %d goes on and on about something else entirely. " % i * 12}</p></div>' for i in range(blocks))
+    page = f"<html><body><div class='page'><div class='post'>{''.join(f'<p>{line}</p>' for line in lines)}</div><div>{other}</div></div></body></html>"
+    assert maintext.main_text(page) == "\n".join(lines)
+
+
+def test_a_layout_named_after_its_sidebar_keeps_the_article():
+    page = '<div class="content-sidebar"><main><p>The article of this made-up page.</p></main><div class="sidebar"><p>Something else.</p></div></div>'
+    assert maintext.main_text(page) == "The article of this made-up page."
+    assert maintext.main_text('<div class="disclaimer"><p>All that the page says.</p></div>') == "All that the page says."
+
+
 def test_an_article_in_several_widgets_stays_whole():
     lines = [f"Sentence number {i} of a made-up article with some words." for i in range(6)]
     body = "".join(f'<div class="elementor-widget-container"><p>{line}</p></div>' for line in lines)
