@@ -54,8 +54,8 @@ PRICED_LENGTHS = 96
 FREE_SHARE = 0.001
 #: How fast a length's price grows with its uncovered share.
 PRICE_GROWTH = 0.3
-#: Words remembered by each worker; when full, it starts anew.
-REMEMBERED = 600_000
+#: Words remembered by each worker; those not used lately go first.
+REMEMBERED = 300_000
 _TEXTS_AT_ONCE = 250
 _BEYOND_LATIN = regex.compile("[^\\x00-\\xff]").search
 _NUMBERED_APART = 64
@@ -82,7 +82,9 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        #: Ids by word; those of words not used lately are in ``older``.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -124,10 +126,11 @@ class WordTokenizer:
             cut = [[] if w else self._parts(t) for t, w in zip(some, whole)]
             parts = set().union(*cut)
             new = parts.difference(self.words)
-            if len(self.words) + len(new) > REMEMBERED:
-                self.words.clear()
-                new = parts
-            new = list(new)
+            if len(self.words) + len(new) > REMEMBERED // 2:
+                self.older, self.words, new = self.words, {}, parts
+            known = new.intersection(self.older)
+            self.words.update(zip(known, map(self.older.__getitem__, known)))
+            new = list(new - known)
             self.words.update(zip(new, self._encode_parts(new)))
             ids = self.words.__getitem__
             out += [self._encode([t])[0] if w else b"".join(map(ids, own)) for t, w, own in zip(some, whole, cut)]

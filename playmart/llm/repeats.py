@@ -286,12 +286,8 @@ def _row(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, text_col)
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group: int = GROUP) -> DataFrame:
-    """Per document with repeated passages: id, row (a hash of id and text) and ``passages``.
-
-    A passage has its first word's number ``start``, its number of ``words`` and
-    ``first_id``, an earlier document that shares it.
-    """
+def _matched(docs: DataFrame, id_col: str, text_col: str, group: int) -> DataFrame:
+    """Per document with repeated text: row, id and ``found``, matches (start, end, first_id) that may overlap."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), _row(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     phrases = stored(texts.mapInArrow(_phrases, "phrase long, id long, row long, at int"), "phrases")
     often = stored(phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "counts")
@@ -309,31 +305,39 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     matches = dealt.mapInArrow(_neighbours, "id long, row long, start int, end int, first_id long")
     if found is not None:
         matches = matches.unionByName(found)
-    joined = matches.groupBy("row", "id").agg(F.collect_set(F.struct("start", "end", "first_id")).alias("found"))
-    return joined.select("id", "row", _joined("found").alias("passages")).where(F.size("passages") > 0)
+    return matches.groupBy("row", "id").agg(F.collect_set(F.struct("start", "end", "first_id")).alias("found"))
+
+
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group: int = GROUP) -> DataFrame:
+    """Per document with repeated passages: id, row (a hash of id and text) and ``passages``.
+
+    A passage has its first word's number ``start``, its number of ``words`` and
+    ``first_id``, an earlier document that shares it.
+    """
+    return _matched(docs, id_col, text_col, group).select("id", "row", _joined("found").alias("passages"))
 
 
-def cut_passages(text: str, passages: list) -> str:
-    """``text`` without the passages' words and the white space after them."""
+def cut_passages(text: str, matches: list) -> str:
+    """``text`` without the words from each match's ``start`` to its ``end`` and the white space after them."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     starts = np.append(word_borders(data)[0], len(data))
     keep = np.ones(len(data), bool)
-    for p in passages:
-        keep[starts[p["start"]] : starts[p["start"] + p["words"]]] = False
+    for m in matches:
+        keep[starts[m["start"]] : starts[m["end"]]] = False
     return data[keep].tobytes().decode("utf-8", "surrogatepass")
 
 
 @F.pandas_udf(T.StringType())
-def _cut(texts: pd.Series, passages: pd.Series) -> pd.Series:
-    return pd.Series([t if p is None or t is None else cut_passages(t, p) for t, p in zip(texts, passages)], dtype="object")
+def _cut(texts: pd.Series, matches: pd.Series) -> pd.Series:
+    return pd.Series([t if m is None or t is None else cut_passages(t, m) for t, m in zip(texts, matches)], dtype="object")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each repeated passage left only in the first document that has it."""
-    row, passages = free_name(docs, "row"), free_name(docs, "passages")
-    found = shared_passages(docs, id_col, text_col).select(F.col("row").alias(row), F.col("passages").alias(passages))
+    row, matches = free_name(docs, "row"), free_name(docs, "matches")
+    found = _matched(docs, id_col, text_col, GROUP).select(F.col("row").alias(row), F.col("found").alias(matches))
     joined = docs.withColumn(row, _row(id_col, text_col)).join(found, row, "left")
-    changed = F.when(F.col(passages).isNull(), F.col(text_col)).otherwise(_cut(F.col(text_col), F.col(passages)))
+    changed = F.when(F.col(matches).isNull(), F.col(text_col)).otherwise(_cut(F.col(text_col), F.col(matches)))
     return joined.withColumn(text_col, changed).select(*docs.columns)
 
 
