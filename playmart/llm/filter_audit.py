@@ -51,9 +51,9 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     # Keys come back as aggregates, so each join deals both sides anew and Spark can split a frequent one.
     often = hashed.select("hash").groupBy("hash").agg(F.min("hash").alias("key"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     again = hashed.join(often, F.col("hash") == F.col("key"), "left_semi")
-    first = again.groupBy("hash", "text").agg(F.min("hash").alias("same_hash"), F.min("text").alias("same_text"), F.min("id").alias("smallest"))
-    earlier = (F.col("again.hash") == F.col("first.same_hash")) & (F.col("again.text") == F.col("first.same_text")) & (F.col("first.smallest") < F.col("again.id"))
-    return again.alias("again").join(first.select("same_hash", "same_text", "smallest").alias("first"), earlier, "left_semi").select("row.*")
+    first = again.groupBy(F.col("text").alias("same_text")).agg(F.min("hash").alias("same_hash"), F.min("id").alias("smallest"))
+    earlier = (F.col("hash") == F.col("same_hash")) & (F.col("text") == F.col("same_text")) & (F.col("smallest") < F.col("id"))
+    return again.join(first, earlier, "left_semi").select("row.*")
 
 
 def order_effects(counts: DataFrame, filters: str = FILTERS) -> DataFrame:

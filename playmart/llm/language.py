@@ -131,10 +131,13 @@ def held_out(doc_id: Column) -> Column:
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
     """Learns from about ``rows`` documents of every value of ``lang``; held-out ones never count."""
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).where(F.length("text") <= TRAINING_CHARS).select("text", "lang")
-    counts = known.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("n") < F.lit(rows << 30)
+    counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    n = F.element_at(F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]), F.col("lang"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * n < F.lit(rows << 30)
     # A text that many rows repeat is trained on once.
-    pairs = known.join(counts, (F.col("lang") == F.col("of")) & drawn).select("lang", "text").distinct().collect()
+    pairs = known.where(drawn).select("lang", "text").distinct().collect()
     pairs = sorted((r["lang"], r["text"]) for r in pairs)
     return train([t for _, t in pairs], [lang for lang, _ in pairs])
 
