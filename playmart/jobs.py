@@ -17,7 +17,9 @@ from playmart.operators import star
 from playmart.plans import (
     blocks,
     catalog,
+    churn,
     fact_reports,
+    habits,
     incremental,
     listening,
     loading,
@@ -686,3 +688,38 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-log lines checked against the staging-event schema."""
     return validate_event_schema(spark, data_dir)
+
+
+# -- listening habits --------------------------------------------------------
+
+def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.song_skip_rate(tables.listen_log(spark, data_dir))
+
+
+def listener_year_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.listener_year_recap(tables.listen_log(spark, data_dir))
+
+
+def peak_concurrent_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.peak_concurrent_listeners(tables.listen_log(spark, data_dir))
+
+
+def predict_listener_churn(spark: SparkSession, data_dir: str, moment: int | None = None) -> DataFrame:
+    return churn.predict_listener_churn(tables.listen_log(spark, data_dir), moment)
+
+
+# -- late songs and erasure ----------------------------------------------------
+
+def recover_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With both event sources matched to the stored catalog, deliver the song files and add the plays they recover."""
+    wh = new_warehouse(spark)
+    wh.load_staging(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    loading.load_event_logs(wh, tables.log_lines(spark, data_dir), tables.json_paths(spark, data_dir))
+    wh.build_star()
+    return incremental.recover_late_songs(wh, tables.song_docs(spark, data_dir))
+
+
+def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build the warehouse, then erase everyone who confirmed a cancellation."""
+    wh = _loaded_warehouse(spark, data_dir)
+    return incremental.erase_listeners(wh, incremental.cancelled_listeners(tables.listen_log(spark, data_dir)))

@@ -125,11 +125,11 @@ def column_report(
 ) -> DataFrame:
     """Per declared column: items carrying its key and items whose value does not fit.
 
-    Only non-blank items that are exactly one JSON object are counted.  With
+    Only non-blank items that are exactly one valid JSON object are counted.  With
     ``unknown_row``, one more row counts items holding any other top-level key.
     """
     text = F.col(text_col)
-    ok = items.where(~jl.is_blank(text) & jl.is_one_object(text))
+    ok = items.where(~jl.is_blank(text) & jl.is_valid_object(text))
     keys = F.json_object_keys(text)
     raw = jl._extract(text, spec, paths)
     aggs = []

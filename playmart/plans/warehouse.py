@@ -2,8 +2,9 @@
 
 Tables are Parquet data-source tables registered in the session catalog.  Each
 creation gives a table a new folder under the warehouse location, so dropping
-a table only forgets it and a re-created table always starts empty; no file is
-ever deleted by this module.  Appends go through Spark's job commit, so a
+a table only forgets it and a re-created table always starts empty.  Files are
+deleted only to erase rows for good, and only in folders that the same
+``Warehouse`` object made.  Appends go through Spark's job commit, so a
 failed insert (for example a NULL in a NOT NULL column) leaves the table as it
 was.
 """
@@ -28,6 +29,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._made: set[str] = set()
+        #: Folders with erased rows that another run made; whoever owns them has to delete them.
+        self.left_over: list[str] = []
         self.database = database or f"playmart_{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/_db'"
@@ -50,6 +54,7 @@ class Warehouse:
                 f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) "
                 f"USING parquet LOCATION '{folder}'"
             )
+            self._made.add(folder)
 
     def drop_tables(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> None:
         """Forget each table; a missing table is not an error."""
@@ -75,17 +80,37 @@ class Warehouse:
         """Append rows, matched to the declared columns by name; NOT NULL enforced."""
         self._conform(spec, rows).write.insertInto(self.qualified(spec.name), overwrite=False)
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame) -> None:
+    def _folder(self, name: str) -> str:
+        """The folder that a table's files are in."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def _delete(self, folder: str) -> None:
+        """Deletes a table's former folder if this object made it; otherwise notes it in ``left_over``."""
+        made = next((m for m in self._made if folder.split(":", 1)[-1].lstrip("/") == m.split(":", 1)[-1].lstrip("/")), None)
+        if made is None:
+            self.left_over.append(folder)
+            return
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._made.remove(made)
+
+    def overwrite(self, spec: TableSpec, rows: DataFrame, purge: bool = False) -> None:
         """Replace the table's rows; NOT NULL enforced.
 
         The new rows go to a fresh folder and the table is then pointed at it,
         so a failed write leaves the table as it was and readers never see a
-        half-written table.  The rows may read the table itself.
+        half-written table.  The rows may read the table itself.  With ``purge``,
+        the former files are deleted after the switch.
         """
+        former = self._folder(spec.name) if purge else None
         folder = f"{self.location}/{spec.name}/{uuid.uuid4().hex[:12]}"
         self._conform(spec, rows).write.parquet(folder)
+        self._made.add(folder)
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+        if former is not None:
+            self._delete(former)
 
     def max_id(self) -> int:
         """Highest stored songplay id, or -1 when the fact table is empty."""

@@ -94,6 +94,11 @@ def convert(raw: Column, dtype: T.DataType, num: Column | None = None) -> tuple[
     raise TypeError(f"unsupported column type {dtype}")
 
 
+def is_valid_object(text: Column) -> Column:
+    """Exactly one JSON object that the loader's parser accepts."""
+    return is_one_object(text) & F.from_json(text, f"{_ANY_KEY} string, {_INVALID} string", _STRICT)[_INVALID].isNull()
+
+
 def _parsed_struct(text: Column, paths: list[str]) -> Column | None:
     """One struct of raw values when every path names a distinct top-level key."""
     keys = [top_level_key(p) for p in paths]
