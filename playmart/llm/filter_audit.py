@@ -45,15 +45,16 @@ def text_failures(text: Column) -> Column:
 
 
 def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text a row with a smaller id has as well."""
+    """The rows of ``docs`` whose text a row with a smaller id has as well, with the text's ``hash`` in its place."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hashed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
+    hashed = docs.select(others.alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
     # Keys come back as aggregates, so each join deals both sides anew and Spark can split a frequent one.
     often = hashed.select("hash").groupBy("hash").agg(F.min("hash").alias("key"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     again = hashed.join(often, F.col("hash") == F.col("key"), "left_semi")
     first = again.groupBy(F.col("text").alias("same_text")).agg(F.min("hash").alias("same_hash"), F.min("id").alias("smallest"))
     earlier = (F.col("hash") == F.col("same_hash")) & (F.col("text") == F.col("same_text")) & (F.col("smallest") < F.col("id"))
-    return again.join(first, earlier, "left_semi").select("row.*")
+    return again.join(first, earlier, "left_semi").select("row.*", "hash")
 
 
 def order_effects(counts: DataFrame, filters: str = FILTERS) -> DataFrame:
@@ -96,9 +97,8 @@ def audit(docs: DataFrame, labels: DataFrame, part_col: str = "source") -> DataF
     """The effects of every order of the five filters on ``docs`` (doc_id, text and ``part_col``), by part."""
     text, part = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")
     rows = docs.select("doc_id", "text", part_col)
-    key = ["doc_id", F.xxhash64(text).alias("hash"), part]
-    repeated = copies(rows).select(*key, F.lit(1 << FILTERS.index("E")).alias("failed"), F.lit(0).alias("n"))
-    failed = rows.select(*key, text_failures(text).alias("failed"), F.lit(1).alias("n")).unionByName(repeated)
+    repeated = copies(rows).select("doc_id", "hash", part, F.lit(1 << FILTERS.index("E")).alias("failed"), F.lit(0).alias("n"))
+    failed = rows.select("doc_id", F.xxhash64(text).alias("hash"), part, text_failures(text).alias("failed"), F.lit(1).alias("n")).unionByName(repeated)
     combined = failed.groupBy("doc_id", "hash", "part").agg(F.bit_or("failed").alias("failed"), F.sum("n").alias("n"))
     known = labels.groupBy(F.col("doc_id").alias("of")).agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     labelled = combined.join(known, F.col("doc_id") == F.col("of"), "left")
