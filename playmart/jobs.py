@@ -18,6 +18,7 @@ from playmart.plans import (
     blocks,
     catalog,
     churn,
+    external_reports,
     fact_reports,
     habits,
     incremental,
@@ -704,10 +705,31 @@ def peak_concurrent_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.peak_concurrent_listeners(tables.listen_log(spark, data_dir))
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.shared_accounts(tables.listen_log(spark, data_dir))
+
+
+def lost_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the sessions of the stored event log and the delivered log files together."""
+    delivered = jsonload.parse_event_lines(tables.log_lines(spark, data_dir), jsonload.event_paths(tables.json_paths(spark, data_dir))).valid
+    position = ["sessionId", "itemInSession"]
+    return loading.lost_session_events(tables.listen_log(spark, data_dir).select(*position).unionByName(delivered.select(*position)))
+
+
 def predict_listener_churn(spark: SparkSession, data_dir: str, moment: int | None = None) -> DataFrame:
     return churn.predict_listener_churn(tables.listen_log(spark, data_dir), moment)
 
 
+# -- figures for others --------------------------------------------------------
+
+def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return external_reports.artist_payouts(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def anonymous_listener_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return external_reports.anonymous_listener_export(tables.listen_log(spark, data_dir))
+
+
 # -- late songs and erasure ----------------------------------------------------
 
 def recover_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,25 +114,35 @@ FROM totals LEFT JOIN artists USING (userId, year) LEFT JOIN songs USING (userId
 """
 
 
-def peak_concurrent_listeners(events: DataFrame) -> DataFrame:
-    """Per UTC day, the most listeners with music playing in the same second, and the first such second.
+def _playing(events: DataFrame, by: list[str]) -> DataFrame:
+    """When music plays for each ``by``: disjoint spans of whole seconds (start, end), cut at full hours.
 
-    Plays are cut at full hours, so each hour is counted on its own.  Within a
-    listener's hour, a play counts from where the earlier ones end.  What is left
-    is the number of listeners who start and stop in each second, at most 3,601
-    rows for an hour.
+    Within an hour, a play counts from where the earlier ones end.
     """
     played = plays(events).where(_is_finite(F.col("length")) & (F.col("length") > 0))
     start = tp.int_divide("ts", 1000)
-    spans = played.select("userId", start.alias("start"), (start + F.ceil(F.least("length", F.lit(_LONGEST)))).alias("end")).distinct()
+    spans = played.select(*by, start.alias("start"), (start + F.ceil(F.least("length", F.lit(_LONGEST)))).alias("end")).groupBy(*by, "start").agg(F.max("end").alias("end"))
     hours = F.sequence(F.floor(F.col("start") / _HOUR), F.floor((F.col("end") - 1) / _HOUR))
-    pieces = spans.select("userId", "start", "end", F.explode(hours).alias("hour")).select(
-        "userId", "hour", F.greatest("start", F.col("hour") * _HOUR).alias("start"), F.least("end", (F.col("hour") + 1) * _HOUR).alias("end")
+    pieces = spans.select(*by, "start", "end", F.explode(hours).alias("hour")).select(
+        *by, "hour", F.greatest("start", F.col("hour") * _HOUR).alias("start"), F.least("end", (F.col("hour") + 1) * _HOUR).alias("end")
     )
-    earlier = Window.partitionBy("userId", "hour").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    own = pieces.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
-    steps = own.select("hour", F.inline(F.array(F.struct(F.col("start").alias("second"), F.lit(1).alias("n")), F.struct(F.col("end").alias("second"), F.lit(-1).alias("n")))))
-    changes = steps.groupBy("hour", "second").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy(*by, "hour").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+
+
+def _changes(spans: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` and second, how many more of the spans begin than end (``n``)."""
+    steps = F.array(F.struct(F.col("start").alias("second"), F.lit(1).alias("n")), F.struct(F.col("end").alias("second"), F.lit(-1).alias("n")))
+    return spans.select(*by, F.inline(steps)).groupBy(*by, "second").agg(F.sum("n").alias("n"))
+
+
+def peak_concurrent_listeners(events: DataFrame) -> DataFrame:
+    """Per UTC day, the most listeners with music playing in the same second, and the first such second.
+
+    Each hour is counted on its own, from the number of listeners who start and
+    stop in each second: at most 3,601 rows for an hour.
+    """
+    changes = _changes(_playing(events, ["userId"]), ["hour"])
     active = changes.select("hour", "second", F.sum("n").over(Window.partitionBy("hour").orderBy("second")).alias("listeners"))
     # An hour's last change may fall on the next hour's first second, where nobody of this hour is left.
     day = F.floor(F.col("hour") / 24).cast("int")
@@ -152,3 +162,30 @@ WITH active AS (
 )
 SELECT day, n AS peak_listeners, make_timestamp(second * 1000000) AS peak_at FROM ranked WHERE place = 1
 """
+
+
+def shared_accounts(events: DataFrame) -> DataFrame:
+    """Listeners with music playing in two or more sessions in the same second: for how long, in how many, and since when.
+
+    Overlapping plays of one session are one span, so only different sessions
+    add up.  Each listener's hour is counted on its own.
+    """
+    hour = Window.partitionBy("userId", "hour").orderBy("second")
+    active = _changes(_playing(events, ["userId", "sessionId"]), ["userId", "hour"]).select(
+        "userId", "second", F.sum("n").over(hour).alias("sessions"), (F.lead("second").over(hour) - F.col("second")).alias("seconds")
+    )
+    return active.where("sessions > 1").groupBy(F.col("userId").alias("user_id")).agg(
+        F.sum("seconds").alias("shared_seconds"), F.max("sessions").alias("most_sessions"), F.timestamp_add("SECOND", F.min("second"), tp.epoch()).alias("first_shared_at")
+    )
+
+
+SHARED_ACCOUNTS_SQL = """
+WITH active AS (
+    SELECT DISTINCT userId, sessionId, unnest(range(ts // 1000, ts // 1000 + CAST(ceil(length) AS BIGINT))) AS second
+    FROM listen_log WHERE page = 'NextSong' AND userId IS NOT NULL AND isfinite(length) AND length > 0
+), shared AS (
+    SELECT userId, second, count(*) AS n FROM active GROUP BY ALL HAVING n > 1
+)
+SELECT userId AS user_id, count(*) AS shared_seconds, max(n) AS most_sessions, make_timestamp(min(second) * 1000000) AS first_shared_at
+FROM shared GROUP BY userId
+"""

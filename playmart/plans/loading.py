@@ -195,6 +195,26 @@ def late_arrivals(valid_events: DataFrame) -> DataFrame:
     )
 
 
+def lost_session_events(events: DataFrame) -> DataFrame:
+    """Sessions with gaps in the numbering of their events: events held and lost, gaps and the first lost position.
+
+    Positions count from 0.  Each one held also marks the position after it, so a
+    run of held positions begins where there is no such mark, and ends at a mark
+    without an event.  A session's rows are never sorted or brought together.
+    """
+    held = events.where(F.col("itemInSession") >= 0).select(F.col("sessionId").alias("session_id"), F.col("itemInSession").cast("long").alias("at")).where("session_id is not null")
+    marks = F.array(F.struct(F.col("at").alias("at"), F.lit(1).alias("mark")), F.struct((F.col("at") + 1).alias("at"), F.lit(2).alias("mark")))
+    positions = held.select("session_id", F.inline(marks)).groupBy("session_id", "at").agg(F.bit_or("mark").alias("mark"))
+    here, after = F.col("mark") != 2, F.col("mark") == 2
+    sessions = positions.groupBy("session_id").agg(
+        F.count_if(here).alias("held_events"),
+        (F.max(F.when(here, F.col("at"))) + 1 - F.count_if(here)).alias("lost_events"),
+        F.count_if((F.col("mark") == 1) & (F.col("at") > 0)).alias("gaps"),
+        F.when(F.min(F.when(here, F.col("at"))) > 0, 0).otherwise(F.min(F.when(after, F.col("at")))).cast("long").alias("first_lost"),
+    )
+    return sessions.where("lost_events > 0")
+
+
 def reconcile_source(
     wh: Warehouse, lines: DataFrame, paths_table: DataFrame, docs: DataFrame
 ) -> DataFrame:
@@ -302,6 +322,19 @@ LOAD_EVENT_LOGS_SQL = f"SELECT {_EV_COLS}, path, line FROM {_EV} WHERE load_stat
 
 STREAM_RAW_LOG_INGEST_SQL = LOAD_EVENT_LOGS_SQL
 
+LOST_SESSION_EVENTS_SQL = f"""
+WITH held AS (
+    SELECT DISTINCT sessionId, CAST(itemInSession AS BIGINT) AS place
+    FROM (SELECT sessionId, itemInSession FROM listen_log UNION ALL SELECT sessionId, itemInSession FROM {_EV} WHERE load_status = 'loaded')
+    WHERE sessionId IS NOT NULL AND itemInSession >= 0
+), steps AS (
+    SELECT *, coalesce(lag(place) OVER (PARTITION BY sessionId ORDER BY place), -1) AS before FROM held
+)
+SELECT sessionId AS session_id, count(*) AS held_events, max(place) + 1 - count(*) AS lost_events,
+    count_if(place > before + 1) AS gaps, min(before + 1) FILTER (place > before + 1) AS first_lost
+FROM steps GROUP BY sessionId HAVING max(place) + 1 > count(*)
+"""
+
 LOAD_SONG_FILES_SQL = f"SELECT {_SO_COLS}, path FROM {_SO} WHERE load_status = 'loaded'"
 
 LOAD_STAGING_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
 from playmart.operators import star
-from playmart.plans import churn, habits, incremental, loading
+from playmart.plans import churn, external_reports, habits, incremental, loading
 from playmart.sources import tables
 
 
@@ -24,11 +24,23 @@ def _rows(rows):
     return sorted((tuple(_plain(v) for v in r) for r in rows), key=str)
 
 
-@pytest.mark.parametrize("name", ["song_skip_rate", "listener_year_recap", "peak_concurrent_listeners"])
+ODD_ROWS = {
+    "song_skip_rate": habits.SONG_SKIP_RATE_SQL,
+    "listener_year_recap": habits.LISTENER_YEAR_RECAP_SQL,
+    "peak_concurrent_listeners": habits.PEAK_CONCURRENT_LISTENERS_SQL,
+    "shared_accounts": habits.SHARED_ACCOUNTS_SQL,
+    "artist_payouts": external_reports.ARTIST_PAYOUTS_SQL,
+    "anonymous_listener_export": external_reports.ANONYMOUS_LISTENER_EXPORT_SQL,
+    "lost_session_events": loading.LOST_SESSION_EVENTS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ODD_ROWS))
 def test_odd_rows_equal_the_reference_sql(spark, odd, name):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW listen_log AS SELECT * FROM '{odd}/listen_log.parquet'")
-    assert _rows(getattr(jobs, name)(spark, odd).collect()) == _rows(con.execute(getattr(habits, f"{name.upper()}_SQL")).fetchall())
+    for table in ("listen_log", "song_catalog", "log_lines", "json_paths"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd}/{table}.parquet'")
+    assert _rows(getattr(jobs, name)(spark, odd).collect()) == _rows(con.execute(ODD_ROWS[name]).fetchall())
 
 
 def _events(spark, rows):
@@ -57,6 +69,28 @@ def test_peaks_count_overlapping_plays_of_one_listener_once(spark):
     assert found == [(dt.date(1970, 1, 1), 2, epoch + dt.timedelta(seconds=50)), (dt.date(1970, 1, 2), 1, epoch + dt.timedelta(days=1))]
 
 
+def test_only_different_sessions_share_an_account(spark):
+    rows = [(1, 1, 10, "a", 100.0), (1, 1, 20, "b", 20.0), (1, 2, 105, "c", 10.0), (1, 3, 108, "d", 1.2), (2, 1, 50, "e", 9.0), (3, 1, 3595, "f", 10.0), (3, 2, 3598, "g", 4.5)]
+    found = [tuple(r) for r in habits.shared_accounts(_events(spark, rows + rows)).orderBy("user_id").collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    assert found == [(1, 5, 3, epoch + dt.timedelta(seconds=105)), (3, 5, 2, epoch + dt.timedelta(seconds=3598))]
+
+
+def test_payouts_share_out_every_fee(spark, sf001):
+    events, catalog = tables.listen_log(spark, sf001), tables.song_catalog(spark, sf001)
+    paying = star.plays(events).where("level = 'paid'").select("userId", F.month(F.timestamp_millis("ts"))).distinct().count()
+    for fee in (1, 7, 1000):
+        due = external_reports.artist_payouts(events, catalog, fee)
+        assert due.agg(F.sum("payout_cents")).first()[0] == fee * paying > 0
+
+
+def test_lost_events_by_position(spark):
+    held = {1: [0, 1, 2], 2: [3, 3, 5], 3: [0, 2, 6, 7], None: [4], 4: [-1, 0], 5: [2**31 - 1]}
+    rows = spark.createDataFrame([(s, p) for s, ps in held.items() for p in ps] + [(1, None)], "sessionId int, itemInSession int")
+    found = sorted(tuple(r) for r in loading.lost_session_events(rows).collect())
+    assert found == [(2, 2, 4, 2, 0), (3, 4, 4, 2, 1), (5, 1, 2**31 - 1, 1, 0)]
+
+
 def _auc(scores, outcomes):
     pairs = [(a > b) + (a == b) / 2 for a, x in zip(scores, outcomes) if x for b, y in zip(scores, outcomes) if not y]
     return sum(pairs) / len(pairs)
