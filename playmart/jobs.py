@@ -27,6 +27,7 @@ from playmart.plans import (
     quality,
     recommend,
     reports,
+    upkeep,
 )
 from playmart.plans.star_view import from_inputs
 from playmart.plans.warehouse import Warehouse
@@ -444,6 +445,10 @@ def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return final(spark)
 
 
+def stream_advert_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.advert_upgrades(streams.event_stream(spark, data_dir), run_dir(spark, "stream-adverts"))(spark)
+
+
 def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     final = streams.session_windows(
@@ -745,3 +750,36 @@ def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and build the warehouse, then erase everyone who confirmed a cancellation."""
     wh = _loaded_warehouse(spark, data_dir)
     return incremental.erase_listeners(wh, incremental.cancelled_listeners(tables.listen_log(spark, data_dir)))
+
+
+# -- upkeep of stored tables ---------------------------------------------------
+
+def refresh_daily_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily song totals of the event log, then bring them up to date with the delivered log files."""
+    cat = tables.song_catalog(spark, data_dir)
+    totals = upkeep.DailySongTotals(spark, run_dir(spark, "daily-songs"))
+    totals.add(tables.listen_log(spark, data_dir), cat, spark.createDataFrame([("listen_log",)], "path string"))
+    return totals.refresh(tables.log_lines(spark, data_dir), jsonload.event_paths(tables.json_paths(spark, data_dir)), cat)
+
+
+def withdraw_log_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the star from the event log and the delivered log files, then take back one file (the first by path)."""
+    wh = new_warehouse(spark)
+    lines = tables.log_lines(spark, data_dir)
+    wh.load_staging(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    loading.load_event_logs(wh, lines, tables.json_paths(spark, data_dir))
+    wh.build_star()
+    return upkeep.withdraw_log_file(wh, path or lines.agg({"path": "min"}).first()[0])
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the facts to a table by day in many small loads, then merge each day's files."""
+    events, cat = tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    stored = upkeep.FactDays(new_warehouse(spark))
+    facts = star.songplays(events, cat, 0)
+    stored.append(facts.repartition(SMALL_LOADS))
+    return stored.compact()
+
+
+#: Files that the example of small loads leaves for each day.
+SMALL_LOADS = 16

@@ -19,6 +19,7 @@ from playmart.functions import timeparts as tp
 from playmart.plans import reports
 from playmart.plans.star_view import StarView
 from playmart.plans.warehouse import Warehouse
+from playmart.session import path_exists
 from playmart.sources import jsonload as jl
 from playmart.schemas import STAGING_SONGS, TableSpec
 
@@ -46,26 +47,63 @@ class LoadOutcome:
         ).select(F.lit(table_name).alias("table_name"), "rows_loaded", "rows_quarantined")
 
 
-def _materialize(wh: Warehouse, parsed: jl.Parsed, label: str) -> jl.Parsed:
-    """Write the parsed items once; later reads (staging, quarantine) use the written copy."""
-    folder = f"{wh.location}/_parsed/{label}-{uuid.uuid4().hex[:12]}"
-    parsed.rows.write.parquet(folder)
-    return jl.Parsed(wh.spark.read.parquet(folder), parsed.spec, parsed.id_cols)
-
-
-def quarantine_path(wh: Warehouse, spec: TableSpec) -> str:
-    return f"{wh.location}/quarantine/{spec.name}"
-
-
 def _load(wh: Warehouse, parsed: jl.Parsed, strict: bool, label: str) -> LoadOutcome:
+    """Append what can load and quarantine the rest, from one written copy of the parsed items.
+
+    The quarantine entries are written last, in a folder named after the delivery: where it is there, the load is complete.
+    """
     if strict:
         jl.ensure_all_loadable(parsed, label)
-    stored = _materialize(wh, parsed, label)
+    delivery = uuid.uuid4().hex[:12]
+    folder = f"{wh.location}/_parsed/{parsed.spec.name}/{delivery}"
+    parsed.rows.write.parquet(folder)
+    stored = jl.Parsed(wh.spark.read.parquet(folder), parsed.spec, parsed.id_cols)
     wh.append(stored.spec, stored.valid)
-    stored.quarantine.write.mode("append").parquet(quarantine_path(wh, stored.spec))
+    stored.quarantine.write.parquet(f"{wh.location}/{QUARANTINE}/{stored.spec.name}/delivery={delivery}")
     return LoadOutcome(stored)
 
 
+# -- deliveries of log files: what they brought, and what was taken back ---------
+
+QUARANTINE = "quarantine"
+_WITHDRAWN = "path string, delivery string, table_name string"
+
+
+def _withdrawals(wh: Warehouse, table_name: str) -> DataFrame:
+    folder = f"{wh.location}/_withdrawn"
+    noted = wh.spark.read.schema(_WITHDRAWN).parquet(folder) if path_exists(wh.spark, folder) else wh.spark.createDataFrame([], _WITHDRAWN)
+    return noted.where(F.col("table_name") == table_name).select("path", "delivery").distinct()
+
+
+def delivered_events(wh: Warehouse, path: str, table_name: str) -> DataFrame:
+    """The events that complete loads of the log file ``path`` brought, but for those already withdrawn from a table."""
+    spark, spec = wh.spark, schemas.STAGING_EVENTS
+    folder = f"{wh.location}/_parsed/{spec.name}"
+    fields = f"path string, load_status string, {spec.ddl().replace(' NOT NULL', '')}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], spec.schema)
+    copies = spark.read.schema(fields).option("recursiveFileLookup", "true").parquet(folder)
+    rows = copies.where(F.col("path") == path).withColumn("delivery", F.regexp_extract(F.col("_metadata.file_path"), "/([0-9a-f]{12})/[^/]*$", 1))
+    left = rows.join(_withdrawals(wh, table_name), ["path", "delivery"], "left_anti")
+    # A file is delivered a few times at most.
+    loads = [r["delivery"] for r in left.select("delivery").distinct().collect()]
+    complete = [d for d in loads if path_exists(spark, f"{wh.location}/{QUARANTINE}/{spec.name}/delivery={d}/_SUCCESS")]
+    return left.where(F.col("delivery").isin(complete) & (F.col("load_status") == jl.LOADED)).select("delivery", *spec.columns)
+
+
+def note_withdrawal(wh: Warehouse, path: str, table_name: str) -> None:
+    """Note that a table no longer has the rows that the log file ``path`` brought so far."""
+    loads = wh.spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.location}/_parsed/{schemas.STAGING_EVENTS.name}").where(F.col("path") == path)
+    delivery = F.regexp_extract(F.col("_metadata.file_path"), "/([0-9a-f]{12})/[^/]*$", 1)
+    loads.select("path", delivery.alias("delivery"), F.lit(table_name).alias("table_name")).distinct().write.mode("append").parquet(f"{wh.location}/_withdrawn")
+
+
+def quarantined_lines(wh: Warehouse) -> DataFrame:
+    """Event-log lines that could not load, without those of withdrawn files."""
+    entries = wh.spark.read.parquet(f"{wh.location}/{QUARANTINE}/{schemas.STAGING_EVENTS.name}")
+    return entries.join(_withdrawals(wh, QUARANTINE), ["path", "delivery"], "left_anti").drop("delivery")
+
+
 def load_event_logs(
     wh: Warehouse, lines: DataFrame, paths_table: DataFrame, strict: bool = False
 ) -> LoadOutcome:

@@ -86,14 +86,35 @@ class Warehouse:
         return described.where("col_name = 'Location'").first()["data_type"]
 
     def _delete(self, folder: str) -> None:
-        """Deletes a table's former folder if this object made it; otherwise notes it in ``left_over``."""
-        made = next((m for m in self._made if folder.split(":", 1)[-1].lstrip("/") == m.split(":", 1)[-1].lstrip("/")), None)
+        """Deletes a former folder if it is one that this object made, or lies in one; otherwise notes it in ``left_over``."""
+        plain = lambda path: "/" + path.split(":", 1)[-1].strip("/")
+        made = next((m for m in self._made if f"{plain(folder)}/".startswith(f"{plain(m)}/")), None)
         if made is None:
             self.left_over.append(folder)
             return
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        self._made.remove(made)
+        if plain(folder) == plain(made):
+            self._made.remove(made)
+
+    def new_folder(self, name: str) -> str:
+        """A folder of its own for new files of a table."""
+        folder = f"{self.location}/{name}/{uuid.uuid4().hex[:12]}"
+        self._made.add(folder)
+        return folder
+
+    def create_partitioned(self, name: str, ddl: str, by: str) -> None:
+        """Create a table with a folder for each value of ``by``, unless it exists."""
+        if not self.exists(name):
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet PARTITIONED BY ({by}) LOCATION '{self.new_folder(name)}'")
+
+    def switch_partition(self, name: str, partition: str, folder: str) -> None:
+        """Point a partition at ``folder``, in one step, and delete its former files."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} PARTITION ({partition})")
+        former = described.where("col_name = 'Location'").first()["data_type"]
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({partition}) SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._delete(former)
 
     def overwrite(self, spec: TableSpec, rows: DataFrame, purge: bool = False) -> None:
         """Replace the table's rows; NOT NULL enforced.

@@ -14,6 +14,7 @@ version of each key.  The watermark bounds the state of windowed queries.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from playmart.functions import timeparts as tp
 from playmart.operators import star
 from playmart.operators.keys import first_per_key
+from playmart.operators.sequence import with_carried
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import EVENT_COLUMNS, SONGPLAYS, STAGING_EVENTS
 from playmart.session import path_exists
@@ -397,6 +399,53 @@ def session_windows(events: DataFrame, folder: str):
     return final
 
 
+# -- adverts followed by a visit to the upgrade page -------------------------------------
+
+ADVERT_WINDOW_MS = 3_600_000
+
+
+def _next_visits(moments: DataFrame) -> DataFrame:
+    """Adverts among ``moments`` (userId, ts, is_visit) with the listener's next visit within the hour, if any."""
+    # Backwards in time, the next visit is the last one seen; at equal times the advert comes first, so that visit does not count.
+    back = moments.select("userId", "ts", (-F.col("ts")).alias("back"), "is_visit", F.when(F.col("is_visit"), F.col("ts")).alias("visit"))
+    seen = with_carried(back, ["userId"], ["back", "is_visit"], "visit", "next_visit", F.ceil(F.col("back") / tp.MS_PER_DAY))
+    soon = F.when(F.col("next_visit") <= F.col("ts") + ADVERT_WINDOW_MS, F.col("next_visit"))
+    return seen.where(~F.col("is_visit")).select("userId", "ts", soon.alias("upgrade_ms"))
+
+
+def advert_upgrades(events: DataFrame, folder: str):
+    """Adverts played to free listeners, with the listener's first visit to the upgrade page in the hour after.
+
+    Adverts and visits are kept by day.  A micro-batch looks again at the adverts
+    of its own listeners, from the day before its rows on, and stores what it finds
+    as the latest answer for each.  So a visit counts however late it or the advert
+    arrives, and a batch costs no more than its listeners' rows of a few days.
+    """
+    moment = F.col("userId").isNotNull() & F.col("ts").isNotNull() & (((F.col("page") == "Roll Advert") & (F.col("level") == "free")) | (F.col("page") == "Upgrade"))
+    kept, schema = f"{folder}/moments", "userId int, ts long, is_visit boolean, day date, batch_id long"
+    log = Changelog(f"{folder}/changelog", ["userId", "ts"], ["upgrade_ms"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select("userId", "ts", (F.col("page") == "Upgrade").alias("is_visit")).distinct()
+        placed = new.select("*", tp.ms_to_date("ts").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(kept)
+        stored = spark.read.schema(schema).parquet(kept).where(F.col("batch_id") <= batch_id)
+        own = stored.where(F.col("batch_id") == batch_id)
+        # The batch's few days as literals: only their folders and those next to them are read.
+        days = {r["day"] + dt.timedelta(days=n) for r in own.select("day").distinct().collect() for n in (-1, 0, 1)}
+        near = stored.where(F.col("day").isin(sorted(days))).join(own.select("userId").distinct(), "userId", "left_semi")
+        # Later visits of the last day's adverts are in the day after; those of the day after itself may lie beyond.
+        answered = _next_visits(near.select("userId", "ts", "is_visit").distinct())
+        last = {d for d in days if d + dt.timedelta(days=1) in days}
+        log.write(answered.where(tp.ms_to_date("ts").isin(sorted(last))), batch_id)
+
+    run_until_caught_up(events.where(moment), "append", on_batch, f"{folder}/checkpoint")
+    return lambda spark: log.latest(spark).select(
+        F.col("userId").alias("user_id"), tp.ms_to_ts("ts").alias("advert_at"), tp.ms_to_ts("upgrade_ms").alias("upgrade_at")
+    )
+
+
 # -- reference SQL (DuckDB): the batch results each stream must end with ----------
 
 STREAM_PLAYS_PER_MINUTE_SQL = """
@@ -436,3 +485,11 @@ FROM (SELECT song, artist, count(*) AS plays FROM listen_log
       WHERE page = 'NextSong' AND userId IS NOT NULL GROUP BY 1, 2
       ORDER BY plays DESC, song NULLS LAST, artist NULLS LAST LIMIT 10)
 """
+
+STREAM_ADVERT_UPGRADES_SQL = """
+WITH adverts AS (SELECT DISTINCT userId, ts FROM listen_log WHERE page = 'Roll Advert' AND level = 'free' AND userId IS NOT NULL)
+SELECT userId AS user_id, epoch_ms(a.ts) AS advert_at, epoch_ms((
+    SELECT min(v.ts) FROM listen_log v WHERE v.page = 'Upgrade' AND v.userId = a.userId AND v.ts > a.ts AND v.ts <= a.ts + 3600000
+)) AS upgrade_at
+FROM adverts a
+"""

@@ -109,3 +109,25 @@ def test_sessions_merge_across_small_arrow_chunks(spark):
         test_sessions_merge_across_batches(spark)
     finally:
         spark.conf.set(key, old)
+
+
+def test_upgrades_after_adverts_across_batches(spark):
+    """Made-up adverts and visits, each in a batch of its own, in every order."""
+    day = 86_400_000
+    midnight = T0 - T0 % day + day
+    moments = [
+        (midnight + 40 * MIN, 1, "Upgrade"), (midnight - 10 * MIN, 1, "Roll Advert"), (midnight + 20 * MIN, 1, "Upgrade"),
+        (midnight + 20 * MIN, 1, "Roll Advert"), (midnight + 20 * MIN, 2, "Roll Advert"), (midnight + 80 * MIN + 1, 2, "Upgrade"),
+        (midnight - 10 * MIN, 1, "Roll Advert"), (midnight + 80 * MIN, 3, "Upgrade"), (midnight + 20 * MIN, 3, "Roll Advert"),
+    ]
+    folder = run_dir(spark, "test-advert-input")
+    for i, (ts, user, page) in enumerate(moments):
+        spark.createDataFrame([_event(ts, user, page)], STAGING_EVENTS.schema).coalesce(1).write.parquet(f"{folder}/b{i}")
+    stream = spark.readStream.schema(STAGING_EVENTS.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+    found = streams.advert_upgrades(stream, run_dir(spark, "test-adverts"))(spark)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, _wall(midnight - 10 * MIN), _wall(midnight + 20 * MIN)),
+        (1, _wall(midnight + 20 * MIN), _wall(midnight + 40 * MIN)),
+        (2, _wall(midnight + 20 * MIN), None),
+        (3, _wall(midnight + 20 * MIN), _wall(midnight + 80 * MIN)),
+    ]
