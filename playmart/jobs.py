@@ -429,7 +429,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event-log load stopped twice part-way (once mid-commit), then resumed to the end."""
     lines = tables.log_lines(spark, data_dir)
     paths = jsonload.event_paths(tables.json_paths(spark, data_dir))
-    load = incremental.ResumableLoad(spark, run_dir(spark, "resumable-load"), paths)
+    load = incremental.ResumableLoad(new_warehouse(spark), run_dir(spark, "resumable-load"), paths)
     load.run(lines, files_per_commit=4, stop_after=1)
     load.run(lines, files_per_commit=4, stop_after=2)
     load.run(lines, files_per_commit=4)

@@ -47,6 +47,13 @@ class LoadOutcome:
         ).select(F.lit(table_name).alias("table_name"), "rows_loaded", "rows_quarantined")
 
 
+def _materialize(wh: Warehouse, parsed: jl.Parsed, name: str) -> jl.Parsed:
+    """Write the parsed items once; later reads (staging, quarantine) use the written copy."""
+    folder = f"{wh.location}/_parsed/{name}"
+    parsed.rows.write.parquet(folder)
+    return jl.Parsed(wh.spark.read.parquet(folder), parsed.spec, parsed.id_cols)
+
+
 def _load(wh: Warehouse, parsed: jl.Parsed, strict: bool, label: str) -> LoadOutcome:
     """Append what can load and quarantine the rest, from one written copy of the parsed items.
 
@@ -55,9 +62,7 @@ def _load(wh: Warehouse, parsed: jl.Parsed, strict: bool, label: str) -> LoadOut
     if strict:
         jl.ensure_all_loadable(parsed, label)
     delivery = uuid.uuid4().hex[:12]
-    folder = f"{wh.location}/_parsed/{parsed.spec.name}/{delivery}"
-    parsed.rows.write.parquet(folder)
-    stored = jl.Parsed(wh.spark.read.parquet(folder), parsed.spec, parsed.id_cols)
+    stored = _materialize(wh, parsed, f"{parsed.spec.name}/{delivery}")
     wh.append(stored.spec, stored.valid)
     stored.quarantine.write.parquet(f"{wh.location}/{QUARANTINE}/{stored.spec.name}/delivery={delivery}")
     return LoadOutcome(stored)
@@ -263,8 +268,8 @@ def reconcile_source(
     files are parsed once, and each table is compared in one aggregation that
     nets the copies of every distinct row.
     """
-    events = _materialize(wh, jl.parse_event_lines(lines, jl.event_paths(paths_table)), "reconcile-events").valid
-    songs_in = _materialize(wh, jl.parse_song_files(docs), "reconcile-songs").valid
+    events = _materialize(wh, jl.parse_event_lines(lines, jl.event_paths(paths_table)), f"reconcile-events/{uuid.uuid4().hex[:12]}").valid
+    songs_in = _materialize(wh, jl.parse_song_files(docs), f"reconcile-songs/{uuid.uuid4().hex[:12]}").valid
     events = events.select(*schemas.EVENT_COLUMNS)
     songs_in = songs_in.select(*schemas.SONG_COLUMNS)
     view = StarView(events, songs_in)

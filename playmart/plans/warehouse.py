@@ -12,7 +12,7 @@ was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from playmart import schemas
 from playmart.operators import star
 from playmart.operators.keys import require_not_null
 from playmart.schemas import TableSpec
+from playmart.session import path_exists
 
 
 class Warehouse:
@@ -80,6 +81,28 @@ class Warehouse:
         """Append rows, matched to the declared columns by name; NOT NULL enforced."""
         self._conform(spec, rows).write.insertInto(self.qualified(spec.name), overwrite=False)
 
+    def append_once(self, spec: TableSpec, rows: Callable[[], DataFrame], folder: str) -> int | None:
+        """Append the rows that ``folder`` stands for, exactly once, however often the call is repeated or stops.
+
+        The rows are written to ``folder`` first.  Once they are complete there, they are never made again: a
+        repeated call only moves the files that are not yet in the table.  Returns the number of rows, or None
+        where they were already complete.  Tables are not read, so the cost does not grow with them.
+        """
+        added = None
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            self._conform(spec, rows()).write.mode("overwrite").parquet(folder)
+            added = self.spark.read.schema(spec.schema).parquet(folder).count()
+        jvm = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        source, target = jvm.Path(folder), jvm.Path(self._folder(spec.name))
+        files = source.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(target)
+        for file in files.listStatus(source):
+            name = file.getPath().getName()
+            if name.startswith("part-") and not files.rename(file.getPath(), jvm.Path(target, name)):
+                raise OSError(f"{name} could not be moved to {target.toString()}")
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+        return added
+
     def _folder(self, name: str) -> str:
         """The folder that a table's files are in."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")

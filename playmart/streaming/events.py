@@ -246,48 +246,25 @@ def dedupe_events(events: DataFrame, folder: str) -> Callable[[SparkSession], Da
     return lambda s: s.read.parquet(rows_path).select(*EVENT_COLUMNS)
 
 
-def _append_once(spark: SparkSession, log: str, batch_id: int, size: Callable[[], int], append: Callable[[int], None]) -> None:
-    """Calls ``append`` with a table's size, unless an earlier try of the batch already stored its rows.
-
-    The size before the append is written down first.  A replayed batch that
-    finds the table larger than that leaves it alone.  The stream must be the
-    table's only writer while it runs.
-    """
-    now, mark = size(), f"{log}/batch_id={batch_id}"
-    if path_exists(spark, f"{mark}/_SUCCESS"):
-        if spark.read.parquet(mark).first()[0] != now:
-            return
-    else:
-        spark.createDataFrame([(now,)], "size long").write.mode("overwrite").parquet(mark)
-    append(now)
-
-
-def _current(wh: Warehouse, name: str) -> DataFrame:
-    """A table with the files that micro-batches, which run in sessions of their own, have added."""
-    wh.spark.catalog.refreshTable(wh.qualified(name))
-    return wh.table(name)
-
-
 def songplays_stream(events: DataFrame, catalog: DataFrame, folder: str, wh: Warehouse):
     """Plays matched to the static catalog and appended to the warehouse's fact table.
 
     Each micro-batch's facts get dense ids continuing after the highest stored
     one.  ``folder`` holds the stream's checkpoint; a restart with the same
-    folder and warehouse neither loses nor repeats facts.
+    folder and warehouse neither loses nor repeats facts.  While it runs, the
+    stream must be the only one to add facts.
     """
-    spark = events.sparkSession
-
-    def next_id() -> int:
-        _current(wh, SONGPLAYS.name)
-        return wh.max_id() + 1
+    following: list[int] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append = lambda first: wh.append(SONGPLAYS, star.songplays(batch, catalog, first))
-        _append_once(spark, f"{folder}/first_ids", batch_id, next_id, append)
+        # The stored ids are looked up once a run, and again after a replayed batch.
+        first = following.pop() if following else wh.max_id() + 1
+        added = wh.append_once(SONGPLAYS, lambda: star.songplays(batch, catalog, first), f"{folder}/facts/batch_id={batch_id}")
+        if added is not None:
+            following.append(first + added)
 
     run_until_caught_up(events.where(star.is_play()), "append", on_batch, f"{folder}/checkpoint")
-    facts = _current(wh, SONGPLAYS.name)
-    return lambda _: facts
+    return lambda _: wh.table(SONGPLAYS.name)
 
 
 def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str, wh: Warehouse):
@@ -303,11 +280,9 @@ def raw_log_ingest(lines: DataFrame, paths: list[str], folder: str, wh: Warehous
         parsed = jl.Parsed(rows, parsed.spec, parsed.id_cols)
         for kind, found in (("staging", parsed.valid), ("quarantine", parsed.quarantine)):
             found.write.mode("overwrite").parquet(f"{folder}/{kind}/batch_id={batch_id}")
-        stored = lambda: _current(wh, STAGING_EVENTS.name).count()
-        _append_once(wh.spark, f"{folder}/appended", batch_id, stored, lambda _: wh.append(STAGING_EVENTS, parsed.valid))
+        wh.append_once(STAGING_EVENTS, lambda: parsed.valid, f"{folder}/appended/batch_id={batch_id}")
 
     run_until_caught_up(lines, "append", on_batch, f"{folder}/checkpoint")
-    _current(wh, STAGING_EVENTS.name)
     cols = EVENT_COLUMNS + ["path", "line"]
     return lambda spark: spark.read.parquet(f"{folder}/staging").select(*cols)
 

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart import jobs
+from playmart import jobs, schemas
 from playmart.operators import sequence, star
 from playmart.operators.cooccurrence import shared_members
 from playmart.operators.graph import connected_components, pagerank
@@ -117,16 +118,24 @@ def test_stream_ingest_equals_batch_load(spark, sf001):
     assert streamed.count() == parsed.count()
 
 
-def test_resumed_load_equals_uninterrupted(spark, sf001):
+def test_resumed_load_equals_uninterrupted(spark, sf001, monkeypatch):
     lines = tables.log_lines(spark, sf001)
     paths = jl.event_paths(tables.json_paths(spark, sf001))
-    load = incremental.ResumableLoad(spark, run_dir(spark, "test-resume"), paths)
+    wh = jobs.new_warehouse(spark)
+    load = incremental.ResumableLoad(wh, run_dir(spark, "test-resume"), paths)
     assert load.run(lines, files_per_commit=2, stop_after=0) is False
+    monkeypatch.setattr(wh, "append_once", lambda *a: 1 / 0)  # stops between the ledger and the table
+    with pytest.raises(ZeroDivisionError):
+        load.run(lines, files_per_commit=2)
+    monkeypatch.undo()
     assert load.run(lines, files_per_commit=3, stop_after=1) is False
     assert load.run(lines, files_per_commit=2) is True
+    assert load.run(lines) is True
     once = jl.parse_event_lines(lines, paths).valid
     assert load.rows().exceptAll(once).count() == 0
-    assert load.rows().count() == once.count()
+    stored, expected = wh.table("staging_events"), once.select(*schemas.EVENT_COLUMNS)
+    assert load.rows().count() == once.count() == stored.count()
+    assert stored.exceptAll(expected).isEmpty()
 
 
 def test_fact_plan_has_no_python_or_cartesian(spark, sf001):

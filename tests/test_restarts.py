@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart import jobs
 from playmart.operators import star
 from playmart.plans import incremental
-from playmart.schemas import STAGING_EVENTS
+from playmart.schemas import SONGS, STAGING_EVENTS
 from playmart.session import run_dir
 from playmart.sources import jsonload as jl
 from playmart.sources import tables
@@ -136,15 +136,16 @@ def test_dedupe_resumes_without_repeats(spark, sf001):
     assert out.exceptAll(expected).count() == 0
 
 
-def test_a_replayed_batch_is_appended_once(spark):
-    log, rows = run_dir(spark, "test-append-once"), []
-
-    def lost_after_append(size):
-        rows.extend("ab")
-        raise RuntimeError("stopped before the batch was committed")
-
-    with pytest.raises(RuntimeError):
-        streams._append_once(spark, log, 0, lambda: len(rows), lost_after_append)
-    streams._append_once(spark, log, 0, lambda: len(rows), lambda size: rows.extend("ab"))
-    streams._append_once(spark, log, 1, lambda: len(rows), lambda size: rows.append(size))
-    assert rows == ["a", "b", 2]
+def test_rows_are_appended_once_wherever_a_run_stops(spark, monkeypatch):
+    wh, folder = jobs.new_warehouse(spark), run_dir(spark, "test-append-once")
+    rows = spark.range(100).selectExpr("concat('s', id) AS song_id", "'t' AS title", "'a' AS artist_id", "2000 AS year", "1.5 AS duration").repartition(5)
+    located = wh._folder
+    monkeypatch.setattr(wh, "_folder", lambda name: 1 / 0)  # stops when all rows are written and none is moved
+    with pytest.raises(ZeroDivisionError):
+        wh.append_once(SONGS, lambda: rows, folder)
+    monkeypatch.setattr(wh, "_folder", located)
+    assert wh.table("songs").isEmpty()
+    assert wh.append_once(SONGS, lambda: 1 / 0, folder) is None
+    assert wh.append_once(SONGS, lambda: 1 / 0, folder) is None
+    assert wh.append_once(SONGS, lambda: rows.limit(7), f"{folder}-next") == 7
+    assert wh.table("songs").count() == 107 and wh.table("songs").distinct().count() == 100
