@@ -3,8 +3,8 @@
 Tables are Parquet data-source tables registered in the session catalog.  Each
 creation gives a table a new folder under the warehouse location, so dropping
 a table only forgets it and a re-created table always starts empty.  Files are
-deleted only to erase rows for good, and only in folders that the same
-``Warehouse`` object made.  Appends go through Spark's job commit, so a
+deleted only after a table or partition no longer uses them, and only in folders
+that the same ``Warehouse`` object made.  Appends go through Spark's job commit, so a
 failed insert (for example a NULL in a NOT NULL column) leaves the table as it
 was.
 """
