@@ -2,9 +2,9 @@
 
 The occurrences of a phrase are sorted by the words after it, and once more by
 the words before it.  In sorted order those that share a longer phrase stand
-together, so one pass over each partition counts how many share each longer
-phrase; only the counts of the partitions' first and last rows have to be added
-up across partitions.  For every occurrence this gives the longest stretch to
+together, so one pass over parts of a bounded size counts how many share each
+longer phrase; only the counts of the parts' first and last rows have to be added
+up across parts.  For every occurrence this gives the longest stretch to
 either side that still more than ``limit`` occurrences share.
 
 A run of words around the phrase either leaves that stretch on some side, or it
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm.columns import stored
 
-_SIDES = "side int, phrase long, words binary, id long, row long, at int, sure int, at_first int, at_last int, part int, edge int, size long"
+_SIDES = "side int, phrase long, words binary, id long, row long, at int, sure int, at_first int, at_last int, part long, edge int, size long"
+#: Rows that are counted at once: a task's memory depends on them, not on the size of its partition.
+_PART_ROWS = 100_000
 
 
 def _word_matrix(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,17 +43,26 @@ def _word_matrix(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     return counts, numbers
 
 
-def _shared_stretches(limit: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per occurrence of a sorted partition, how many words more than ``limit`` occurrences share.
+def _shared_stretches(limit: int, width: int, part_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the occurrences of a sorted partition in parts of about ``part_rows`` rows."""
+    part, rows = TaskContext.get().partitionId() << 32, []
+    for batch in batches:
+        if batch.num_rows:
+            rows.append(batch)
+        if sum(b.num_rows for b in rows) >= part_rows:
+            yield from _counted_part(limit, width, part, pa.Table.from_batches(rows))
+            part, rows = part + 1, []
+    if rows:
+        yield from _counted_part(limit, width, part, pa.Table.from_batches(rows))
 
-    ``sure`` counts them for stretches that lie within the partition.  ``at_first`` and ``at_last`` say how
-    many words the occurrence shares with the partition's first and last row, whose stretches may go on in
-    other partitions; rows with an ``edge`` count those (0: of the first row, 1: of the last).
+
+def _counted_part(limit: int, width: int, part: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Per occurrence of a sorted part, how many words more than ``limit`` occurrences share.
+
+    ``sure`` counts them for stretches that lie within the part.  ``at_first`` and ``at_last`` say how
+    many words the occurrence shares with the part's first and last row, whose stretches may go on in
+    other parts; rows with an ``edge`` count those (0: of the first row, 1: of the last).
     """
-    rows = [b for b in batches if b.num_rows]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows)
     words = table.column("words").to_pylist()
     side, phrase = table.column("side").to_numpy(), table.column("phrase").to_numpy()
     counts, numbers = _word_matrix(words, width)
@@ -61,7 +72,7 @@ def _shared_stretches(limit: int, width: int, batches: Iterator[pa.RecordBatch])
     common = np.minimum(common, np.minimum(counts[1:], counts[:-1]))
     common[(side[1:] != side[:-1]) | (phrase[1:] != phrase[:-1])] = -1
     sure, at_first, at_last = np.zeros(n, np.int32), np.zeros(n, np.int32), np.zeros(n, np.int32)
-    part, edges = TaskContext.get().partitionId(), []
+    edges = []
     for length in range(1, numbers.shape[1] + 1):
         stretch = np.concatenate([[0], np.cumsum(common < length)])
         sizes, last = np.bincount(stretch), stretch[-1]
@@ -72,7 +83,7 @@ def _shared_stretches(limit: int, width: int, batches: Iterator[pa.RecordBatch])
         if counts[-1] >= length:
             at_last[stretch == last] = length
             edges.append((side[-1], phrase[-1], words[-1][: width * length], 1, sizes[-1] if last else 0))
-    for name, values in (("sure", sure), ("at_first", at_first), ("at_last", at_last), ("part", np.full(n, part, np.int32))):
+    for name, values in (("sure", sure), ("at_first", at_first), ("at_last", at_last), ("part", np.full(n, part, np.int64))):
         table = table.append_column(name, pa.array(values))
     table = table.append_column("edge", pa.nulls(n, pa.int32())).append_column("size", pa.nulls(n, pa.int64()))
     yield from table.to_batches()
@@ -96,14 +107,14 @@ def split_frequent(around: DataFrame, limit: int, others: int, phrase_words: int
     )
     order = ["side", "phrase", "words", "row", "at"]
     dealt = sides.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = stored(dealt.mapInArrow(partial(_shared_stretches, limit, width), _SIDES), "stretches")
+    counted = stored(dealt.mapInArrow(partial(_shared_stretches, limit, width, _PART_ROWS), _SIDES), "stretches")
 
     edges = counted.where("edge is not null").select("side", "phrase", "words", "part", "edge", "size")
     same = ["side", "phrase", "words"]
     frequent = edges.groupBy(*same).agg(F.sum("size").alias("total")).where(F.col("total") > limit)
     length = (F.octet_length("words") / width).cast("int")
     reach = edges.join(frequent, same).groupBy("part").agg(F.max(F.when(F.col("edge") == 0, length)).alias("first"), F.max(F.when(F.col("edge") == 1, length)).alias("last"))
-    # One row a partition.
+    # One row a part.
     rows = counted.where("edge is null").join(F.broadcast(reach), "part", "left")
     shared = F.greatest("sure", F.least("at_first", F.coalesce("first", F.lit(0))), F.least("at_last", F.coalesce("last", F.lit(0))))
     rows = rows.withColumn("shared", shared)

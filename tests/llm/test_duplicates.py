@@ -1,12 +1,14 @@
 """SimHash components and shared passages against brute force, on texts made up for the tests."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from playmart.llm import repeats, simhash
+from playmart.llm import frequent_phrases, repeats, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -221,3 +223,28 @@ def test_the_split_of_frequent_phrases_does_not_change_results(spark, group):
             expected[ids[i]] = found
     docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
     assert {r["id"]: [tuple(p) for p in r["passages"]] for r in repeats.shared_passages(docs, group=group).collect()} == expected
+
+
+def test_frequent_phrases_are_counted_in_small_parts(spark, monkeypatch):
+    """Stretches that go on over many parts are counted in full."""
+    monkeypatch.setattr(frequent_phrases, "_PART_ROWS", 10)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        test_frequent_passages_repeated_inside_documents_equal_brute_force(spark)
+        test_passages_around_a_common_phrase_equal_brute_force(spark, 8)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_counting_frequent_phrases_does_not_hold_a_whole_partition(monkeypatch):
+    monkeypatch.setattr(frequent_phrases, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    read = 0
+
+    def batches():
+        nonlocal read
+        for _ in range(50):
+            read += 1
+            yield pa.record_batch({"side": pa.array([0] * 10, pa.int32()), "phrase": [1] * 10, "words": [b"abcdef"] * 10, "id": range(10), "row": range(10), "at": pa.array([0] * 10, pa.int32())})
+
+    next(frequent_phrases._shared_stretches(5, 3, 30, batches()))
+    assert read == 3
