@@ -165,3 +165,21 @@ def test_shared_members_across_many_blocks(spark):
             if n:
                 exp[(a, b)] = n
     assert got == exp
+
+
+def test_closest_items_equal_brute_force(spark):
+    # Made-up incidence: one item has every member.
+    rng = np.random.default_rng(9)
+    pairs = {(f"i{rng.integers(30)}", f"m{rng.integers(40)}") for _ in range(300)} | {("all", f"m{m}") for m in range(40)}
+    members = {}
+    for item, member in pairs:
+        members.setdefault(item, set()).add(member)
+    likeness = lambda a, b: len(members[a] & members[b]) / len(members[a] | members[b])
+    exp = set()
+    for a in members:
+        near = sorted((b for b in members if b != a and members[a] & members[b]), key=lambda b: (-likeness(a, b), b))[:3]
+        exp |= {(a, b, len(members[a] & members[b])) for b in near}
+    df = spark.createDataFrame(sorted(pairs), "item string, member string")
+    for at_once in (25, 4_000_000):
+        got = shared_members(df, "item", "member", item_block=7, member_block=at_once, closest=3).collect()
+        assert sorted(map(tuple, got)) == sorted(exp)
