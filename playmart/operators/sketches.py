@@ -1,8 +1,9 @@
 """Heavy hitters with mergeable Misra-Gries summaries.
 
-Each partition reduces its items to at most ``k`` counters (the exact
-partition counts minus the (k+1)-th largest count, which is the Misra-Gries
-summary of that partition); the summaries are merged by summing counters.
+Each partition reduces its items to at most ``k`` counters: whenever it holds
+many more, the (k+1)-th largest count is taken off all of them, which keeps
+time and memory in proportion to its rows.  The summaries are merged by
+summing counters.
 An item's merged counter underestimates its true count by at most
 N / (k + 1) for N items in total, and only ``k`` rows per partition cross
 the shuffle, however skewed the items are.
@@ -18,18 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Counters held before a cut, as a multiple of those kept.
+_HELD = 100
+
+
 def _summaries(items: Sequence[str], k: int):
+    def merged(parts: list[pd.Series]) -> pd.Series:
+        counts = pd.concat(parts).groupby(level=list(range(len(items))), dropna=False).sum().sort_values(ascending=False)
+        cut = counts.iloc[k] if len(counts) > k else 0
+        return (counts - cut)[counts > cut]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        parts: list[pd.Series] = []
         for b in batches:
-            c = b.groupby(list(items), dropna=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
+            parts.append(b.groupby(list(items), dropna=False).size())
+            if sum(map(len, parts)) > _HELD * k:
+                parts = [merged(parts)]
+        if not any(map(len, parts)):
             return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[k] if len(counts) > k else 0
-        kept = (counts - cut)[counts > cut]
-        out = kept.rename("counter").reset_index()
+        out = merged(parts).rename("counter").reset_index()
         out["counter"] = out["counter"].astype("int64")
         yield out
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
-from playmart.operators import sequence, star
+from playmart.operators import sequence, sketches, star
 from playmart.operators.cooccurrence import shared_members
 from playmart.operators.graph import connected_components, pagerank
 from playmart.operators.keys import with_dense_ids
@@ -183,3 +183,15 @@ def test_closest_items_equal_brute_force(spark):
     for at_once in (25, 4_000_000):
         got = shared_members(df, "item", "member", item_block=7, member_block=at_once, closest=3).collect()
         assert sorted(map(tuple, got)) == sorted(exp)
+
+
+def test_heavy_hitter_counters_are_cut_while_reading(monkeypatch):
+    # Made-up items: "a" in every second row, the others once each.
+    monkeypatch.setattr(sketches, "_HELD", 2)
+    held, concat = [], pd.concat
+    monkeypatch.setattr(sketches.pd, "concat", lambda parts: held.append(sum(map(len, parts))) or concat(parts))
+    batches = (pd.DataFrame({"item": [x for i in range(20) for x in ("a", f"{b}-{i}")]}) for b in range(50))
+    (found,) = sketches._summaries(["item"], 10)(batches)
+    assert max(held) <= 2 * 10 + 21
+    assert len(found) <= 10
+    assert 1000 - 2000 / 11 <= found.set_index("item")["counter"]["a"] <= 1000
