@@ -95,3 +95,9 @@ def test_conversion_matches_python_rules(spark):
             assert row.length == length, text
             song = values["song"]
             assert row.song == (None if song is ABSENT else song), text
+
+
+def test_a_filter_on_the_load_status_parses_each_line_once(spark):
+    lines = spark.createDataFrame([("f", 1, "{}")], "path string, line long, value string")
+    plan = jl.parse_event_lines(lines, PATHS).valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
