@@ -78,7 +78,8 @@ def join_user(songplays: DataFrame, users: DataFrame) -> DataFrame:
 
 def distinct_rows(events: DataFrame) -> DataFrame:
     """Whole-row distinct events, NULLs equal."""
-    return events.select(*EVENT_COLUMNS).distinct()
+    # Few events repeat, so removing copies before the shuffle would only hold all rows of a file part in memory.
+    return events.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct()
 
 
 def count_rows(events: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def test_plan_shape(spark, sf001, name):
     assert "ReadSchema" in plan or "Scan" in plan
 
 
-@pytest.mark.parametrize("name", ["duplicate_events"])
+@pytest.mark.parametrize("name", ["duplicate_events", "distinct_rows"])
 def test_whole_rows_are_only_held_after_the_shuffle(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
