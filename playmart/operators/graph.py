@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.keys import with_dense_ids
+from playmart.session import run_dir
+
 
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of the undirected ``links`` (a, b).
@@ -74,53 +77,55 @@ def pagerank(
     """PageRank with dangling mass spread evenly; ranks sum to one.
 
     Iterates r(b) = (1 - d)/N + d * (sum_a r(a) * w(a,b) / W(a) + D/N) until
-    the L1 change is below ``tol``.  Each round is one join of the ranks with
-    the normalised edges and one aggregation by destination.  Returns
+    the L1 change is below ``tol``.  Nodes are numbered, and the edges are dealt
+    by their source once and kept there: a round moves only ranks and what flows
+    into each node, as numbers.  Edges with a null end are ignored.  Returns
     (node, rank).
     """
-    e = edges.groupBy(src, dst).agg(F.sum(weight).alias("w"))
-    out_w = e.groupBy(src).agg(F.sum("w").alias("_W"))
-    norm = (
-        e.join(out_w, src)
-        .select(F.col(src).alias("_a"), F.col(dst).alias("_b"), (F.col("w") / F.col("_W")).alias("_p"))
-        .checkpoint(eager=True)
-    )
-    nodes = (
-        norm.select(F.col("_a").alias("node"))
-        .union(norm.select(F.col("_b").alias("node")))
-        .distinct()
+    spark = edges.sparkSession
+    folder = run_dir(spark, "edges")
+    edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
+        F.col(src).alias("_src"), F.col(dst).alias("_dst")
+    ).agg(F.sum(weight).alias("_w")).write.parquet(folder)
+    e = spark.read.parquet(folder)
+    names = with_dense_ids(e.select(F.col("_src").alias("node")).union(e.select("_dst")).distinct(), "_id")
+    numbered = e.join(names.select(F.col("node").alias("_src"), F.col("_id").alias("_a")), "_src").join(
+        names.select(F.col("node").alias("_dst"), F.col("_id").alias("_b")), "_dst"
     )
-    has_out = out_w.select(F.col(src).alias("node"), F.lit(True).alias("_out"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce(F.col("_out"), F.lit(False)).alias("_out")
-    ).checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        flow = (
-            norm.join(ranks.select(F.col("node").alias("_a"), F.col("rank").alias("_r")), "_a")
-            .groupBy("_b")
-            .agg(F.sum(F.col("_r") * F.col("_p")).alias("_in"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, ranks["node"] == flow["_b"], "left").select(
-            "node",
-            "_out",
-            (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
-        )
-        # Each round reads the previous ranks twice, so its plan would double every
-        # round; checkpointing every round keeps the plan to one round.
-        new = new.checkpoint(eager=True)
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(~F.col("_out"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
-            return ranks.select("node", "rank")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = numbered.select("_a", "_b", "_w").repartition(parts, "_a").persist()
+    try:
+        out_w = links.groupBy(F.col("_a").alias("_id")).agg(F.sum("_w").alias("_W"))
+        nodes = names.select("_id").join(out_w, "_id", "left").checkpoint(eager=True)
+        n = nodes.count()
+        if n == 0:
+            return names.select("node", F.lit(0.0).alias("rank"))
+        ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+        dangling = nodes.where(F.col("_W").isNull()).count() / n
+        for _ in range(max_iter):
+            shares = ranks.where(F.col("_W").isNotNull()).select(
+                F.col("_id").alias("_from"), (F.col("rank") / F.col("_W")).alias("_share")
+            )
+            flow = links.join(shares, F.col("_a") == F.col("_from")).groupBy("_b").agg(
+                F.sum(F.col("_share") * F.col("_w")).alias("_in")
+            )
+            base = (1.0 - damping) / n + damping * dangling / n
+            # Each round reads the previous ranks twice, so its plan would double every
+            # round; checkpointing every round keeps the plan to one round.
+            new = ranks.join(flow, F.col("_id") == F.col("_b"), "left").select(
+                "_id",
+                "_W",
+                (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("_old"),
+            ).checkpoint(eager=True)
+            stats = new.agg(
+                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                F.sum(F.when(F.col("_W").isNull(), F.col("rank"))).alias("dangling"),
+            ).first()
+            ranks = new.drop("_old")
+            dangling = stats["dangling"] or 0.0
+            if stats["delta"] is not None and stats["delta"] < tol:
+                return ranks.join(names, "_id").select("node", "rank")
+    finally:
+        links.unpersist()
     raise RuntimeError(f"PageRank did not converge to {tol} in {max_iter} rounds")

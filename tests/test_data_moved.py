@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+from playmart.operators.graph import pagerank
 from playmart.operators.keys import with_dense_ids
 
 
@@ -25,3 +26,20 @@ def test_numbering_rows_does_not_shuffle_them(spark):
         numbered = with_dense_ids(spark.range(100).withColumnRenamed("id", "v"), "n", 5)
         assert "SortMergeJoin" not in plan(numbered)
         assert sorted(r.n for r in numbered.collect()) == list(range(5, 105))
+
+
+def test_pagerank_deals_edges_once(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 3), ("c", "d", 1)], "src string, dst string, weight int")
+    kind, plans = type(edges), []
+    checkpoint = kind.checkpoint
+
+    def noted(self, *args, **kwargs):
+        plans.append(plan(self))
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    with tables_too_large_to_broadcast(spark):
+        ranks = pagerank(edges).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+    rounds = [p.split("InMemoryRelation")[0] for p in plans[-3:]]
+    assert all("SortMergeJoin" in p and "Exchange hashpartitioning(_a#" not in p for p in rounds)
