@@ -2,8 +2,14 @@
 
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
+from playmart import schemas
 from playmart.operators.graph import pagerank
 from playmart.operators.keys import with_dense_ids
+from playmart.plans import incremental
+from playmart.plans.warehouse import Warehouse
+from playmart.session import run_dir
 
 
 def plan(rows) -> str:
@@ -43,3 +49,21 @@ def test_pagerank_deals_edges_once(spark, monkeypatch):
     assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
     rounds = [p.split("InMemoryRelation")[0] for p in plans[-3:]]
     assert all("SortMergeJoin" in p and "Exchange hashpartitioning(_a#" not in p for p in rounds)
+
+
+def test_erasing_few_listeners_does_not_shuffle_the_tables(spark, monkeypatch):
+    wh = Warehouse(spark, run_dir(spark, "erase"))
+    wh.reset()
+    plans, overwrite = [], wh.overwrite
+
+    def noted(spec, rows, purge=False):
+        plans.append(plan(rows))
+        overwrite(spec, rows, purge)
+
+    monkeypatch.setattr(wh, "overwrite", noted)
+    users = spark.createDataFrame([(1, "A"), (2, "B"), (2, "C"), (None, "D")], "user_id int, first_name string")
+    missing = [F.lit(None).cast("string").alias(c) for c in ("last_name", "gender", "level")]
+    wh.append(schemas.USERS, users.where("user_id is not null").select("*", *missing))
+    removed = {r.table_name: (r.removed_rows, r.remaining_rows) for r in incremental.erase_listeners(wh, users.where("user_id = 2")).collect()}
+    assert removed["users"] == (2, 1)
+    assert not any("SortMergeJoin" in p for p in plans)
