@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.graph import pagerank
 from playmart.operators.keys import with_dense_ids
-from playmart.plans import incremental
+from playmart.plans import incremental, upkeep
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
 
@@ -67,3 +67,12 @@ def test_erasing_few_listeners_does_not_shuffle_the_tables(spark, monkeypatch):
     removed = {r.table_name: (r.removed_rows, r.remaining_rows) for r in incremental.erase_listeners(wh, users.where("user_id = 2")).collect()}
     assert removed["users"] == (2, 1)
     assert not any("SortMergeJoin" in p for p in plans)
+
+
+def test_only_rows_within_the_span_of_withdrawn_ones_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (5, "a", 2), (5, "a", 3), (5, "b", 4), (None, "a", 5), (None, "a", 6), (900, "a", 7)], "ts long, v string, n int")
+    gone = spark.createDataFrame([(5, "a"), (None, "a"), (7, "z")], "ts long, v string")
+    left = upkeep._less(rows, gone, ["ts", "v"], "n", F.col("ts"))
+    assert sorted(r.n for r in left.collect()) == [1, 2, 4, 5, 7]
+    none = upkeep._less(rows, gone.where("v = 'none'"), ["ts", "v"], "n", F.col("ts"))
+    assert none.count() == 7
