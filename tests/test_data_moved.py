@@ -76,3 +76,25 @@ def test_only_rows_within_the_span_of_withdrawn_ones_are_compared(spark):
     assert sorted(r.n for r in left.collect()) == [1, 2, 4, 5, 7]
     none = upkeep._less(rows, gone.where("v = 'none'"), ["ts", "v"], "n", F.col("ts"))
     assert none.count() == 7
+
+
+def test_compaction_shuffles_rows_only_to_where_they_are_written(spark, monkeypatch):
+    stored = upkeep.FactDays(Warehouse(spark, run_dir(spark, "compact")))
+    values = {"songplay_id": F.col("id"), "start_time": F.lit("2020-01-02 03:04:05"), "user_id": F.lit(1), "session_id": F.lit(1)}
+    facts = spark.range(8).select(
+        *[values.get(f.name, F.lit("x")).cast(f.dataType).alias(f.name) for f in schemas.SONGPLAYS.schema.fields]
+    )
+    for _ in range(2):
+        stored.append(facts)
+    kind, plans = type(facts), []
+    repartition = kind.repartition
+
+    def noted(self, *args):
+        plans.append(plan(self))
+        return repartition(self, *args)
+
+    monkeypatch.setattr(kind, "repartition", noted)
+    with tables_too_large_to_broadcast(spark):
+        days = stored.compact().collect()
+    assert [(r.row_count, r.files) for r in days] == [(16, 1)]
+    assert plans and not any("SortMergeJoin" in p for p in plans)
