@@ -8,6 +8,8 @@ import json
 import random
 from decimal import Decimal, InvalidOperation
 
+from pyspark.sql import functions as F
+
 from playmart.schemas import EVENT_COLUMNS
 from playmart.sources import jsonload as jl
 
@@ -101,3 +103,16 @@ def test_a_filter_on_the_load_status_parses_each_line_once(spark):
     lines = spark.createDataFrame([("f", 1, "{}")], "path string, line long, value string")
     plan = jl.parse_event_lines(lines, PATHS).valid._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_whole_numbers_are_read_exactly_however_they_are_written(spark):
+    """Plain spellings take a short way; every value has to be the one that exact decimals give."""
+    whole = {
+        "12": 12, "12.0": 12, "1.2E12": 1_200_000_000_000, "-0.0": 0, "+5": 5, " 5": 5, "1e3": 1000, "100e-2": 1,
+        "9007199254740993.0": 9_007_199_254_740_993, "9.007199254740993E15": 9_007_199_254_740_993,
+        "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63),
+    }
+    unfit = ["9223372036854775808", "1.5", "1.0000000000000000001", "1e-2", "NaN", "12.0.0", "12d", "x", "", ".", "1e400"]
+    rows = spark.createDataFrame([(t,) for t in [*whole, *unfit]], "t string")
+    found = {r["t"]: r["n"] for r in rows.select("t", jl._whole(F.col("t")).alias("n")).collect()}
+    assert found == whole | dict.fromkeys(unfit)
