@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -309,6 +310,14 @@ def _merge_sessions(intervals: list[tuple[int, int, int, bool]]) -> list[list]:
     return merged
 
 
+def _sessions_of(moments: np.ndarray) -> list[tuple[int, int, int, bool]]:
+    """The (start, last play, plays, touched) sessions of plays at ``moments``."""
+    ts = np.sort(moments)
+    opens = np.flatnonzero(np.diff(ts, prepend=ts[:1] - SESSION_GAP_MS) >= SESSION_GAP_MS)
+    ends = np.append(opens[1:], len(ts))
+    return [(s, last, n, True) for s, last, n in zip(ts[opens].tolist(), ts[ends[: len(opens)] - 1].tolist(), (ends[: len(opens)] - opens).tolist())]
+
+
 def _sessionize(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -324,9 +333,7 @@ def _sessionize(
     # right away, so memory follows the number of sessions, not of plays.
     merged = _merge_sessions(old)
     for chunk in batches:
-        counts = chunk["ts"].astype("int64").value_counts()
-        new = [(int(t), int(t), int(c), True) for t, c in counts.items()]
-        merged = _merge_sessions([tuple(m) for m in merged] + new)
+        merged = _merge_sessions([tuple(m) for m in merged] + _sessions_of(chunk["ts"].to_numpy("int64")))
     live_starts = {m[0] for m in merged}
     rows = [(user, s, last, n, False) for s, last, n, touched in merged if touched]
     rows += [(user, s, last, n, True) for s, last, n, _ in old if s not in live_starts]

@@ -7,6 +7,7 @@ of an earlier event, and more rows for windows already counted.
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from playmart.schemas import EVENT_COLUMNS, STAGING_EVENTS
@@ -131,3 +132,10 @@ def test_upgrades_after_adverts_across_batches(spark):
         (2, _wall(midnight + 20 * MIN), None),
         (3, _wall(midnight + 20 * MIN), _wall(midnight + 80 * MIN)),
     ]
+
+
+def test_plays_of_one_batch_form_sessions():
+    """Made-up plays: copies count, and a gap of exactly 30 minutes opens a new session."""
+    plays = np.array([T0 + 40 * MIN, T0, T0 + 11 * MIN, T0, T0 + 70 * MIN])
+    assert streams._sessions_of(plays) == [(T0, T0 + 40 * MIN, 4, True), (T0 + 70 * MIN, T0 + 70 * MIN, 1, True)]
+    assert streams._sessions_of(plays[:0]) == []
