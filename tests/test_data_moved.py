@@ -10,6 +10,7 @@ from playmart.operators.keys import with_dense_ids
 from playmart.plans import incremental, upkeep
 from playmart.plans.warehouse import Warehouse
 from playmart.session import run_dir
+from playmart.sources import jsonload
 
 
 def plan(rows) -> str:
@@ -27,6 +28,43 @@ def tables_too_large_to_broadcast(spark):
         spark.conf.set(key, before)
 
 
+def delivered_lines(spark, count: int):
+    """Log lines of one file in one partition, made up for the tests; each is a play of a song of its own."""
+    text = [F.sha2(F.concat("id", F.lit(salt)), 512) for salt in "abcd"]
+    play = F.struct(
+        F.lit("NextSong").alias("page"), F.col("id").alias("userId"), F.lit(1).alias("ts"), F.lit(2.5).alias("length"),
+        *[t.alias(c) for t, c in zip(text, ["song", "artist", "location", "userAgent"])],
+    )
+    return spark.range(0, count, 1, 1).select(F.lit("f.json").alias("path"), F.col("id").alias("line"), F.to_json(play).alias("value"))
+
+
+EVENT_PATHS = [f"$['{c}']" for c in schemas.EVENT_COLUMNS]
+
+
+def test_many_delivered_plays_are_not_sent_to_every_executor(spark, monkeypatch):
+    folder = run_dir(spark, "lines")
+    delivered_lines(spark, 5_000).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    catalog = spark.createDataFrame([(None,) * len(schemas.SONG_COLUMNS)], schemas.STAGING_SONGS.ddl().replace(" NOT NULL", ""))
+    plans, match = [], upkeep.star.songplay_rows
+
+    def noted(events, songs):
+        plans.append(plan(match(events, songs).select("song_id", "user_id", "start_time")))
+        return match(events, songs)
+
+    monkeypatch.setattr(upkeep.star, "songplay_rows", noted)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    # A tenth of the delivery; the plays are about as large as the whole.
+    spark.conf.set(key, str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // 10))
+    try:
+        changed = upkeep.DailySongTotals(spark, run_dir(spark, "totals")).refresh(lines, EVENT_PATHS, catalog)
+        assert changed.isEmpty()
+    finally:
+        spark.conf.set(key, before)
+    assert len(plans) == 1 and "BroadcastHashJoin" not in plans[0]
+
+
 def test_numbering_rows_does_not_shuffle_them(spark):
     with tables_too_large_to_broadcast(spark):
         numbered = with_dense_ids(spark.range(100).withColumnRenamed("id", "v"), "n", 5)
