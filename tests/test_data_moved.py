@@ -41,6 +41,14 @@ def delivered_lines(spark, count: int):
 EVENT_PATHS = [f"$['{c}']" for c in schemas.EVENT_COLUMNS]
 
 
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    parsed = jsonload.parse_event_lines(delivered_lines(spark, 20_000), EVENT_PATHS).valid
+    tasks = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_000 and max(tasks) < 10_000
+    few = jsonload.parse_event_lines(delivered_lines(spark, 10), EVENT_PATHS).valid
+    assert "Exchange" not in plan(few)
+
+
 def test_many_delivered_plays_are_not_sent_to_every_executor(spark, monkeypatch):
     folder = run_dir(spark, "lines")
     delivered_lines(spark, 5_000).write.parquet(folder)
